@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A listing's versions are ordered by event time, then arrival: broker time,
@@ -31,8 +31,32 @@ def latest_versions(decoded: DataFrame, fields: list[str]) -> DataFrame:
     return out.select("zpid", *[F.col("_v").getField(c).alias(c) for c in VERSION_ORDER + carried], "versions")
 
 
-def previous_in(order: list[Column | str], partition: str = "zpid"):
-    """Window over a listing's versions in the given order."""
-    from pyspark.sql import Window
-
-    return Window.partitionBy(partition).orderBy(*order)
+def previous_version(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    values: list[str],
+    bucket: Column,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add `prefix + v` for each of `values`: the value on the row before,
+    within the same `key`, in `order`; null on a key's first row.
+
+    `bucket` must never decrease along `order` (e.g. the minute of the
+    leading time column). Rows are ordered within (key, bucket) groups, and
+    each group's first row takes the last row of the key's previous bucket
+    from a small per-bucket table. A key with a huge number of rows is thus
+    spread over many tasks instead of being sorted whole in one.
+    """
+    ordered = [F.col(c) for c in order]
+    payload = F.struct(*[F.col(v).alias(v) for v in values])
+    b = df.withColumn("_bucket", bucket)
+    w_in = Window.partitionBy(key, "_bucket").orderBy(*ordered)
+    b = b.withColumn("_prev", F.lag(payload).over(w_in))
+    last = b.groupBy(key, "_bucket").agg(F.max(F.struct(*ordered, payload.alias("_p"))).alias("_last"))
+    w_b = Window.partitionBy(key).orderBy("_bucket")
+    carry = last.select(key, "_bucket", F.lag(F.col("_last._p")).over(w_b).alias("_carry"))
+    out = b.join(carry, [key, "_bucket"], "left")
+    prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_carry"))
+    out = out.withColumn("_prev", prev)
+    return out.select(*df.columns, *[F.col("_prev").getField(v).alias(prefix + v) for v in values])
