@@ -231,3 +231,41 @@ def price_outliers(spark: SparkSession, base: str, fence: float = 3.0) -> DataFr
             .when(F.col("ppsf") > F.col("q3") + fence * iqr, "high"))
     return joined.select("zpid", "city", "homeType", "price", "livingArea", "ppsf", side.alias("side")).where(
         F.col("side").isNotNull())
+
+
+def comparable_listings(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """For each current listing, its `k` nearest comparable listings (same
+    canonical city, home type and bedroom count) by great-circle distance,
+    ties to the smaller zpid. Exact, without comparing all pairs of a group:
+    see `operators.nearest`."""
+    from listingflow.operators.nearest import k_nearest
+
+    df = _canonical(spark, base, "latitude", "longitude", "homeType", "bedrooms").where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("homeType").isNotNull()
+        & F.col("bedrooms").isNotNull() & F.col("city").isNotNull())
+    pts = df.select(F.col("zpid").alias("id"), "city", "homeType", "bedrooms",
+                    F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    out = k_nearest(pts, ["city", "homeType", "bedrooms"], k)
+    return out.select(F.col("id").alias("zpid"), "rank", F.col("comp_id").alias("comp_zpid"), "distance_km")
+
+
+def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of current listings under different ids that describe the same
+    property: same canonical city and ZIP code, house number, bedroom count
+    and a street name that sounds alike (Soundex of its first word), so
+    re-typed or re-brokered copies fall together. One row per group of two
+    or more listings, with their ids, brokers and addresses."""
+    df = _canonical(spark, base, "streetAddress", "zipcode", "bedrooms", "brokerName", "price").where(
+        F.col("streetAddress").isNotNull() & F.col("city").isNotNull())
+    street = F.trim(F.lower(F.regexp_replace("streetAddress", r"\s+", " ")))
+    number = F.regexp_extract(street, r"^(\d+)\s", 1)
+    name = F.regexp_extract(street, r"^\d+\s+([^\s]+)", 1)
+    keyed = df.where(number != "").select(
+        "zpid", "city", "zipcode", "bedrooms", "brokerName", "streetAddress", "price",
+        number.alias("house_number"), F.soundex(name).alias("street_sound"))
+    groups = keyed.groupBy("city", "zipcode", "house_number", "street_sound", "bedrooms").agg(
+        F.array_sort(F.collect_set("zpid")).alias("zpids"),
+        F.array_sort(F.collect_set("brokerName")).alias("brokers"),
+        F.array_sort(F.collect_set("streetAddress")).alias("addresses"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    return groups.withColumn("listings", F.size("zpids")).where(F.col("listings") >= 2)

@@ -117,36 +117,52 @@ def compacted_topic_view(spark: SparkSession, base: str) -> DataFrame:
         "topic", "partition", "key", "_m.offset", "_m.broker_ts", "_m.value")
 
 
-def late_message_report(spark: SparkSession, base: str, window_minutes: int = 1,
-                        watermark_minutes: int = 1) -> DataFrame:
-    """Per UTC broker date: messages with an event time, how many arrive too
-    late for the statistics stream's watermark, and their share.
-
-    A message is late when its one-minute window ends at or before the
-    greatest event time among messages that reached the broker strictly
-    before it, minus the watermark delay. That running maximum is computed
-    per broker minute (a small table with a prefix maximum across minutes)
-    and within each minute, so no task ever sees the whole feed.
+def with_lateness(decoded: DataFrame, window_minutes: int = 1, watermark_minutes: int = 1) -> DataFrame:
+    """Add `watermark` and `late` to messages with an event time.
+
+    The watermark a message meets is the greatest event time among messages
+    that reached the broker strictly before it, minus the watermark delay;
+    the message is late when its window ends at or before it. That running
+    maximum is computed per broker minute (a small table with a prefix
+    maximum across minutes) and within each minute, so no task ever sees
+    the whole feed.
     """
-    df = decoded_feed(spark, base, "timestamp", keep=["broker_ts"]).where(F.col("timestamp").isNotNull())
-    df = df.withColumn("_minute", F.date_trunc("minute", "broker_ts"))
+    df = decoded.where(F.col("timestamp").isNotNull()).withColumn("_minute", F.date_trunc("minute", "broker_ts"))
     per_minute = df.groupBy("_minute").agg(F.max("timestamp").alias("_mmax"))
     before = per_minute.select(
         "_minute",
         F.max("_mmax").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
     )
     w = Window.partitionBy("_minute").orderBy(F.unix_micros("broker_ts")).rangeBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_within", F.max("timestamp").over(w))
-    df = df.join(before, "_minute", "left")
-    m = F.greatest("_prior", "_within")
-    win_end = F.date_trunc("minute", "timestamp") + F.expr(f"INTERVAL {window_minutes} MINUTES")
-    late = m.isNotNull() & (win_end <= m - F.expr(f"INTERVAL {watermark_minutes} MINUTES"))
+    df = df.withColumn("_within", F.max("timestamp").over(w)).join(before, "_minute", "left")
+    watermark = F.greatest("_prior", "_within") - F.expr(f"INTERVAL {watermark_minutes} MINUTES")
+    start = F.window("timestamp", f"{window_minutes} minutes")
+    df = df.withColumn("watermark", watermark).withColumn("_w", start)
+    df = df.withColumn("window_start", F.col("_w.start")).withColumn("window_end", F.col("_w.end"))
+    late = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
+    return df.withColumn("late", late).drop("_minute", "_prior", "_within", "_w")
+
+
+def late_message_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC broker date: messages with an event time, how many arrive too
+    late for the one-minute watermark of the statistics stream, and their
+    share."""
+    df = with_lateness(decoded_feed(spark, base, "timestamp", keep=["broker_ts"]))
     return df.groupBy(F.to_date("broker_ts").alias("broker_date")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(late, 1)).alias("late"),
+        F.count(F.when(F.col("late"), 1)).alias("late"),
     ).withColumn("late_share", F.col("late") / F.col("messages"))
 
 
+def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
+    """The messages the statistics stream's one-minute watermark drops as
+    late: their position, listing, city and event time, the window they
+    miss and the watermark that had passed its end."""
+    df = with_lateness(decoded_feed(spark, base, "timestamp", "zpid", "city"))
+    return df.where("late").select("topic", "partition", "offset", "broker_ts", "zpid", "city", "timestamp",
+                                   "window_start", "window_end", "watermark")
+
+
 def event_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Per broker hour: the count and approximate median, 90th and 99th
     percentile of the seconds between event time and broker arrival."""

@@ -26,9 +26,12 @@ STATE_PARTITIONS = 8
 WINDOW_COLUMNS = ["window_start", "window_end", "city", *STAT_COLUMNS]
 
 
-def feed_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None,
+                pattern: str | None = FEED_FILES) -> DataFrame:
+    """The topic's parquet export in `base` as a stream; with `pattern`
+    None, every parquet file in the folder (new files join later triggers)."""
     use_utc(spark)
-    return read_feed_files(spark, base, FEED_FILES, max_files_per_trigger)
+    return read_feed_files(spark, base, pattern or "*", max_files_per_trigger)
 
 
 def city_window_stats(feed: DataFrame, duration: str = "1 minute", slide: str | None = None,
@@ -52,19 +55,27 @@ def _append_windows(spark: SparkSession, base: str, name: str, duration: str, sl
     return spark.read.parquet(f"{run}/out")
 
 
-def city_minute_stats_to_index(spark: SparkSession, base: str, index: str | None = None,
-                               es_options: dict[str, str] | None = None) -> DataFrame:
-    """The flagship stream: per-city, per-minute statistics with a one-minute
-    watermark, appended to the search index once each window is final,
-    under the document id of its window start and city. Without an index
-    name the documents go to a parquet folder, which is returned."""
-    run = new_run_dir(spark, "city-minute-stats-to-index")
-    docs = index_documents(city_window_stats(feed_stream(spark, base)))
+def stats_to_index(feed: DataFrame, run: str, index: str | None = None,
+                   es_options: dict[str, str] | None = None, available_now: bool = True):
+    """Start the flagship query on a topic stream: per-city, per-minute
+    statistics, one-minute watermark, each finished window appended once to
+    the index under `run`/checkpoint. Restarting on the same `run` resumes
+    from the checkpoint with its watermark and state. Without an index name
+    the documents go to the parquet folder `run`/index."""
+    spark = feed.sparkSession
+    docs = index_documents(city_window_stats(feed))
     with state_partitions(spark, STATE_PARTITIONS):
-        q = write_index(docs, f"{run}/checkpoint", "city_minute_stats_to_index", index=index,
-                        path=None if index else f"{run}/index", es_options=es_options, available_now=True)
-        await_query(q)
-    return spark.read.parquet(f"{run}/index") if not index else docs.sparkSession.createDataFrame([], docs.schema)
+        return write_index(docs, f"{run}/checkpoint", "city_minute_stats_to_index", index=index,
+                           path=None if index else f"{run}/index", es_options=es_options,
+                           available_now=available_now)
+
+
+def city_minute_stats_to_index(spark: SparkSession, base: str) -> DataFrame:
+    """The flagship stream over the topic's parquet export; returns the
+    documents the index received."""
+    run = new_run_dir(spark, "city-minute-stats-to-index")
+    await_query(stats_to_index(feed_stream(spark, base), run))
+    return spark.read.parquet(f"{run}/index")
 
 
 def _console_query(stats: DataFrame, run: str, name: str, echo: bool):
