@@ -75,7 +75,10 @@ def as_messages(df: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> DataFram
 # holds for a good row. Products are computed in double arithmetic.
 def _rules() -> list[tuple[str, list[str], Column]]:
     c = F.col
-    d = lambda name: c(name).cast("double")
+
+    def d(name):
+        return c(name).cast("double")
+
     return [
         ("bathrooms_range", ["bathrooms", "bedrooms"],
          (c("bathrooms") >= 1) & (c("bathrooms") <= c("bedrooms") + 2)),
@@ -94,7 +97,8 @@ def _rules() -> list[tuple[str, list[str], Column]]:
     ]
 
 
-RULE_NAMES = [r[0] for r in _rules()]
+RULE_NAMES = ["bathrooms_range", "living_area_range", "zestimate_range", "bedrooms_range", "lot_area_range",
+              "price_range", "price_change_range", "price_change_date"]
 
 
 def invariant_counts(df: DataFrame) -> DataFrame:

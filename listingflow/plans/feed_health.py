@@ -181,7 +181,8 @@ def _object_payloads(spark: SparkSession, base: str) -> DataFrame:
     return df.where(F.col("_valid") & is_object(F.col("_variant")))
 
 
-_KNOWN = F.array(*[F.lit(n) for n in FIELD_NAMES])
+def _known_fields():
+    return F.array(*[F.lit(n) for n in FIELD_NAMES])
 
 
 def _json_type(v):
@@ -197,7 +198,7 @@ def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
     values take."""
     df = _object_payloads(spark, base)
     m = F.col("_variant").cast("map<string,variant>")
-    extra = F.map_filter(m, lambda k, v: ~F.array_contains(_KNOWN, k))
+    extra = F.map_filter(m, lambda k, v: ~F.array_contains(_known_fields(), k))
     ex = df.select("broker_ts", F.explode(extra).alias("key", "_v"))
     return ex.groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"),
