@@ -81,9 +81,11 @@ def price_examples(src: DataFrame) -> DataFrame:
 
 
 def fit_price_model(train: DataFrame, seed: int = 11):
-    """Gradient-boosted trees on the log of the price with absolute loss: the
-    model estimates the conditional median, which suits errors measured in
-    percent. Categories are indexed (unseen ones get their own index)."""
+    """Gradient-boosted trees on the log ratio of the price to the area
+    estimate (living area times the city's median price per square foot),
+    with absolute loss: the trees learn the conditional median correction
+    to the area estimate, which suits errors measured in percent.
+    Categories are indexed (unseen ones get their own index)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
@@ -92,15 +94,31 @@ def fit_price_model(train: DataFrame, seed: int = 11):
                 for c in PRICE_CATEGORIES]
     feats = [*PRICE_NUMERIC, *[f"{c}_n" for c in PRICE_FLAGS], *[f"{c}_ix" for c in PRICE_CATEGORIES]]
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=60, maxDepth=5,
-                       stepSize=0.1, maxBins=64, seed=seed)
+    gbt = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=30, maxDepth=3,
+                       stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=5, maxBins=64, seed=seed)
     return Pipeline(stages=[*indexers, assembler, gbt]).fit(_prepare(train))
 
 
+def with_area_estimate(ex: DataFrame, train: DataFrame) -> DataFrame:
+    """Add `area_estimate`: living area times the median price per square
+    foot of training listings with the same city (all training listings
+    when the city has none)."""
+    priced = train.where(F.col("living_area") > 0).withColumn("_ppsf", F.col("price") / F.col("living_area"))
+    per_city = priced.groupBy("city").agg(F.median("_ppsf").alias("_city_ppsf"))
+    overall = priced.agg(F.median("_ppsf").alias("_all_ppsf"))
+    # `overall` is a single row; joining it on a constant attaches it to
+    # every example.
+    out = ex.join(per_city, "city", "left").withColumn("_one", F.lit(1))
+    out = out.join(overall.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    ppsf = F.coalesce(F.col("_city_ppsf"), F.col("_all_ppsf"))
+    return out.withColumn("area_estimate", F.col("living_area") * ppsf).drop("_city_ppsf", "_all_ppsf")
+
+
 def _prepare(df: DataFrame) -> DataFrame:
     """Label and numeric features; a missing value becomes -1, a value the
     trees can split off on its own."""
-    out = df.withColumn("label", F.log(F.col("price")))
+    ok = F.col("area_estimate") > 0
+    out = df.withColumn("label", F.when(ok, F.log(F.col("price")) - F.log(F.col("area_estimate"))).otherwise(0.0))
     for c in PRICE_FLAGS:
         out = out.withColumn(f"{c}_n", F.coalesce(F.col(c).cast("double"), F.lit(-1.0)))
     for c in PRICE_NUMERIC:
@@ -112,7 +130,8 @@ def listing_price_model(spark: SparkSession, base: str) -> DataFrame:
     """Train on listings whose zpid does not end in 0 and predict the asking
     price of the held-out ones."""
     use_utc(spark)
-    ex = price_examples(tables.listing_source(spark, base)).cache()
-    model = fit_price_model(ex.where(~F.col("holdout")))
+    ex = price_examples(tables.listing_source(spark, base))
+    ex = with_area_estimate(ex, ex.where(~F.col("holdout"))).cache()
+    model = fit_price_model(ex.where(~F.col("holdout") & (F.col("area_estimate") > 0)))
     pred = model.transform(_prepare(ex.where("holdout")))
-    return pred.select("zpid", F.exp("prediction").alias("predicted_price"))
+    return pred.select("zpid", (F.col("area_estimate") * F.exp("prediction")).alias("predicted_price"))
