@@ -123,3 +123,20 @@ def archive_file_report(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
         F.sum("bytes").cast("bigint").alias("bytes"), F.max("bytes").alias("largest_file_bytes"),
         F.count(F.when(F.col("bytes") < ONE_MB, 1)).alias("small_files"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the jobs above with it.
+ARCHIVE_FILE_REPORT_SQL = """
+WITH files AS (
+  SELECT path, count(*) AS lines, sum(octet_length(encode(line)) + 1) AS bytes,
+         CAST(regexp_extract(path, '^/listing-archive/(\\d+)/(\\d+)/(\\d+)/', 1) AS INTEGER) AS year,
+         CAST(regexp_extract(path, '^/listing-archive/(\\d+)/(\\d+)/(\\d+)/', 2) AS INTEGER) AS month,
+         CAST(regexp_extract(path, '^/listing-archive/(\\d+)/(\\d+)/(\\d+)/', 3) AS INTEGER) AS day
+  FROM archive_lines GROUP BY path
+)
+SELECT year, month, day, count(*) AS files, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(sum(bytes) AS BIGINT) AS bytes, CAST(max(bytes) AS BIGINT) AS largest_file_bytes,
+       count(*) FILTER (WHERE bytes < 1048576) AS small_files
+FROM files GROUP BY year, month, day
+"""

@@ -344,3 +344,51 @@ def detail_url_parse(spark: SparkSession, base: str) -> DataFrame:
     )
     return counts.select("detailUrl", "city", "state", "zipcode", url_state.alias("url_state"),
                          url_zip.alias("url_zip"), consistent.alias("consistent"), "messages")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the jobs above with them.
+
+CONSUMER_LAG_SQL = """
+WITH ranges AS (
+  SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end
+  FROM feed_messages GROUP BY topic, "partition"
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM group_offsets
+)
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, c.committed_at, r.log_start, r.log_end,
+       r.log_end - least(greatest(c.committed_offset, r.log_start), r.log_end) AS lag,
+       c.committed_offset > r.log_end AS ahead, c.committed_offset < r.log_start AS lost
+FROM ranked c JOIN ranges r USING (topic, "partition")
+WHERE c.rn = 1
+"""
+
+START_OFFSETS_FOR_TIME_SQL = """
+WITH per AS (
+  SELECT topic, "partition", max("offset") + 1 AS log_end,
+         min("offset") FILTER (WHERE broker_ts >= TIMESTAMPTZ '2026-03-16 00:00:00+00') AS first_after
+  FROM feed_messages GROUP BY topic, "partition"
+), starts AS (
+  SELECT topic, "partition", coalesce(first_after, log_end) AS start_offset FROM per
+)
+SELECT s.topic, s."partition", s.start_offset,
+       count(*) FILTER (WHERE f."offset" >= s.start_offset) AS messages_after
+FROM starts s JOIN feed_messages f USING (topic, "partition")
+GROUP BY s.topic, s."partition", s.start_offset
+"""
+
+FEED_RATE_PER_PARTITION_SQL = """
+SELECT topic, "partition", date_trunc('hour', broker_ts) AS hour_start, count(*) AS messages,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS payload_bytes,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM feed_messages GROUP BY 1, 2, 3
+"""
+
+COMPACTED_TOPIC_VIEW_SQL = """
+SELECT topic, "partition", key, "offset", broker_ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+  FROM feed_messages WHERE key IS NOT NULL
+) WHERE rn = 1 AND value IS NOT NULL
+"""

@@ -41,3 +41,37 @@ def encode_listings(spark: SparkSession, base: str) -> DataFrame:
     """The JSON message body of every typed listing row."""
     use_utc(spark)
     return lt.encode_listings(tables.listing_source(spark, base))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the jobs above with it. Products are doubles.
+DERIVE_LISTING_FIELDS_SQL = """
+SELECT zpid, event_time,
+       'https://www.homefeed.example/homedetails/' || replace(street_address, ' ', '-') || '-' || city || '-'
+         || state || '-' || zipcode || '/' AS detail_url,
+       street_address || ', ' || city || ', ' || state || ' ' || zipcode AS address,
+       CAST(trunc(price * CAST(0.004 AS DOUBLE)) AS INTEGER) AS rent_zestimate,
+       CAST(trunc(price * CAST(0.7 AS DOUBLE)) AS INTEGER) AS tax_assessed_value
+FROM listing_source
+"""
+
+LISTING_INVARIANT_CHECK_SQL = """
+WITH r AS (
+  SELECT 'bathrooms_range' AS rule, bathrooms IS NOT NULL AND bedrooms IS NOT NULL AS checked,
+         NOT (bathrooms >= 1 AND bathrooms <= bedrooms + 2) AS bad FROM listing_source
+  UNION ALL SELECT 'living_area_range', living_area IS NOT NULL AND bedrooms IS NOT NULL,
+         NOT (400.0::DOUBLE * bedrooms <= living_area AND living_area <= 800.0::DOUBLE * bedrooms) FROM listing_source
+  UNION ALL SELECT 'zestimate_range', zestimate IS NOT NULL AND price IS NOT NULL,
+         NOT (trunc(0.9::DOUBLE * price) <= zestimate AND zestimate <= 1.1::DOUBLE * price) FROM listing_source
+  UNION ALL SELECT 'bedrooms_range', bedrooms IS NOT NULL, NOT (bedrooms BETWEEN 1 AND 12) FROM listing_source
+  UNION ALL SELECT 'lot_area_range', lot_area_value IS NOT NULL, NOT (lot_area_value BETWEEN 0.1 AND 8.0)
+         FROM listing_source
+  UNION ALL SELECT 'price_range', price IS NOT NULL, NOT (price BETWEEN 400000 AND 100000000) FROM listing_source
+  UNION ALL SELECT 'price_change_range', price_change IS NOT NULL AND price IS NOT NULL,
+         NOT (abs(price_change) <= 0.1::DOUBLE * price) FROM listing_source
+  UNION ALL SELECT 'price_change_date', date_price_changed IS NOT NULL AND event_time IS NOT NULL,
+         NOT (abs(date_price_changed - epoch_ms(event_time)) <= 2592000000) FROM listing_source
+)
+SELECT rule, count(*) FILTER (WHERE checked) AS checked, count(*) FILTER (WHERE checked AND bad) AS violations
+FROM r GROUP BY rule
+"""
