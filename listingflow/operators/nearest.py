@@ -58,20 +58,27 @@ def k_nearest(points: DataFrame, group: list[str], k: int = 5,
               grids: list[float] = GRID_DEGREES) -> DataFrame:
     """For each row of `points` (id, lat, lon and the `group` columns, ids
     unique), its `k` nearest other points of the same group: id, rank,
-    comp_id, distance_km, ordered by distance then comp_id."""
-    spark = points.sparkSession
+    comp_id, distance_km, ordered by distance then comp_id.
+
+    Each grid level is one pass over the points still pending. The pending
+    set is checkpointed into the session's checkpoint folder at every level,
+    which keeps each level's plan flat and lets a lost executor's work be
+    re-read rather than recomputed; the loop stops as soon as it is empty.
+    """
+    from pyspark import StorageLevel
+
     from listingflow.streaming.runtime import work_root
 
-    work_root(spark)
+    work_root(points.sparkSession)
     sizes = points.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    pts = points.join(sizes, group)
+    pts = points.join(sizes, group).persist(StorageLevel.MEMORY_AND_DISK)
     valid = _grid_ok(F.col("lat"), F.col("lon"))
     wild = pts.where(~valid).select(*group, F.col("id").alias("comp_id"), F.col("lat").alias("clat"),
                                     F.col("lon").alias("clon"))
-    pending = pts.where(valid).checkpoint()
     done = [_final_pairs(pts.where(~valid), pts, group, k)]
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    pending = pts.where(valid).checkpoint()
     for s in grids:
         cy, cx = F.floor(F.col("lat") / s), F.floor(F.col("lon") / s)
         q = pending.withColumn("cy", cy).withColumn("cx", cx)
@@ -84,17 +91,21 @@ def k_nearest(points: DataFrame, group: list[str], k: int = 5,
         wildcards = q.select("id", *group, "lat", "lon").join(wild, group)
         cand = in_block.unionByName(wildcards).where(F.col("id") != F.col("comp_id"))
         cand = cand.withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("clat"), F.col("clon")))
+        cand = cand.select("id", "comp_id", "distance_km").persist(StorageLevel.MEMORY_AND_DISK)
         seen = cand.groupBy("id").agg(F.count(F.lit(1)).alias("_seen"))
-        top = _ranked(cand.select("id", "comp_id", "distance_km"), k)
+        top = _ranked(cand, k)
         kth = top.groupBy("id").agg(F.max("distance_km").alias("_kth"), F.count(F.lit(1)).alias("_got"))
         status = q.select("id", "_n", _guard_km(F.col("lat"), F.col("lon"), F.col("cy"), F.col("cx"), s)
                           .alias("_guard")).join(seen, "id", "left").join(kth, "id", "left")
         final = ((F.col("_got") >= k) & (F.col("_kth") < F.col("_guard"))) | (
             F.coalesce(F.col("_seen"), F.lit(0)) >= F.col("_n") - 1)
-        status = status.withColumn("_final", final).select("id", "_final").checkpoint()
+        status = status.select("id", final.alias("_final")).persist(StorageLevel.MEMORY_AND_DISK)
         done.append(top.join(status.where("_final").select("id"), "id"))
         pending = pending.join(status.where("not _final").select("id"), "id").checkpoint()
-    done.append(_final_pairs(pending, pts, group, k))
+        if pending.isEmpty():
+            break
+    else:
+        done.append(_final_pairs(pending, pts, group, k))
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

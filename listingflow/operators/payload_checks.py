@@ -10,15 +10,21 @@ from listingflow.functions.payloads import decoded_fields, is_json_value, one_li
 
 def with_payload_checks(raw: DataFrame) -> DataFrame:
     """Add `_text` (payload as UTF-8 text, null when invalid), `_valid`
-    (exactly one JSON value) and `_variant` (the parsed value when valid)."""
-    text = payload_text(F.col("value"))
-    df = raw.withColumn("_text", text)
-    df = df.withColumn("_valid", F.col("_text").isNotNull() & is_json_value(F.col("_text")))
-    return df.withColumn("_variant", F.when(F.col("_valid"), F.try_parse_json("_text")))
+    (exactly one JSON value) and `_variant` (the parsed value when valid).
+    The payload is parsed once into a variant; the bracketed array-length
+    check rejects trailing values the variant parser would skip."""
+    df = raw.withColumn("_text", payload_text(F.col("value")))
+    df = df.withColumn("_variant", F.try_parse_json("_text"))
+    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
+    valid = F.coalesce(F.col("_variant").isNotNull() & (F.json_array_length(wrapped) == 1), F.lit(False))
+    df = df.withColumn("_valid", valid)
+    return df.withColumn("_variant", F.when(F.col("_valid"), F.col("_variant")))
 
 
-def is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def is_object_text(text: Column) -> Column:
+    """For valid JSON text: whether the value is an object (its first
+    character after JSON white space is a brace)."""
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def json_lines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -49,7 +55,7 @@ def reject_reason(raw: DataFrame) -> DataFrame:
         .when(F.length(v) == 0, "empty_payload")
         .when(F.col("_text").isNull(), "invalid_utf8")
         .when(~F.col("_valid"), "invalid_json")
-        .when(~is_object(F.col("_variant")), "not_object")
+        .when(~is_object_text(F.col("_text")), "not_object")
         .when(F.col("timestamp").isNull(), "no_timestamp")
         .when(F.col("zpid").isNull(), "no_zpid")
     )

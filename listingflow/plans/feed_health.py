@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from listingflow.functions.times import use_utc
 from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.decode import decode_feed
-from listingflow.operators.payload_checks import is_object, reject_reason, with_payload_checks
+from listingflow.operators.payload_checks import is_object_text, reject_reason, with_payload_checks
 from listingflow.plans.feed import decoded_feed
 from listingflow.schema import FIELD_NAMES
 from listingflow.sources import tables
@@ -178,7 +178,7 @@ def event_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000)
 def _object_payloads(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     df = with_payload_checks(tables.feed_messages(spark, base))
-    return df.where(F.col("_valid") & is_object(F.col("_variant")))
+    return df.where(F.col("_valid") & is_object_text(F.col("_text")))
 
 
 def _known_fields():
@@ -208,33 +208,34 @@ def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# How a payload field fares in an object payload, in report column order.
+FIELD_OUTCOMES = ["present", "nulls", "missing", "wrong_type"]
+
+
 def field_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """For each of the 44 payload fields, across object payloads: how often
     it decodes to a value, holds JSON null, is missing, or holds a value of
-    the wrong type. One pass with 176 counters, then one row per field."""
-    df = _object_payloads(spark, base)
+    the wrong type. Each payload yields one outcome code per field; codes
+    are counted per (field, outcome) with a map-side partial count, then
+    pivoted into one row per field."""
     from listingflow.functions.payloads import decoded_fields
 
-    df = df.select(F.col("_variant").cast("map<string,variant>").alias("_m"),
-                   F.struct(*decoded_fields(F.col("_text"))).alias("_d"))
-    aggs = []
-    for i, f in enumerate(FIELD_NAMES):
+    df = _object_payloads(spark, base)
+    keys = F.from_json(F.col("_text"), "map<string,string>")
+    df = df.select(keys.alias("_m"), F.struct(*decoded_fields(F.col("_text"))).alias("_d"))
+    codes = []
+    for f in FIELD_NAMES:
         has_key = F.map_contains_key("_m", F.lit(f))
-        value = F.col("_d").getField(f)
-        is_null = F.coalesce(F.is_variant_null(F.element_at("_m", F.lit(f))), F.lit(False))
-        aggs += [
-            F.count(F.when(value.isNotNull(), 1)).alias(f"p{i}"),
-            F.count(F.when(value.isNull() & has_key & is_null, 1)).alias(f"n{i}"),
-            F.count(F.when(value.isNull() & ~has_key, 1)).alias(f"m{i}"),
-            F.count(F.when(value.isNull() & has_key & ~is_null, 1)).alias(f"w{i}"),
-        ]
-    totals = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f"p{i}").alias("present"), F.col(f"n{i}").alias("nulls"),
-                 F.col(f"m{i}").alias("missing"), F.col(f"w{i}").alias("wrong_type"))
-        for i, f in enumerate(FIELD_NAMES)
-    ])
-    return totals.select(F.inline(rows))
+        codes.append(
+            F.when(F.col("_d").getField(f).isNotNull(), 0)
+            .when(~has_key, 2)
+            .when(F.element_at("_m", F.lit(f)).isNull(), 1)
+            .otherwise(3))
+    exploded = df.select(F.posexplode(F.array(*codes)).alias("_pos", "_code"))
+    counts = exploded.groupBy("_pos").agg(*[F.count(F.when(F.col("_code") == i, 1)).alias(n)
+                                             for i, n in enumerate(FIELD_OUTCOMES)])
+    names = F.element_at(F.array(*[F.lit(f) for f in FIELD_NAMES]), F.col("_pos") + 1)
+    return counts.orderBy("_pos").select(names.alias("field"), *FIELD_OUTCOMES)
 
 
 def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:

@@ -21,12 +21,9 @@ def latest_source_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 def _nearest(centres: list[tuple[float, float]]):
     """Index of the nearest centre, as an expression over literals (k is a
     small parameter, so the centres travel with the plan)."""
-    dists = [F.pow(F.col("latitude") - F.lit(a), 2) + F.pow(F.col("longitude") - F.lit(b), 2) for a, b in centres]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    expr = None
-    for i, d in enumerate(dists):
-        expr = F.when(d == best, F.lit(i)) if expr is None else expr.when(d == best, F.lit(i))
-    return expr
+    dists = F.array(*[F.pow(F.col("latitude") - F.lit(a), 2) + F.pow(F.col("longitude") - F.lit(b), 2)
+                      for a, b in centres])
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
 def kmeans_clusters(points: DataFrame, k: int = 20, seed: int = 7, max_rounds: int = 50) -> DataFrame:
