@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.functions.payloads import decoded_fields, payload_text
+from listingflow.functions.payloads import decode_struct, millis_to_timestamp, payload_text
 from listingflow.schema import ENVELOPE_COLUMNS, FIELD_NAMES
 
 
@@ -23,15 +23,24 @@ def decode_feed(
     ignored. Passing only the fields a job needs keeps the parse narrow.
     """
     keep = ENVELOPE_COLUMNS if keep is None else keep
-    text = payload_text(F.col("value"))
-    return raw.select(*keep, *decoded_fields(text, fields))
+    return decode_text(raw, payload_text(F.col("value")), FIELD_NAMES if fields is None else fields, keep)
 
 
 def decode_lines(lines: DataFrame, column: str = "line", fields: list[str] | None = None,
                  keep: list[str] | None = None) -> DataFrame:
     """Decode JSON text lines (an archive) like topic payloads."""
-    keep = [] if keep is None else keep
-    return lines.select(*keep, *decoded_fields(F.col(column), fields))
+    return decode_text(lines, F.col(column), FIELD_NAMES if fields is None else fields, [] if keep is None else keep)
+
+
+def decode_text(df: DataFrame, text, names: list[str], keep: list[str]) -> DataFrame:
+    """Parse once into a struct, then emit its fields through a one-row
+    generator. Filters on decoded fields (a null event time, a missing id)
+    stay above the generator: pushed below it, Catalyst would inline the
+    parse into the filter and parse every payload twice."""
+    parsed = df.select(*keep, decode_struct(text, names).alias("_j"))
+    j = F.col("_j")
+    cols = [(millis_to_timestamp(j.getField(n)) if n == "timestamp" else j.getField(n)).alias(n) for n in names]
+    return parsed.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
 def field_list(*names: str) -> list[str]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.functions.payloads import decoded_fields, is_json_value, one_line, payload_text
+from listingflow.functions.payloads import is_json_value, one_line, payload_text
+from listingflow.operators.decode import decode_text
 
 
 def with_payload_checks(raw: DataFrame) -> DataFrame:
@@ -46,9 +47,8 @@ REJECT_REASONS = ["null_payload", "empty_payload", "invalid_utf8", "invalid_json
 def reject_reason(raw: DataFrame) -> DataFrame:
     """Add `reason`: the first rejection reason of each message, null when
     the message decodes to a listing with an event time and an id."""
-    df = with_payload_checks(raw)
-    decoded = decoded_fields(F.col("_text"), ["timestamp", "zpid"])
-    df = df.select("*", *decoded)
+    checked = with_payload_checks(raw)
+    df = decode_text(checked, F.col("_text"), ["timestamp", "zpid"], checked.columns)
     v = F.col("value")
     reason = (
         F.when(v.isNull(), "null_payload")

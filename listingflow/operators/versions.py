@@ -48,9 +48,11 @@ def previous_version(
     from a small per-bucket table. A key with a huge number of rows is thus
     spread over many tasks instead of being sorted whole in one.
     """
+    from listingflow.operators.materialize import shared
+
     ordered = [F.col(c) for c in order]
     payload = F.struct(*[F.col(v).alias(v) for v in values])
-    b = df.withColumn("_bucket", bucket)
+    b = shared(df.withColumn("_bucket", bucket))
     w_in = Window.partitionBy(key, "_bucket").orderBy(*ordered)
     b = b.withColumn("_prev", F.lag(payload).over(w_in))
     last = b.groupBy(key, "_bucket").agg(F.max(F.struct(*ordered, payload.alias("_p"))).alias("_last"))

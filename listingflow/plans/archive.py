@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions.payloads import decoded_fields, one_line
 from listingflow.functions.times import use_utc
+from listingflow.operators.decode import decode_lines, field_list
 from listingflow.operators.archive import event_date, event_day, json_fingerprint, legacy_day, split_lines
 from listingflow.operators.payload_checks import with_payload_checks
 from listingflow.operators.stats import STAT_FIELDS, window_stats
@@ -81,7 +81,7 @@ def archive_replay_stats(spark: SparkSession, base: str) -> DataFrame:
     distinct line once, with no watermark."""
     use_utc(spark)
     lines = tables.archive_lines(spark, base).select("line").distinct()
-    decoded = lines.select(*decoded_fields(F.col("line"), ["timestamp", "city", *STAT_FIELDS]))
+    decoded = decode_lines(lines, "line", field_list("timestamp", "city", *STAT_FIELDS))
     return window_stats(decoded, "1 minute")
 
 

@@ -222,7 +222,9 @@ def price_outliers(spark: SparkSession, base: str, fence: float = 3.0) -> DataFr
     home type. Quartiles are exact and interpolated linearly; the small
     per-group table joins back to the listings (broadcast when AQE sees it
     is small)."""
-    df = _ppsf_listings(spark, base).where(F.col("homeType").isNotNull() & F.col("city").isNotNull())
+    from listingflow.operators.materialize import shared
+
+    df = shared(_ppsf_listings(spark, base).where(F.col("homeType").isNotNull() & F.col("city").isNotNull()))
     q = df.groupBy("city", "homeType").agg(F.percentile("ppsf", [0.25, 0.75]).alias("_q")).select(
         "city", "homeType", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     joined = df.join(q, ["city", "homeType"])

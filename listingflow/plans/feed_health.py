@@ -127,7 +127,9 @@ def with_lateness(decoded: DataFrame, window_minutes: int = 1, watermark_minutes
     maximum across minutes) and within each minute, so no task ever sees
     the whole feed.
     """
-    df = decoded.where(F.col("timestamp").isNotNull()).withColumn("_minute", F.date_trunc("minute", "broker_ts"))
+    from listingflow.operators.materialize import shared
+
+    df = shared(decoded.where(F.col("timestamp").isNotNull()).withColumn("_minute", F.date_trunc("minute", "broker_ts")))
     per_minute = df.groupBy("_minute").agg(F.max("timestamp").alias("_mmax"))
     before = per_minute.select(
         "_minute",
@@ -218,16 +220,16 @@ def field_quality_report(spark: SparkSession, base: str) -> DataFrame:
     the wrong type. Each payload yields one outcome code per field; codes
     are counted per (field, outcome) with a map-side partial count, then
     pivoted into one row per field."""
-    from listingflow.functions.payloads import decoded_fields
+    from listingflow.operators.decode import decode_text
 
     df = _object_payloads(spark, base)
-    keys = F.from_json(F.col("_text"), "map<string,string>")
-    df = df.select(keys.alias("_m"), F.struct(*decoded_fields(F.col("_text"))).alias("_d"))
+    df = df.select("_text", F.from_json(F.col("_text"), "map<string,string>").alias("_m"))
+    df = decode_text(df, F.col("_text"), FIELD_NAMES, ["_m"])
     codes = []
     for f in FIELD_NAMES:
         has_key = F.map_contains_key("_m", F.lit(f))
         codes.append(
-            F.when(F.col("_d").getField(f).isNotNull(), 0)
+            F.when(F.col(f"`{f}`").isNotNull(), 0)
             .when(~has_key, 2)
             .when(F.element_at("_m", F.lit(f)).isNull(), 1)
             .otherwise(3))
