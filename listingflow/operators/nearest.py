@@ -97,8 +97,9 @@ def k_nearest(points: DataFrame, group: list[str], k: int = 5,
         kth = top.groupBy("id").agg(F.max("distance_km").alias("_kth"), F.count(F.lit(1)).alias("_got"))
         status = q.select("id", "_n", _guard_km(F.col("lat"), F.col("lon"), F.col("cy"), F.col("cx"), s)
                           .alias("_guard")).join(seen, "id", "left").join(kth, "id", "left")
-        final = ((F.col("_got") >= k) & (F.col("_kth") < F.col("_guard"))) | (
-            F.coalesce(F.col("_seen"), F.lit(0)) >= F.col("_n") - 1)
+        # A point with no candidate yet has null counts: never final.
+        final = F.coalesce(((F.col("_got") >= k) & (F.col("_kth") < F.col("_guard"))) | (
+            F.coalesce(F.col("_seen"), F.lit(0)) >= F.col("_n") - 1), F.lit(False))
         status = status.select("id", final.alias("_final")).persist(StorageLevel.MEMORY_AND_DISK)
         done.append(top.join(status.where("_final").select("id"), "id"))
         pending = pending.join(status.where("not _final").select("id"), "id").checkpoint()

@@ -26,6 +26,9 @@ def test_k_nearest_matches_brute_force(spark):
             lat, lon = lon, lat
         pts.append((f"{i:04d}", g, lat, lon))
     pts.append(("lonely", "d", 34.0, -118.0))
+    # A small group spread wider than the finest grid block: no point has a
+    # candidate on the first level.
+    pts += [("e1", "e", 34.27, -118.95), ("e2", "e", 34.25, -118.88), ("e3", "e", 34.25, -118.85)]
     df = spark.createDataFrame(pts, "id string, g string, lat double, lon double")
     got = {}
     for r in k_nearest(df, ["g"], 5).collect():
