@@ -29,3 +29,32 @@ def current_listings(spark: SparkSession, base: str, *fields: str, canonical: bo
     if canonical:
         latest = with_canonical_city(latest, tables.cities(spark, base))
     return latest
+
+
+def decode_feed_to_table(spark: SparkSession, base: str) -> DataFrame:
+    """The listing table every other report starts from: one row per topic
+    message with its position and broker time and the 44 payload fields
+    decoded against the fixed schema (nulls where a field is missing or
+    mistyped, all nulls for a payload that is not a JSON object)."""
+    return decoded_feed(spark, base)
+
+
+def write_clean_and_quarantine(spark: SparkSession, base: str, clean_path: str, quarantine_path: str) -> None:
+    """Split the topic: messages that decode to a listing with an event time
+    and an id go to the clean listing table, the rest to the quarantine with
+    the first reason they fail. Bad messages never stop the job."""
+    from pyspark.sql import functions as F
+
+    from listingflow.operators.payload_checks import reject_reason
+    from listingflow.schema import FIELD_NAMES
+
+    use_utc(spark)
+    checked = reject_reason(tables.feed_messages(spark, base))
+    bad = checked.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "broker_ts", "reason", F.col("value").alias("payload"))
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    good = decode_feed(tables.feed_messages(spark, base))
+    ok = checked.where(F.col("reason").isNull()).select("topic", "partition", "offset")
+    good.join(ok, ["topic", "partition", "offset"], "left_semi").select(
+        "topic", "partition", "offset", "broker_ts", *[F.col(f"`{f}`") for f in FIELD_NAMES]
+    ).write.mode("overwrite").parquet(clean_path)
