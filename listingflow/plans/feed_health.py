@@ -281,10 +281,14 @@ def city_name_normalization(spark: SparkSession, base: str) -> DataFrame:
 def location_consistency(spark: SparkSession, base: str, max_degrees: float = 0.1) -> DataFrame:
     """Messages whose city is unknown, whose ZIP code is not the city's, or
     whose coordinates lie more than `max_degrees` from the city centre."""
-    df = decoded_feed(spark, base, "zpid", "city", "zipcode", "latitude", "longitude").where(
-        F.col("zpid").isNotNull())
-    df = with_canonical_city(df, tables.cities(spark, base),
-                             extra=("canonical_zipcode", "centre_lat", "centre_lon"))
+    from listingflow.operators.materialize import shared
+
+    df = shared(decoded_feed(spark, base, "zpid", "city", "zipcode", "latitude", "longitude").where(
+        F.col("zpid").isNotNull()))
+    # Normalise each distinct spelling once, then look the spellings up.
+    spellings = with_canonical_city(df.select("city").distinct(), tables.cities(spark, base),
+                                    extra=("canonical_zipcode", "centre_lat", "centre_lon"))
+    df = df.join(spellings, df.city.eqNullSafe(spellings.city), "left").drop(spellings.city)
     known = F.col("canonical_city").isNotNull()
     zip_mismatch = F.when(known, F.col("zipcode").isNull() | (F.col("zipcode") != F.col("canonical_zipcode")))
     far = F.when(known & F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),

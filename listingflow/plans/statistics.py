@@ -44,20 +44,16 @@ def city_type_rollup(spark: SparkSession, base: str) -> DataFrame:
     return agg.select(level.alias("level"), "city", "homeType", *STAT_COLUMNS, "messages")
 
 
-def _canonical_priced(spark: SparkSession, base: str, *fields: str) -> DataFrame:
-    decoded = decoded_feed(spark, base, "timestamp", "city", *fields, keep=[])
-    return with_canonical_city(decoded, tables.cities(spark, base))
-
-
 def city_rank_by_price(spark: SparkSession, base: str) -> DataFrame:
     """Canonical cities ranked by mean asking price within each UTC hour of
     event time (dense rank, highest first)."""
-    df = _canonical_priced(spark, base, "price").where(
-        F.col("timestamp").isNotNull() & F.col("price").isNotNull() & F.col("canonical_city").isNotNull()
-    )
-    hourly = df.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"),
-                        F.col("canonical_city").alias("city")).agg(
-        F.count(F.lit(1)).alias("messages"), F.avg("price").alias("average_price"))
+    decoded = decoded_feed(spark, base, "timestamp", "city", "price", keep=[]).where(
+        F.col("timestamp").isNotNull() & F.col("price").isNotNull())
+    part = decoded.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "city").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum"))
+    part = with_canonical_city(part, tables.cities(spark, base)).where(F.col("canonical_city").isNotNull())
+    hourly = part.groupBy("window_start", F.col("canonical_city").alias("city")).agg(
+        F.sum("_n").alias("messages"), (F.sum("_sum") / F.sum("_n")).alias("average_price"))
     w = Window.partitionBy("window_start").orderBy(F.col("average_price").desc())
     return hourly.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
@@ -65,11 +61,13 @@ def city_rank_by_price(spark: SparkSession, base: str) -> DataFrame:
 def city_price_trend(spark: SparkSession, base: str) -> DataFrame:
     """Daily mean asking price per canonical city and its change in percent
     from the previous calendar day's mean (null when that day has none)."""
-    df = _canonical_priced(spark, base, "price").where(
-        F.col("timestamp").isNotNull() & F.col("price").isNotNull() & F.col("canonical_city").isNotNull()
-    )
-    daily = df.groupBy(F.col("canonical_city").alias("city"), F.to_date("timestamp").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("messages"), F.avg("price").alias("average_price"))
+    decoded = decoded_feed(spark, base, "timestamp", "city", "price", keep=[]).where(
+        F.col("timestamp").isNotNull() & F.col("price").isNotNull())
+    part = decoded.groupBy(F.to_date("timestamp").alias("event_date"), "city").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum"))
+    part = with_canonical_city(part, tables.cities(spark, base)).where(F.col("canonical_city").isNotNull())
+    daily = part.groupBy(F.col("canonical_city").alias("city"), "event_date").agg(
+        F.sum("_n").alias("messages"), (F.sum("_sum") / F.sum("_n")).alias("average_price"))
     w = Window.partitionBy("city").orderBy("event_date")
     prev_date = F.lag("event_date").over(w)
     prev_avg = F.lag("average_price").over(w)
@@ -82,23 +80,32 @@ def city_price_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activity_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    """Messages and distinct listings per canonical city and UTC hour of day."""
-    df = _canonical_priced(spark, base, "zpid").where(F.col("timestamp").isNotNull())
-    return df.groupBy(F.col("canonical_city").alias("city"), F.hour("timestamp").alias("hour_of_day")).agg(
-        F.count(F.lit(1)).alias("messages"), F.countDistinct("zpid").alias("listings"))
+    """Messages and distinct listings per canonical city and UTC hour of day.
+    Messages are first counted per (raw city, hour, listing), so spellings
+    are normalised on those rows and listings stay exact."""
+    decoded = decoded_feed(spark, base, "timestamp", "city", "zpid", keep=[]).where(F.col("timestamp").isNotNull())
+    part = decoded.groupBy("city", F.hour("timestamp").alias("hour_of_day"), "zpid").agg(
+        F.count(F.lit(1)).alias("_n"))
+    part = with_canonical_city(part, tables.cities(spark, base))
+    return part.groupBy(F.col("canonical_city").alias("city"), "hour_of_day").agg(
+        F.sum("_n").alias("messages"), F.count("zpid").alias("listings"))
 
 
 def approx_distinct_listings(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
     """Messages and an estimate of distinct listings per canonical city and
-    UTC event date. Each group keeps a mergeable HyperLogLog sketch of fixed
-    size (2^lg_config_k registers, about 0.8% error at 14); listing ids are
-    never shuffled. The sketch stores exact coupons while a group is small,
-    so small counts come out exact."""
-    df = _canonical_priced(spark, base, "zpid").where(
+    UTC event date. Each (raw spelling, date) keeps a mergeable HyperLogLog
+    sketch of fixed size (2^lg_config_k registers, about 0.8% error at 14);
+    the sketches of spellings of one city are merged, so listing ids are
+    never shuffled. Sketches hold exact coupons while a group is small, so
+    small counts come out exact."""
+    decoded = decoded_feed(spark, base, "timestamp", "city", "zpid", keep=[]).where(
         F.col("zpid").isNotNull() & F.col("timestamp").isNotNull())
-    return df.groupBy(F.col("canonical_city").alias("city"), F.to_date("timestamp").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("zpid", lg_config_k)).alias("listings_estimate"),
+    part = decoded.groupBy("city", F.to_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("zpid", lg_config_k).alias("_sketch"))
+    part = with_canonical_city(part, tables.cities(spark, base))
+    return part.groupBy(F.col("canonical_city").alias("city"), "event_date").agg(
+        F.sum("_n").alias("messages"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("listings_estimate"),
     )
 
 

@@ -82,3 +82,32 @@ def test_city_name_normalization(spark, base):
     counts = collections.Counter(r["city"] for r in _decoded(base))
     want = [(c, canon.get(ref.caseless_key(c)), n) for c, n in counts.items()]
     same_table(rows_of(feed_health.city_name_normalization(spark, base)), want, 1)
+
+
+def test_activity_by_hour(spark, base):
+    canon = ref.canonical_map(ref.load(base, "cities"))
+    msgs = collections.Counter()
+    ids = collections.defaultdict(set)
+    for r in _decoded(base):
+        if r["timestamp"] is not None:
+            k = (canon.get(ref.caseless_key(r["city"])), r["timestamp"].hour)
+            msgs[k] += 1
+            if r["zpid"] is not None:
+                ids[k].add(r["zpid"])
+    want = [(c, h, n, len(ids[(c, h)])) for (c, h), n in msgs.items()]
+    same_table(rows_of(statistics.activity_by_hour(spark, base)), want, 2)
+
+
+def test_city_rank_by_price(spark, base):
+    canon = ref.canonical_map(ref.load(base, "cities"))
+    groups = collections.defaultdict(list)
+    for r in _decoded(base):
+        c = canon.get(ref.caseless_key(r["city"]))
+        if r["timestamp"] is not None and r["price"] is not None and c is not None:
+            groups[(r["timestamp"].replace(minute=0, second=0, microsecond=0), c)].append(r["price"])
+    avgs = {k: sum(v) / len(v) for k, v in groups.items()}
+    want = []
+    for (h, c), a in avgs.items():
+        higher = sorted({round(x, 6) for (h2, _), x in avgs.items() if h2 == h and round(x, 6) > round(a, 6)})
+        want.append((h, c, len(groups[(h, c)]), a, len(higher) + 1))
+    same_table(rows_of(statistics.city_rank_by_price(spark, base)), want, 2)
