@@ -82,13 +82,14 @@ def city_price_trend(spark: SparkSession, base: str) -> DataFrame:
 def activity_by_hour(spark: SparkSession, base: str) -> DataFrame:
     """Messages and distinct listings per canonical city and UTC hour of day.
     Messages are first counted per (raw city, hour, listing), so spellings
-    are normalised on those rows and listings stay exact."""
+    are normalised on those rows; a listing seen under two spellings of one
+    city is still counted once."""
     decoded = decoded_feed(spark, base, "timestamp", "city", "zpid", keep=[]).where(F.col("timestamp").isNotNull())
     part = decoded.groupBy("city", F.hour("timestamp").alias("hour_of_day"), "zpid").agg(
         F.count(F.lit(1)).alias("_n"))
     part = with_canonical_city(part, tables.cities(spark, base))
     return part.groupBy(F.col("canonical_city").alias("city"), "hour_of_day").agg(
-        F.sum("_n").alias("messages"), F.count("zpid").alias("listings"))
+        F.sum("_n").alias("messages"), F.countDistinct("zpid").alias("listings"))
 
 
 def approx_distinct_listings(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
