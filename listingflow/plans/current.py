@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import caseless_key_udf
-from listingflow.operators.ranking import top_k
+from listingflow.operators.ranking import exact_quantiles, join_on_keys, top_k
 from listingflow.plans.feed import current_listings
 
 LATEST_STATE_FIELDS = [
@@ -196,13 +196,15 @@ def _ppsf_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def price_per_sqft_by_city(spark: SparkSession, base: str) -> DataFrame:
     """Mean and exact median asking price per square foot of current listings
-    per canonical city and home type (median interpolated linearly)."""
-    df = _ppsf_listings(spark, base)
-    return df.groupBy("city", "homeType").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.avg("ppsf").alias("average_ppsf"),
-        F.percentile("ppsf", 0.5).alias("median_ppsf"),
-    )
+    per canonical city and home type (median interpolated linearly; see
+    `exact_quantiles`, which never gathers a group in one task)."""
+    from listingflow.operators.materialize import shared
+
+    df = shared(_ppsf_listings(spark, base).select("city", "homeType", "ppsf"))
+    means = df.groupBy("city", "homeType").agg(F.count(F.lit(1)).alias("listings"), F.avg("ppsf").alias("average_ppsf"))
+    med = exact_quantiles(df, ["city", "homeType"], "ppsf", [0.5], ["median_ppsf"]).drop("_n")
+    out = join_on_keys(means, med, ["city", "homeType"], "left")
+    return out.select("city", "homeType", "listings", "average_ppsf", "median_ppsf")
 
 
 def price_quantiles_by_city(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
@@ -219,14 +221,13 @@ def price_quantiles_by_city(spark: SparkSession, base: str, accuracy: int = 10_0
 def price_outliers(spark: SparkSession, base: str, fence: float = 3.0) -> DataFrame:
     """Current listings whose price per square foot lies beyond `fence`
     interquartile ranges outside the quartiles of their canonical city and
-    home type. Quartiles are exact and interpolated linearly; the small
-    per-group table joins back to the listings (broadcast when AQE sees it
-    is small)."""
+    home type. Quartiles are exact and interpolated linearly
+    (`exact_quantiles`); the small per-group table joins back to the
+    listings (broadcast when AQE sees it is small)."""
     from listingflow.operators.materialize import shared
 
     df = shared(_ppsf_listings(spark, base).where(F.col("homeType").isNotNull() & F.col("city").isNotNull()))
-    q = df.groupBy("city", "homeType").agg(F.percentile("ppsf", [0.25, 0.75]).alias("_q")).select(
-        "city", "homeType", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    q = exact_quantiles(df, ["city", "homeType"], "ppsf", [0.25, 0.75], ["q1", "q3"]).drop("_n")
     joined = df.join(q, ["city", "homeType"])
     iqr = F.col("q3") - F.col("q1")
     side = (F.when(F.col("ppsf") < F.col("q1") - fence * iqr, "low")

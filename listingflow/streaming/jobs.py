@@ -22,7 +22,6 @@ from listingflow.streaming.runtime import await_query, new_run_dir, run_to_parqu
 from listingflow.streaming.sinks import SnapshotSink, UpsertTable, document_id, write_index
 
 FEED_FILES = "feed_messages.parquet"
-STATE_PARTITIONS = 8
 WINDOW_COLUMNS = ["window_start", "window_end", "city", *STAT_COLUMNS]
 
 
@@ -46,11 +45,10 @@ def index_documents(stats: DataFrame) -> DataFrame:
     return stats.select(document_id().alias("doc_id"), *WINDOW_COLUMNS)
 
 
-def _append_windows(spark: SparkSession, base: str, name: str, duration: str, slide: str | None = None,
-                    state_partitions_n: int = STATE_PARTITIONS) -> DataFrame:
+def _append_windows(spark: SparkSession, base: str, name: str, duration: str, slide: str | None = None) -> DataFrame:
     run = new_run_dir(spark, name)
     stats = city_window_stats(feed_stream(spark, base), duration, slide, "1 minute")
-    with state_partitions(spark, state_partitions_n):
+    with state_partitions(spark):
         run_to_parquet(stats, f"{run}/out", f"{run}/checkpoint", name)
     return spark.read.parquet(f"{run}/out")
 
@@ -64,7 +62,7 @@ def stats_to_index(feed: DataFrame, run: str, index: str | None = None,
     the documents go to the parquet folder `run`/index."""
     spark = feed.sparkSession
     docs = index_documents(city_window_stats(feed))
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         return write_index(docs, f"{run}/checkpoint", "city_minute_stats_to_index", index=index,
                            path=None if index else f"{run}/index", es_options=es_options,
                            available_now=available_now)
@@ -92,7 +90,7 @@ def city_minute_stats_console(spark: SparkSession, base: str, echo: bool = True)
     as a snapshot; no window is evicted and no row dropped as late."""
     run = new_run_dir(spark, "city-minute-stats-console")
     stats = city_window_stats(feed_stream(spark, base), watermark=None)
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         q, sink = _console_query(stats, run, "city_minute_stats_console", echo)
         await_query(q)
     return sink.read(spark).select(*WINDOW_COLUMNS)
@@ -104,7 +102,7 @@ def city_stats_fan_out(spark: SparkSession, base: str, echo: bool = False) -> Da
     own checkpoint. The job waits on both; when either fails the other is
     stopped and the job fails. Returns both sinks' rows tagged by sink."""
     run = new_run_dir(spark, "city-stats-fan-out")
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         index_q = write_index(index_documents(city_window_stats(feed_stream(spark, base))),
                               f"{run}/index-checkpoint", "fan_out_index", path=f"{run}/index", available_now=True)
         console_q, sink = _console_query(city_window_stats(feed_stream(spark, base), watermark=None), run,
@@ -150,7 +148,7 @@ def city_type_stats(spark: SparkSession, base: str) -> DataFrame:
     decoded = decode_feed(feed_stream(spark, base), field_list("city", "homeType", *STAT_FIELDS), keep=[])
     stats = group_stats(decoded, ("city", "homeType"))
     sink = SnapshotSink(f"{run}/table")
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         q = (stats.writeStream.outputMode("complete").foreachBatch(sink)
              .option("checkpointLocation", f"{run}/checkpoint").queryName("city_type_stats")
              .trigger(availableNow=True).start())
@@ -165,7 +163,7 @@ def city_minute_stats_upsert(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "city-minute-stats-upsert")
     stats = city_window_stats(feed_stream(spark, base), watermark=None)
     table = UpsertTable(f"{run}/table", ["window_start", "city"])
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         q = (stats.writeStream.outputMode("update").foreachBatch(table)
              .option("checkpointLocation", f"{run}/checkpoint").queryName("city_minute_stats_upsert")
              .trigger(availableNow=True).start())
@@ -187,7 +185,7 @@ def listing_latest_state(spark: SparkSession, base: str) -> DataFrame:
     decoded = decode_feed(feed_stream(spark, base), fields)
     latest = latest_versions(decoded, fields)
     table = UpsertTable(f"{run}/table", ["zpid"])
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         q = (latest.writeStream.outputMode("update").foreachBatch(table)
              .option("checkpointLocation", f"{run}/checkpoint").queryName("listing_latest_state")
              .trigger(availableNow=True).start())
@@ -268,7 +266,7 @@ def file_stream_city_stats_text(spark: SparkSession, folder: str, max_files_per_
 def _line_stats(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
     decoded = decode_lines(lines, "line", field_list("timestamp", "city", *STAT_FIELDS))
     stats = window_stats(decoded, "1 minute", None, "1 minute")
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         run_to_parquet(stats, f"{run}/out", f"{run}/checkpoint", "file_stream_city_stats")
     return spark.read.parquet(f"{run}/out")
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from listingflow.operators.decode import decode_feed, field_list
-from listingflow.streaming.jobs import STATE_PARTITIONS, feed_stream
+from listingflow.streaming.jobs import feed_stream
 from listingflow.streaming.runtime import await_query, new_run_dir, state_partitions
 from listingflow.streaming.sinks import SnapshotSink
 
@@ -38,7 +38,7 @@ def listing_sessions(spark: SparkSession, base: str) -> DataFrame:
     decoded = decode_feed(feed_stream(spark, base), field_list("zpid", "timestamp"), keep=[])
     sessions = update_sessions(decoded)
     sink = SnapshotSink(f"{run}/table")
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         q = (sessions.writeStream.outputMode("complete").foreachBatch(sink)
              .option("checkpointLocation", f"{run}/checkpoint").queryName("listing_sessions")
              .trigger(availableNow=True).start())
@@ -95,7 +95,7 @@ def price_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "price-drop-alerts")
     decoded = decode_feed(feed_stream(spark, base), field_list("zpid", "timestamp", "price"))
     alerts = price_drop_stream(decoded)
-    with state_partitions(spark, STATE_PARTITIONS):
+    with state_partitions(spark):
         q = (alerts.writeStream.format("parquet").outputMode("append").option("path", f"{run}/alerts")
              .option("checkpointLocation", f"{run}/checkpoint").queryName("price_drop_alerts")
              .trigger(availableNow=True).start())

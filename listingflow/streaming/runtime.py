@@ -46,14 +46,19 @@ def await_query(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+STATE_PARTITIONS_CONF = "listingflow.state.partitions"
+
+
 class state_partitions:
     """Context manager that sets the number of shuffle (and state store)
     partitions a streaming query starts with; a query keeps the number it
-    started with for the life of its checkpoint."""
+    started with for the life of its checkpoint. The number comes from the
+    session setting `listingflow.state.partitions` when present, else the
+    session's shuffle partitions are used as they are."""
 
-    def __init__(self, spark: SparkSession, n: int | None):
+    def __init__(self, spark: SparkSession, n: int | None = None):
         self.spark = spark
-        self.n = n
+        self.n = n or spark.conf.get(STATE_PARTITIONS_CONF, None)
         self.saved = None
 
     def __enter__(self):
