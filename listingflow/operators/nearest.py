@@ -55,7 +55,7 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def k_nearest(points: DataFrame, group: list[str], k: int = 5,
-              grids: list[float] = GRID_DEGREES) -> DataFrame:
+              grids: list[float] = GRID_DEGREES, direct_pairs: int = 20_000_000) -> DataFrame:
     """For each row of `points` (id, lat, lon and the `group` columns, ids
     unique), its `k` nearest other points of the same group: id, rank,
     comp_id, distance_km, ordered by distance then comp_id.
@@ -63,7 +63,9 @@ def k_nearest(points: DataFrame, group: list[str], k: int = 5,
     Each grid level is one pass over the points still pending. The pending
     set is checkpointed into the session's checkpoint folder at every level,
     which keeps each level's plan flat and lets a lost executor's work be
-    re-read rather than recomputed; the loop stops as soon as it is empty.
+    re-read rather than recomputed. The loop stops as soon as the pending
+    points can be compared with their whole groups in at most
+    `direct_pairs` distance computations in total (always exact).
     """
     from pyspark import StorageLevel
 
@@ -79,6 +81,8 @@ def k_nearest(points: DataFrame, group: list[str], k: int = 5,
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     pending = pts.where(valid).checkpoint()
+    if _direct_cost(pending) <= direct_pairs:
+        grids = []
     for s in grids:
         cy, cx = F.floor(F.col("lat") / s), F.floor(F.col("lon") / s)
         q = pending.withColumn("cy", cy).withColumn("cx", cx)
@@ -103,16 +107,21 @@ def k_nearest(points: DataFrame, group: list[str], k: int = 5,
         status = status.select("id", final.alias("_final")).persist(StorageLevel.MEMORY_AND_DISK)
         done.append(top.join(status.where("_final").select("id"), "id"))
         pending = pending.join(status.where("not _final").select("id"), "id").checkpoint()
-        if pending.isEmpty():
+        if _direct_cost(pending) <= direct_pairs:
             break
-    else:
-        done.append(_final_pairs(pending, pts, group, k))
+    done.append(_final_pairs(pending, pts, group, k))
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
     return out.select("id", "rank", "comp_id", "distance_km")
 
 
+def _direct_cost(pending: DataFrame) -> int:
+    """Distance computations needed to compare every pending point with its
+    whole group."""
+    return pending.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+
+
 def _final_pairs(queries: DataFrame, pts: DataFrame, group: list[str], k: int) -> DataFrame:
     """Compare each query point with its whole group (the last resort)."""
     others = pts.select(*group, F.col("id").alias("comp_id"), F.col("lat").alias("clat"), F.col("lon").alias("clon"))

@@ -4,6 +4,8 @@ invalid coordinates (points made up for the test)."""
 import math
 import random
 
+import pytest
+
 from listingflow.operators.nearest import EARTH_RADIUS_KM, k_nearest
 
 
@@ -14,7 +16,9 @@ def _hav(a, b):
     return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(1.0, h)))
 
 
-def test_k_nearest_matches_brute_force(spark):
+
+@pytest.mark.parametrize("direct_pairs", [0, 20_000_000], ids=["grid", "direct"])
+def test_k_nearest_matches_brute_force(spark, direct_pairs):
     rnd = random.Random(3)
     pts = []
     for i in range(400):
@@ -31,7 +35,7 @@ def test_k_nearest_matches_brute_force(spark):
     pts += [("e1", "e", 34.27, -118.95), ("e2", "e", 34.25, -118.88), ("e3", "e", 34.25, -118.85)]
     df = spark.createDataFrame(pts, "id string, g string, lat double, lon double")
     got = {}
-    for r in k_nearest(df, ["g"], 5).collect():
+    for r in k_nearest(df, ["g"], 5, direct_pairs=direct_pairs).collect():
         got.setdefault(r["id"], []).append((r["rank"], r["comp_id"], r["distance_km"]))
     for pid, g, lat, lon in pts:
         others = [(_hav((lat, lon), (b[2], b[3])), b[0]) for b in pts if b[1] == g and b[0] != pid]
