@@ -66,6 +66,11 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.when(F.abs(ms) < F.lit(_MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
+def seconds_to_timestamp(s: Column) -> Column:
+    """Epoch seconds to a timestamp, null when out of range."""
+    return F.when(F.abs(s) < F.lit(_MAX_EPOCH_MS // 1000), F.timestamp_seconds(s))
+
+
 def decoded_fields(text: Column, fields: list[str] | None = None) -> list[Column]:
     """One column per listing field decoded from `text`, named as in the
     payload. A payload decodes to all nulls when it is not valid JSON."""

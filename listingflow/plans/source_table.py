@@ -75,3 +75,18 @@ WITH r AS (
 SELECT rule, count(*) FILTER (WHERE checked) AS checked, count(*) FILTER (WHERE checked AND bad) AS violations
 FROM r GROUP BY rule
 """
+
+
+def generate_listings(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
+    """A synthetic twin of every listing id in the typed table: one generated
+    listing per distinct zpid, keeping the id, with every other value drawn
+    by the producer's rules over the reference cities. Useful to load-test
+    the feed at the table's own scale without copying real listings."""
+    from pyspark.sql import functions as F
+
+    from listingflow.operators.generate import generate_listings as generate
+
+    use_utc(spark)
+    ids = tables.listing_source(spark, base).select(F.col("zpid").try_cast("long").alias("id")).where(
+        "id IS NOT NULL").distinct()
+    return generate(ids, tables.cities(spark, base), seed, keep_ids=True)

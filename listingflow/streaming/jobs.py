@@ -19,7 +19,7 @@ from listingflow.operators.stats import STAT_COLUMNS, STAT_FIELDS, group_stats,
 from listingflow.schema import ARCHIVE_SCHEMA
 from listingflow.sources.topic import read_feed_files
 from listingflow.streaming.runtime import await_query, new_run_dir, run_to_parquet, state_partitions
-from listingflow.streaming.sinks import SnapshotSink, UpsertTable, document_id, write_index
+from listingflow.streaming.sinks import SnapshotSink, UpsertTable, document_id, write_index, write_topic
 
 FEED_FILES = "feed_messages.parquet"
 WINDOW_COLUMNS = ["window_start", "window_end", "city", *STAT_COLUMNS]
@@ -284,11 +284,9 @@ def publish_listings(spark: SparkSession, base: str, brokers: str | None = None,
     run = new_run_dir(spark, "publish-listings")
     rows = spark.readStream.schema(SOURCE_SCHEMA).option("pathGlobFilter", "listing_source.parquet").parquet(base)
     messages = as_messages(rows)
-    if brokers and topic:
-        q = (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-             .option("topic", topic).option("checkpointLocation", f"{run}/checkpoint")
-             .queryName("publish_listings").trigger(availableNow=True).start())
-        await_query(q)
-        return messages.sparkSession.createDataFrame([], messages.schema)
-    run_to_parquet(messages, f"{run}/topic", f"{run}/checkpoint", "publish_listings")
+    q = write_topic(messages, brokers, topic, path=f"{run}/topic", checkpoint=f"{run}/checkpoint",
+                    name="publish_listings")
+    await_query(q)
+    if brokers:
+        return messages.sparkSession.createDataFrame([], "key binary, value binary")
     return spark.read.parquet(f"{run}/topic")

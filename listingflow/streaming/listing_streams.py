@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,19 +64,23 @@ DROP_RATIO = 0.95
 def _price_drops(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """For one listing: walk this trigger's versions in arrival order,
     starting from the last price kept in state, and emit an alert for each
-    price at most 95% of the previous positive one."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["broker_ts", "partition", "offset"], kind="mergesort")
-    prices = pdf["price"].astype("float64")
-    prev = prices.shift(1)
-    if state.exists:
-        prev.iloc[0] = state.get[0]
-    hit = (prev > 0) & (prices <= DROP_RATIO * prev)
-    state.update((float(prices.iloc[-1]),))
+    price at most 95% of the previous positive one. Plain numpy on the
+    group's columns: most listings bring one or two versions per trigger."""
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["broker_ts"].to_numpy()))
+    prices = pdf["price"].to_numpy(dtype="float64")[order]
+    prev = np.empty_like(prices)
+    prev[0] = state.get[0] if state.exists else np.nan
+    prev[1:] = prices[:-1]
+    with np.errstate(invalid="ignore"):
+        hit = (prev > 0) & (prices <= DROP_RATIO * prev)
+    state.update((float(prices[-1]),))
     if hit.any():
-        out = pdf.loc[hit, ["topic", "partition", "offset", "zpid", "timestamp"]].copy()
-        out["previous_price"] = prev[hit].values
-        out["new_price"] = prices[hit].values
+        rows = pdf.iloc[order[hit]]
+        out = rows[["topic", "partition", "offset", "zpid", "timestamp"]].copy()
+        out["previous_price"] = prev[hit]
+        out["new_price"] = prices[hit]
         out["drop_pct"] = (out["previous_price"] - out["new_price"]) / out["previous_price"] * 100
         yield out
 

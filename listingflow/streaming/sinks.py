@@ -133,3 +133,24 @@ class UpsertTable:
         newest = F.max(F.struct(F.col("batch"), F.struct(*cols).alias("_row"))).alias("_n")
         out = log.groupBy(*self.keys).agg(newest)
         return out.select("_n._row.*")
+
+
+def write_topic(messages: DataFrame, brokers: str | None = None, topic: str | None = None,
+                path: str | None = None, checkpoint: str | None = None, name: str = "write_topic",
+                available_now: bool = True):
+    """Publish (key, value) messages: to a Kafka topic with `brokers` and
+    `topic`, else to a parquet topic folder at `path`. A streaming frame is
+    written by a query under `checkpoint` (returned), so a rerun publishes
+    nothing twice; a batch frame is written once."""
+    if messages.isStreaming:
+        writer = messages.writeStream.option("checkpointLocation", checkpoint).queryName(name)
+        writer = (writer.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic)
+                  if brokers else writer.format("parquet").option("path", path))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+    if brokers:
+        messages.write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
+    else:
+        messages.write.mode("append").parquet(path)
+    return None

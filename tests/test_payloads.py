@@ -96,3 +96,9 @@ def test_json_value_check_is_never_null(spark):
 def test_payload_text_rejects_bad_utf8(spark):
     df = spark.createDataFrame([(b"\xc3\xa9",), (b"\xff",)], "v binary")
     assert [r[0] for r in df.select(payload_text(F.col("v"))).collect()] == ["é", None]
+
+
+def test_timestamp_in_seconds_reads_the_literal_value(spark):
+    got = decode_feed(_raw(spark), ["timestamp"], keep=["offset"], timestamp_unit="s")
+    row = got.where("offset = 0").select(F.col("timestamp").cast("string")).first()[0]
+    assert row.startswith("+55969") or row.startswith("55969")
