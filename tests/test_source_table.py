@@ -65,3 +65,36 @@ def test_derive_listing_fields(spark, base):
     have = collections.Counter((r["zpid"], r["address"], r["detail_url"], r["rent_zestimate"],
                                 r["tax_assessed_value"]) for r in got)
     assert have == want
+
+
+def test_encode_decode_round_trip(spark, base):
+    """Decoding each encoded row gives back its 40 values (times to the
+    millisecond) and the four derived fields."""
+    from pyspark.sql import functions as F
+
+    from listingflow.functions.payloads import encode_struct
+    from listingflow.operators.decode import decode_feed
+    from listingflow.operators.listings_table import derive_listing_fields, payload_columns
+    from listingflow.schema import SOURCE_COLUMN_OF
+    from listingflow.sources import tables
+
+    src = tables.listing_source(spark, base)
+    derived = derive_listing_fields(src)
+    enc = src.select(*[F.col(c).alias(f"src_{c}") for c in src.columns],
+                     encode_struct(payload_columns(src)).alias("value"))
+    dec = decode_feed(enc, keep=[f"src_{c}" for c in src.columns])
+    mismatches = []
+    for field, col in SOURCE_COLUMN_OF.items():
+        left = F.col(f"src_{col}")
+        if col == "event_time":
+            left = F.timestamp_millis(F.unix_millis(left))
+        right = F.col(f"`{field}`")
+        bad = dec.where(~left.eqNullSafe(right)).count()
+        if bad:
+            mismatches.append((field, bad))
+    assert mismatches == []
+    want = {(r["zpid"], r["detail_url"], r["address"], r["rent_zestimate"], r["tax_assessed_value"])
+            for r in derived.collect()}
+    got = {(r["zpid"], r["detailUrl"], r["address"], r["rentZestimate"], r["taxAssessedValue"])
+           for r in dec.collect()}
+    assert got == want
