@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions import draws as D
-from listingflow.functions.payloads import encode_struct
 from listingflow.operators.listings_table import DEFAULT_URL_PREFIX, derived_columns
 
 # The producer's value lists, in its order.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.functions.payloads import is_json_value, one_line, payload_text
+from listingflow.functions.payloads import one_line, payload_text
 from listingflow.operators.decode import decode_text
 
 

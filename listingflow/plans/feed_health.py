@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.times import use_utc
 from listingflow.operators.cities import with_canonical_city
-from listingflow.operators.decode import decode_feed
 from listingflow.operators.payload_checks import is_object_text, reject_reason, with_payload_checks
 from listingflow.plans.feed import decoded_feed
 from listingflow.schema import FIELD_NAMES

@@ -1,7 +1,6 @@
 """Current-listing reports against plain-Python computations."""
 
 import collections
-import statistics as pystats
 
 from listingflow.plans import current
 from tests import reference as ref

@@ -1,4 +1,4 @@
-"""Model jobs judged by their acceptance rules."""
+"""Model jobs checked against the quality they promise."""
 
 import collections
 import statistics as pystats

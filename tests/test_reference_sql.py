@@ -1,6 +1,5 @@
 """Jobs compared with their reference SQL run by DuckDB on the same tables."""
 
-import datetime as dt
 
 import duckdb
 import pytest
