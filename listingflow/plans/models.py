@@ -98,17 +98,29 @@ def fit_price_model(train: DataFrame, seed: int = 11):
 
 def with_area_estimate(ex: DataFrame, train: DataFrame) -> DataFrame:
     """Add `area_estimate`: living area times the median price per square
-    foot of training listings with the same city (all training listings
-    when the city has none)."""
+    foot of training listings in the same city (all training listings when
+    the city has none), times the home type's factor: the median, over
+    training listings of that type in every city, of their price per square
+    foot relative to their city's median. Medians come from mergeable
+    quantile summaries (exact below a few thousand listings per group);
+    they only feed the model, so a summary's bounded rank error is fine."""
     priced = train.where(F.col("living_area") > 0).withColumn("_ppsf", F.col("price") / F.col("living_area"))
-    per_city = priced.groupBy("city").agg(F.median("_ppsf").alias("_city_ppsf"))
-    overall = priced.agg(F.median("_ppsf").alias("_all_ppsf"))
-    # `overall` is a single row; joining it on a constant attaches it to
-    # every example.
-    out = ex.join(per_city, "city", "left").withColumn("_one", F.lit(1))
-    out = out.join(overall.withColumn("_one", F.lit(1)), "_one").drop("_one")
-    ppsf = F.coalesce(F.col("_city_ppsf"), F.col("_all_ppsf"))
-    return out.withColumn("area_estimate", F.col("living_area") * ppsf).drop("_city_ppsf", "_all_ppsf")
+    per_city = priced.groupBy("city").agg(F.percentile_approx("_ppsf", 0.5, 10_000).alias("_city_ppsf"))
+    overall = priced.agg(F.percentile_approx("_ppsf", 0.5, 10_000).alias("_all_ppsf"))
+
+    def attach(df):
+        # `overall` is a single row; joining it on a constant attaches it to
+        # every row.
+        out = df.join(per_city, "city", "left").withColumn("_one", F.lit(1))
+        out = out.join(overall.withColumn("_one", F.lit(1)), "_one").drop("_one")
+        return out.withColumn("_ppsf_base", F.coalesce(F.col("_city_ppsf"), F.col("_all_ppsf")))
+
+    rel = attach(priced).select("home_type", F.log(F.col("_ppsf") / F.col("_ppsf_base")).alias("_rel"))
+    per_type = rel.groupBy("home_type").agg(F.percentile_approx("_rel", 0.5, 10_000).alias("_type_rel"))
+    out = attach(ex).join(per_type, "home_type", "left")
+    factor = F.exp(F.coalesce(F.col("_type_rel"), F.lit(0.0)))
+    return out.withColumn("area_estimate", F.col("living_area") * F.col("_ppsf_base") * factor).drop(
+        "_city_ppsf", "_all_ppsf", "_ppsf_base", "_type_rel")
 
 
 def _prepare(df: DataFrame) -> DataFrame:

@@ -31,15 +31,24 @@ def update_sessions(decoded: DataFrame, gap: str = SESSION_GAP, watermark: str |
                     "messages")
 
 
-def listing_sessions(spark: SparkSession, base: str) -> DataFrame:
+def listing_sessions(spark: SparkSession, base: str, closed_only: bool = False) -> DataFrame:
     """Bursts of updates per listing as 30-minute-gap session windows over the
-    topic stream. Complete mode keeps every session, closed or open, in the
-    result table, which each trigger snapshots."""
+    topic stream. By default complete mode keeps every session, closed or
+    open, in the result table, which each trigger snapshots; its state
+    grows with the feed. With `closed_only`, append mode emits each session
+    once the watermark has passed its end and drops it from state, which
+    keeps a long-running stream's state bounded."""
     run = new_run_dir(spark, "listing-sessions")
     decoded = decode_feed(feed_stream(spark, base), field_list("zpid", "timestamp"), keep=[])
     sessions = update_sessions(decoded)
-    sink = SnapshotSink(f"{run}/table")
     with state_partitions(spark):
+        if closed_only:
+            q = (sessions.writeStream.format("parquet").outputMode("append").option("path", f"{run}/table")
+                 .option("checkpointLocation", f"{run}/checkpoint").queryName("listing_sessions")
+                 .trigger(availableNow=True).start())
+            await_query(q)
+            return spark.read.parquet(f"{run}/table")
+        sink = SnapshotSink(f"{run}/table")
         q = (sessions.writeStream.outputMode("complete").foreachBatch(sink)
              .option("checkpointLocation", f"{run}/checkpoint").queryName("listing_sessions")
              .trigger(availableNow=True).start())

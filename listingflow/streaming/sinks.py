@@ -69,19 +69,24 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def batch_folders(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the `batch=<id>` folders under `path`."""
+def folder_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ids of the `<prefix>=<id>` folders under `path`, ascending."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     ids = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
+        if st.isDirectory() and name.startswith(prefix + "="):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
+def batch_folders(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the `batch=<id>` folders under `path`."""
+    return folder_ids(spark, path, "batch")
+
+
 class SnapshotSink:
     """foreachBatch sink for complete mode: every trigger's full result is
     written as a new snapshot; readers take the newest. With `echo`, the
@@ -115,24 +120,39 @@ class UpsertTable:
 
     Each micro-batch's rows land in their own `batch=<id>` folder; the table
     is, per key, the row from the newest batch holding that key. Null key
-    values are keys of their own.    """
+    values are keys of their own. Every `compact_every` batches the table is
+    folded into a `base=<id>` snapshot, and reads take the newest snapshot
+    plus the batches after it, so a read never grows with the number of
+    triggers. Older folders are left in place (a replayed batch rewrites its
+    own folder, and its snapshot is rebuilt from it).
+    """
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.compact_every = compact_every
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        ids = batch_folders(spark, self.path)
-        if not ids:
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.read(df.sparkSession, upto=batch_id).write.mode("overwrite").parquet(
+                f"{self.path}/base={batch_id}")
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        ids = [i for i in batch_folders(spark, self.path) if upto is None or i <= upto]
+        bases = [i for i in folder_ids(spark, self.path, "base") if upto is None or i < upto]
+        base = bases[-1] if bases else None
+        parts = [(f"{self.path}/base={base}", -1)] if base is not None else []
+        parts += [(f"{self.path}/batch={i}", i) for i in ids if base is None or i > base]
+        if not parts:
             raise RuntimeError(f"no batches under {self.path}")
-        log = spark.read.option("basePath", self.path).parquet(*[f"{self.path}/batch={i}" for i in ids])
-        cols = [c for c in log.columns if c != "batch"]
-        newest = F.max(F.struct(F.col("batch"), F.struct(*cols).alias("_row"))).alias("_n")
-        out = log.groupBy(*self.keys).agg(newest)
-        return out.select("_n._row.*")
+        frames = [spark.read.parquet(p).withColumn("_batch", F.lit(i)) for p, i in parts]
+        log = frames[0]
+        for f in frames[1:]:
+            log = log.unionByName(f)
+        cols = [c for c in log.columns if c != "_batch"]
+        newest = F.max(F.struct(F.col("_batch"), F.struct(*cols).alias("_row"))).alias("_n")
+        return log.groupBy(*self.keys).agg(newest).select("_n._row.*")
 
 
 def write_topic(messages: DataFrame, brokers: str | None = None, topic: str | None = None,

@@ -102,3 +102,23 @@ def test_listing_sessions(spark, base):
             n += 1
         want.append((z, start, last + gap, n))
     same_table(rows_of(listing_streams.listing_sessions(spark, base)), want, 2)
+
+
+def test_upsert_table_compaction(spark, tmp_path):
+    """Rows made up for the test: three batches merged by key, compacted
+    after the second; the newest row per key wins, null keys included."""
+    from listingflow.streaming.sinks import UpsertTable
+
+    table = UpsertTable(str(tmp_path / "t"), ["k"], compact_every=1)
+    table(spark.createDataFrame([("a", 1), (None, 1), ("b", 1)], "k string, v int"), 0)
+    table(spark.createDataFrame([("a", 2), (None, 2)], "k string, v int"), 1)
+    table(spark.createDataFrame([("b", 3)], "k string, v int"), 2)
+    table(spark.createDataFrame([("b", 3)], "k string, v int"), 2)
+    got = sorted((r["k"] or "", r["v"]) for r in table.read(spark).collect())
+    assert got == [("", 2), ("a", 2), ("b", 3)]
+
+
+def test_closed_sessions_only(spark, base):
+    rows = listing_streams.listing_sessions(spark, base, closed_only=True).collect()
+    cutoff = max(r["timestamp"] for r in _decoded(base) if r["timestamp"] is not None) - dt.timedelta(minutes=1)
+    assert rows and all(ref.as_utc(r["session_end"]) <= cutoff for r in rows)
