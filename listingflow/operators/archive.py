@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.payloads import decoded_fields, is_json_value
+from listingflow.functions.times import utc_date, utc_ymd
 
 # Legacy archive paths: /listing-archive/<year>/<month>/<day>/<file>.
 LEGACY_DAY_PATTERN = r"^/listing-archive/(\d+)/(\d+)/(\d+)/"
@@ -21,11 +22,11 @@ def event_day(text: Column) -> list[Column]:
     """year, month and day (UTC) of the top-level integer `timestamp` (epoch
     milliseconds) of a JSON object; null for anything else."""
     ts = decoded_fields(text, ["timestamp"])[0]
-    return [F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day")]
+    return utc_ymd(ts)
 
 
 def event_date(text: Column) -> Column:
-    return F.to_date(decoded_fields(text, ["timestamp"])[0])
+    return utc_date(decoded_fields(text, ["timestamp"])[0])
 
 
 def json_fingerprint(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions import draws as D
+from listingflow.functions.times import utc_timestamp
 from listingflow.operators.listings_table import DEFAULT_URL_PREFIX, derived_columns
 
 # The producer's value lists, in its order.
@@ -58,7 +59,7 @@ def generate_listings(ids: DataFrame, cities: DataFrame, seed: int = 7,
     ref = bounded_broadcast(ref.withColumn("_ci", (F.row_number().over(Window.orderBy("city")) - 1).cast("int")),
                             100_000)
     i = F.col(id_col).cast("long")
-    t0 = F.unix_millis(F.to_timestamp(F.lit(start)))
+    t0 = F.unix_millis(utc_timestamp(start))
     bedrooms = D.randint(seed, i, "bedrooms", 1, 12)
     price = _price(seed, i)
     now_ms = t0 + i * step_ms

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions.times import use_utc
 from listingflow.operators.decode import decode_lines, field_list
 from listingflow.operators.archive import event_date, event_day, json_fingerprint, legacy_day, split_lines
 from listingflow.operators.payload_checks import with_payload_checks
@@ -26,9 +25,10 @@ def relayout_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_relayout(archive: DataFrame, rejects: DataFrame, path: str, rejects_path: str) -> None:
     """Write the archive as text in year=/month=/day= folders (lines without
-    an event date under the null partition) and the rejects as parquet."""
-    archive.write.mode("overwrite").partitionBy("year", "month", "day").text(path)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    an event date under the null partition) and the rejects as parquet.
+    Both paths must be new."""
+    archive.write.partitionBy("year", "month", "day").text(path)
+    rejects.write.parquet(rejects_path)
 
 
 def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +40,6 @@ def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
 def archive_relayout(spark: SparkSession, base: str) -> DataFrame:
     """Rewrite the legacy archive by event date, identical lines once and
     cut-off lines to a rejects folder; returns the new archive as read back."""
-    use_utc(spark)
     archive, rejects = relayout_lines(tables.archive_lines(spark, base))
     out = new_run_dir(spark, "archive-relayout")
     write_relayout(archive, rejects, f"{out}/archive", f"{out}/rejects")
@@ -51,7 +50,6 @@ def archive_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Per event date: valid topic messages, archived lines, how many match
     (as parsed JSON values, counted with multiplicity), what the archive
     misses or adds, and unreadable archive lines (in the null-date row)."""
-    use_utc(spark)
     topic = with_payload_checks(tables.feed_messages(spark, base)).where("_valid")
     t = topic.select(event_date(F.col("_text")).alias("event_date"),
                      json_fingerprint(F.col("_text")).alias("fp"))
@@ -79,7 +77,6 @@ def archive_reconcile(spark: SparkSession, base: str) -> DataFrame:
 def archive_replay_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per-city, per-minute statistics recomputed from the archive, each
     distinct line once, with no watermark."""
-    use_utc(spark)
     lines = tables.archive_lines(spark, base).select("line").distinct()
     decoded = decode_lines(lines, "line", field_list("timestamp", "city", *STAT_FIELDS))
     return window_stats(decoded, "1 minute")
@@ -89,7 +86,7 @@ def compact_archive(lines: DataFrame, path: str, target_bytes: int = 128 * ONE_M
     """Rewrite an archive into one folder per day with files of about
     `target_bytes` (one file for a smaller day), every line kept once per
     input row. Lines are spread over a day's files by a hash, so no task
-    holds more than about one file's worth of a day."""
+    holds more than about one file's worth of a day. `path` must be new."""
     sized = lines.select("line", "path", "line_no", *legacy_day(F.col("path")))
     sized = sized.withColumn("_bytes", F.octet_length("line") + 1)
     per_day = sized.groupBy("year", "month", "day").agg(F.sum("_bytes").alias("_day_bytes"))
@@ -98,13 +95,12 @@ def compact_archive(lines: DataFrame, path: str, target_bytes: int = 128 * ONE_M
     keyed = sized.join(per_day, ["year", "month", "day"])
     keyed = keyed.withColumn("_file", F.pmod(F.xxhash64("path", "line_no"), F.col("_files")))
     out = keyed.repartition("year", "month", "day", "_file").select(F.col("line").alias("value"), "year", "month", "day")
-    out.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy("year", "month", "day").text(path)
+    out.write.option("maxRecordsPerFile", 0).partitionBy("year", "month", "day").text(path)
 
 
 def archive_compaction(spark: SparkSession, base: str, target_bytes: int = 128 * ONE_MB) -> DataFrame:
     """Compact the legacy archive's small files into a few large files per
     day; returns the compacted archive as read back."""
-    use_utc(spark)
     out = f"{new_run_dir(spark, 'archive-compaction')}/archive"
     compact_archive(tables.archive_lines(spark, base), out, target_bytes)
     return read_text_archive(spark, out)
@@ -114,7 +110,6 @@ def archive_file_report(spark: SparkSession, base: str) -> DataFrame:
     """Per archive day: files, lines, bytes, the largest file and how many
     files are under 1 MiB (a file's size is its lines' UTF-8 bytes plus a
     newline each)."""
-    use_utc(spark)
     lines = tables.archive_lines(spark, base)
     files = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"),
                                       F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"))

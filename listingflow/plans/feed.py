@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.functions.times import use_utc
 from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.decode import decode_feed, field_list
 from listingflow.operators.versions import latest_versions
@@ -13,7 +12,6 @@ from listingflow.sources import tables
 
 def decoded_feed(spark: SparkSession, base: str, *fields: str, keep: list[str] | None = None) -> DataFrame:
     """feed_messages decoded into the given listing fields (all when none)."""
-    use_utc(spark)
     raw = tables.feed_messages(spark, base)
     return decode_feed(raw, field_list(*fields) if fields else None, keep=keep)
 
@@ -42,19 +40,19 @@ def decode_feed_to_table(spark: SparkSession, base: str) -> DataFrame:
 def write_clean_and_quarantine(spark: SparkSession, base: str, clean_path: str, quarantine_path: str) -> None:
     """Split the topic: messages that decode to a listing with an event time
     and an id go to the clean listing table, the rest to the quarantine with
-    the first reason they fail. Bad messages never stop the job."""
+    the first reason they fail. Bad messages never stop the job. Both
+    paths must be new."""
     from pyspark.sql import functions as F
 
     from listingflow.operators.payload_checks import reject_reason
     from listingflow.schema import FIELD_NAMES
 
-    use_utc(spark)
     checked = reject_reason(tables.feed_messages(spark, base))
     bad = checked.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "broker_ts", "reason", F.col("value").alias("payload"))
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.parquet(quarantine_path)
     good = decode_feed(tables.feed_messages(spark, base))
     ok = checked.where(F.col("reason").isNull()).select("topic", "partition", "offset")
     good.join(ok, ["topic", "partition", "offset"], "left_semi").select(
         "topic", "partition", "offset", "broker_ts", *[F.col(f"`{f}`") for f in FIELD_NAMES]
-    ).write.mode("overwrite").parquet(clean_path)
+    ).write.parquet(clean_path)

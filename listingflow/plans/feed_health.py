@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listingflow.functions.times import use_utc
+from listingflow.functions.times import utc_date, utc_hour_start, utc_minute_start, utc_timestamp
 from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.payload_checks import is_object_text, reject_reason, with_payload_checks
 from listingflow.plans.feed import decoded_feed
@@ -34,7 +34,6 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per consumer group and partition: the latest commit, the log's offset
     range and the messages still unread; flags commits past the end of the
     log or below its first retained offset."""
-    use_utc(spark)
     ranges = _log_ranges(tables.feed_messages(spark, base).select("topic", "partition", "offset"))
     commits = _latest_commits(tables.group_offsets(spark, base))
     df = commits.join(ranges, ["topic", "partition"])
@@ -53,7 +52,6 @@ def resume_positions(spark: SparkSession, base: str, group: str = "grp-archive")
     its latest commit clamped to the retained log (the earliest offset when
     it never committed), how many messages it will read and how many it lost
     to retention."""
-    use_utc(spark)
     feed = tables.feed_messages(spark, base).select("topic", "partition", "offset")
     ranges = _log_ranges(feed)
     commits = _latest_commits(tables.group_offsets(spark, base).where(F.col("group_id") == group))
@@ -79,9 +77,8 @@ def resume_positions(spark: SparkSession, base: str, group: str = "grp-archive")
 def start_offsets_for_time(spark: SparkSession, base: str, at: str = "2026-03-16 00:00:00") -> DataFrame:
     """Per partition, the first offset whose broker time is at or after `at`
     (UTC), or the log end when none is, and the messages from there on."""
-    use_utc(spark)
     feed = tables.feed_messages(spark, base).select("topic", "partition", "offset", "broker_ts")
-    t = F.to_timestamp(F.lit(at))
+    t = utc_timestamp(at)
     per = feed.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("log_end"),
         F.min(F.when(F.col("broker_ts") >= t, F.col("offset"))).alias("_first"),
@@ -95,9 +92,8 @@ def start_offsets_for_time(spark: SparkSession, base: str, at: str = "2026-03-16
 
 def feed_rate_per_partition(spark: SparkSession, base: str) -> DataFrame:
     """Messages, payload bytes and offset range per partition and broker hour."""
-    use_utc(spark)
     feed = tables.feed_messages(spark, base)
-    return feed.groupBy("topic", "partition", F.date_trunc("hour", "broker_ts").alias("hour_start")).agg(
+    return feed.groupBy("topic", "partition", utc_hour_start("broker_ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("bigint").alias("payload_bytes"),
         F.min("offset").alias("first_offset"),
@@ -108,7 +104,6 @@ def feed_rate_per_partition(spark: SparkSession, base: str) -> DataFrame:
 def compacted_topic_view(spark: SparkSession, base: str) -> DataFrame:
     """The topic after log compaction: per partition and key, the message
     with the greatest offset; a null payload deletes its key."""
-    use_utc(spark)
     feed = tables.feed_messages(spark, base).where(F.col("key").isNotNull())
     last = feed.groupBy("topic", "partition", "key").agg(
         F.max(F.struct("offset", "broker_ts", "value")).alias("_m"))
@@ -128,7 +123,7 @@ def with_lateness(decoded: DataFrame, window_minutes: int = 1, watermark_minutes
     """
     from listingflow.operators.materialize import shared
 
-    df = shared(decoded.where(F.col("timestamp").isNotNull()).withColumn("_minute", F.date_trunc("minute", "broker_ts")))
+    df = shared(decoded.where(F.col("timestamp").isNotNull()).withColumn("_minute", utc_minute_start("broker_ts")))
     per_minute = df.groupBy("_minute").agg(F.max("timestamp").alias("_mmax"))
     before = per_minute.select(
         "_minute",
@@ -149,7 +144,7 @@ def late_message_report(spark: SparkSession, base: str) -> DataFrame:
     late for the one-minute watermark of the statistics stream, and their
     share."""
     df = with_lateness(decoded_feed(spark, base, "timestamp", keep=["broker_ts"]))
-    return df.groupBy(F.to_date("broker_ts").alias("broker_date")).agg(
+    return df.groupBy(utc_date("broker_ts").alias("broker_date")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("late"), 1)).alias("late"),
     ).withColumn("late_share", F.col("late") / F.col("messages"))
@@ -170,14 +165,13 @@ def event_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000)
     df = decoded_feed(spark, base, "timestamp", keep=["broker_ts"]).where(F.col("timestamp").isNotNull())
     lag = (F.unix_micros("broker_ts") - F.unix_micros("timestamp")) / 1e6
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
-    out = df.groupBy(F.date_trunc("hour", "broker_ts").alias("hour_start")).agg(
+    out = df.groupBy(utc_hour_start("broker_ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("hour_start", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
 
 
 def _object_payloads(spark: SparkSession, base: str) -> DataFrame:
-    use_utc(spark)
     df = with_payload_checks(tables.feed_messages(spark, base))
     return df.where(F.col("_valid") & is_object_text(F.col("_text")))
 
@@ -242,7 +236,6 @@ def field_quality_report(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages kept out of the listing table, each with the first reason
     it fails and its raw payload."""
-    use_utc(spark)
     df = reject_reason(tables.feed_messages(spark, base))
     return df.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "broker_ts", "reason", F.col("value").alias("payload"))
@@ -254,7 +247,6 @@ def dedup_feed(spark: SparkSession, base: str) -> DataFrame:
     partition and offset, with the group's size. Copies are grouped on the
     key and a SHA-256 digest and length of the payload, so payloads are not
     shuffled."""
-    use_utc(spark)
     feed = tables.feed_messages(spark, base).where(F.col("value").isNotNull())
     return dedup_messages(feed)
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.functions.times import utc_date, utc_minute_start
 from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.ranking import top_k
 from listingflow.operators.versions import previous_version
@@ -22,7 +23,7 @@ def listing_change_log(spark: SparkSession, base: str) -> DataFrame:
     percent (null when the old price is 0)."""
     df = decoded_feed(spark, base, "zpid", "timestamp", "price").where(
         F.col("zpid").isNotNull() & F.col("timestamp").isNotNull() & F.col("price").isNotNull())
-    df = previous_version(df, "zpid", EVENT_ORDER, ["price"], F.date_trunc("minute", "timestamp"))
+    df = previous_version(df, "zpid", EVENT_ORDER, ["price"], utc_minute_start("timestamp"))
     old, new = F.col("prev_price"), F.col("price")
     return df.where(old.isNotNull() & (old != new)).select(
         "topic", "partition", "offset", "zpid", "timestamp",
@@ -36,7 +37,7 @@ def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     later version), with the number of distinct listings making each move."""
     df = decoded_feed(spark, base, "zpid", "timestamp", "homeStatus", "city").where(
         F.col("zpid").isNotNull() & F.col("timestamp").isNotNull() & F.col("homeStatus").isNotNull())
-    df = previous_version(df, "zpid", EVENT_ORDER, ["homeStatus"], F.date_trunc("minute", "timestamp"))
+    df = previous_version(df, "zpid", EVENT_ORDER, ["homeStatus"], utc_minute_start("timestamp"))
     moves = df.where(F.col("prev_homeStatus").isNotNull() & (F.col("prev_homeStatus") != F.col("homeStatus")))
     moves = with_canonical_city(moves, tables.cities(spark, base))
     return moves.groupBy(
@@ -63,7 +64,7 @@ def listing_activity(spark: SparkSession, base: str) -> DataFrame:
 def hot_listings(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The `k` listings with the most messages on each UTC broker date."""
     df = decoded_feed(spark, base, "zpid").where(F.col("zpid").isNotNull())
-    counts = df.groupBy(F.to_date("broker_ts").alias("broker_date"), "zpid").agg(
+    counts = df.groupBy(utc_date("broker_ts").alias("broker_date"), "zpid").agg(
         F.count(F.lit(1)).alias("messages"))
     ranked = top_k(counts, ["broker_date"], [F.col("messages").desc(), F.col("zpid").asc()], k)
     return ranked.select("broker_date", "rank", "zpid", "messages")

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions.times import use_utc
 from listingflow.sources import tables
 
 
@@ -57,7 +56,6 @@ def kmeans_clusters(points: DataFrame, k: int = 20, seed: int = 7, max_rounds: i
 def geo_clusters(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Twenty geographic clusters of listings (each listing at its newest
     position) by k-means on latitude and longitude."""
-    use_utc(spark)
     src = tables.listing_source(spark, base)
     pts = latest_source_rows(src, ["latitude", "longitude"]).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -138,7 +136,6 @@ def _prepare(df: DataFrame) -> DataFrame:
 def listing_price_model(spark: SparkSession, base: str) -> DataFrame:
     """Train on listings whose zpid does not end in 0 and predict the asking
     price of the held-out ones."""
-    use_utc(spark)
     ex = price_examples(tables.listing_source(spark, base))
     ex = with_area_estimate(ex, ex.where(~F.col("holdout"))).cache()
     model = fit_price_model(ex.where(~F.col("holdout") & (F.col("area_estimate") > 0)))

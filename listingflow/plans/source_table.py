@@ -5,41 +5,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.functions.times import use_utc
 from listingflow.operators import listings_table as lt
 from listingflow.sources import tables
 
 
 def listing_invariant_check(spark: SparkSession, base: str) -> DataFrame:
     """Rows checked and violations of each of the producer's value rules."""
-    use_utc(spark)
     return lt.invariant_counts(tables.listing_source(spark, base))
 
 
 def validate_listing_source(spark: SparkSession, base: str) -> DataFrame:
     """Distinct typed rows with their number of copies and validation status."""
-    use_utc(spark)
     return lt.validate_rows(tables.listing_source(spark, base)).select("zpid", "event_time", "copies", "status")
 
 
 def write_validated(spark: SparkSession, base: str, clean_path: str, quarantine_path: str) -> None:
     """Write each distinct valid row once to the clean table and the failing
-    rows, with their status, to the quarantine."""
-    use_utc(spark)
+    rows, with their status, to the quarantine. Both paths must be new."""
     checked = lt.validate_rows(tables.listing_source(spark, base))
-    checked.where("status = 'ok'").drop("status", "copies").write.mode("overwrite").parquet(clean_path)
-    checked.where("status <> 'ok'").write.mode("overwrite").parquet(quarantine_path)
+    checked.where("status = 'ok'").drop("status", "copies").write.parquet(clean_path)
+    checked.where("status <> 'ok'").write.parquet(quarantine_path)
 
 
 def derive_listing_fields(spark: SparkSession, base: str, url_prefix: str = lt.DEFAULT_URL_PREFIX) -> DataFrame:
     """Address, detail URL, rent estimate and tax-assessed value per row."""
-    use_utc(spark)
     return lt.derive_listing_fields(tables.listing_source(spark, base), url_prefix)
 
 
 def encode_listings(spark: SparkSession, base: str) -> DataFrame:
     """The JSON message body of every typed listing row."""
-    use_utc(spark)
     return lt.encode_listings(tables.listing_source(spark, base))
 
 
@@ -86,7 +80,6 @@ def generate_listings(spark: SparkSession, base: str, seed: int = 7) -> DataFram
 
     from listingflow.operators.generate import generate_listings as generate
 
-    use_utc(spark)
     ids = tables.listing_source(spark, base).select(F.col("zpid").try_cast("long").alias("id")).where(
         "id IS NOT NULL").distinct()
     return generate(ids, tables.cities(spark, base), seed, keep_ids=True)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listingflow.functions.times import utc_date, utc_hour_of_day, utc_hour_start
 from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.stats import STAT_COLUMNS, STAT_FIELDS, listing_measures, window_stats
 from listingflow.plans.feed import decoded_feed
@@ -26,7 +27,7 @@ def city_day_stats(spark: SparkSession, base: str) -> DataFrame:
     decoded = decoded_feed(spark, base, "timestamp", "zpid", "city", *STAT_FIELDS, keep=[])
     return (
         decoded.where(F.col("timestamp").isNotNull())
-        .groupBy(F.to_date("timestamp").alias("event_date"), "city")
+        .groupBy(utc_date("timestamp").alias("event_date"), "city")
         .agg(*listing_measures(), F.count(F.lit(1)).alias("messages"),
              F.countDistinct("zpid").alias("listings"))
     )
@@ -49,7 +50,7 @@ def city_rank_by_price(spark: SparkSession, base: str) -> DataFrame:
     event time (dense rank, highest first)."""
     decoded = decoded_feed(spark, base, "timestamp", "city", "price", keep=[]).where(
         F.col("timestamp").isNotNull() & F.col("price").isNotNull())
-    part = decoded.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "city").agg(
+    part = decoded.groupBy(utc_hour_start("timestamp").alias("window_start"), "city").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum"))
     part = with_canonical_city(part, tables.cities(spark, base)).where(F.col("canonical_city").isNotNull())
     hourly = part.groupBy("window_start", F.col("canonical_city").alias("city")).agg(
@@ -63,7 +64,7 @@ def city_price_trend(spark: SparkSession, base: str) -> DataFrame:
     from the previous calendar day's mean (null when that day has none)."""
     decoded = decoded_feed(spark, base, "timestamp", "city", "price", keep=[]).where(
         F.col("timestamp").isNotNull() & F.col("price").isNotNull())
-    part = decoded.groupBy(F.to_date("timestamp").alias("event_date"), "city").agg(
+    part = decoded.groupBy(utc_date("timestamp").alias("event_date"), "city").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum"))
     part = with_canonical_city(part, tables.cities(spark, base)).where(F.col("canonical_city").isNotNull())
     daily = part.groupBy(F.col("canonical_city").alias("city"), "event_date").agg(
@@ -85,7 +86,7 @@ def activity_by_hour(spark: SparkSession, base: str) -> DataFrame:
     are normalised on those rows; a listing seen under two spellings of one
     city is still counted once."""
     decoded = decoded_feed(spark, base, "timestamp", "city", "zpid", keep=[]).where(F.col("timestamp").isNotNull())
-    part = decoded.groupBy("city", F.hour("timestamp").alias("hour_of_day"), "zpid").agg(
+    part = decoded.groupBy("city", utc_hour_of_day("timestamp").alias("hour_of_day"), "zpid").agg(
         F.count(F.lit(1)).alias("_n"))
     part = with_canonical_city(part, tables.cities(spark, base))
     return part.groupBy(F.col("canonical_city").alias("city"), "hour_of_day").agg(
@@ -101,7 +102,7 @@ def approx_distinct_listings(spark: SparkSession, base: str, lg_config_k: int =
     small counts come out exact."""
     decoded = decoded_feed(spark, base, "timestamp", "city", "zpid", keep=[]).where(
         F.col("zpid").isNotNull() & F.col("timestamp").isNotNull())
-    part = decoded.groupBy("city", F.to_date("timestamp").alias("event_date")).agg(
+    part = decoded.groupBy("city", utc_date("timestamp").alias("event_date")).agg(
         F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("zpid", lg_config_k).alias("_sketch"))
     part = with_canonical_city(part, tables.cities(spark, base))
     return part.groupBy(F.col("canonical_city").alias("city"), "event_date").agg(
@@ -122,7 +123,7 @@ def running_listing_count(spark: SparkSession, base: str) -> DataFrame:
         .select("zpid", F.col("_f.timestamp").alias("timestamp"), F.col("_f.city").alias("city"))
     )
     first = with_canonical_city(first, tables.cities(spark, base))
-    daily = first.groupBy(F.col("canonical_city").alias("city"), F.to_date("timestamp").alias("event_date")).agg(
+    daily = first.groupBy(F.col("canonical_city").alias("city"), utc_date("timestamp").alias("event_date")).agg(
         F.count(F.lit(1)).alias("new_listings"))
     w = Window.partitionBy("city").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_listings", F.sum("new_listings").over(w))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions.payloads import one_line
-from listingflow.functions.times import use_utc
+from listingflow.functions.times import utc_ymd
 from listingflow.operators.decode import decode_feed, decode_lines, field_list
 from listingflow.operators.payload_checks import json_lines, with_payload_checks
 from listingflow.operators.stats import STAT_COLUMNS, STAT_FIELDS, group_stats, window_stats
@@ -29,7 +29,6 @@ def feed_stream(spark: SparkSession, base: str, max_files_per_trigger: int | Non
                 pattern: str | None = FEED_FILES) -> DataFrame:
     """The topic's parquet export in `base` as a stream; with `pattern`
     None, every parquet file in the folder (new files join later triggers)."""
-    use_utc(spark)
     return read_feed_files(spark, base, pattern or "*", max_files_per_trigger)
 
 
@@ -220,7 +219,7 @@ def archive_streams(feed: DataFrame, path: str, rejects_path: str, checkpoint_ro
     ts = F.col(partition_time)
     good = checked.where("_valid").select(
         one_line(F.col("_text")).alias("value"),
-        F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"))
+        *utc_ymd(ts))
     bad = checked.where("not _valid").select("topic", "partition", "offset", F.col("value").alias("payload"))
     archive_q = (good.writeStream.format("text").outputMode("append").partitionBy("year", "month", "day")
                  .option("path", path).option("checkpointLocation", f"{checkpoint_root}/archive")
@@ -247,7 +246,6 @@ def file_stream_city_stats(spark: SparkSession, base: str, pattern: str = "archi
     """The per-city, per-minute statistics stream over archive files instead
     of the topic: a file stream with an explicit schema, oldest files first,
     a bounded number per trigger, each file read once."""
-    use_utc(spark)
     run = new_run_dir(spark, "file-stream-city-stats")
     lines = (spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", pattern)
              .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(base))
@@ -256,7 +254,6 @@ def file_stream_city_stats(spark: SparkSession, base: str, pattern: str = "archi
 
 def file_stream_city_stats_text(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
     """The same stream over a folder of JSON Lines files."""
-    use_utc(spark)
     run = new_run_dir(spark, "file-stream-city-stats")
     lines = (spark.readStream.format("text").option("maxFilesPerTrigger", str(max_files_per_trigger))
              .option("recursiveFileLookup", "true").load(folder).withColumnRenamed("value", "line"))
@@ -280,7 +277,6 @@ def publish_listings(spark: SparkSession, base: str, brokers: str | None = None,
     from listingflow.operators.listings_table import as_messages
     from listingflow.schema import SOURCE_SCHEMA
 
-    use_utc(spark)
     run = new_run_dir(spark, "publish-listings")
     rows = spark.readStream.schema(SOURCE_SCHEMA).option("pathGlobFilter", "listing_source.parquet").parquet(base)
     messages = as_messages(rows)

@@ -16,7 +16,9 @@ def spark():
         .appName("listingflow-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        # Jobs compute UTC dates and hours themselves; a session printing
+        # another zone must not change any result.
+        .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="listingflow-tests-"))
         .getOrCreate()
     )
