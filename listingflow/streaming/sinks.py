@@ -27,6 +27,17 @@ def document_id(window_start: str = "window_start", city: str = "city"):
     return F.concat(F.unix_micros(F.col(window_start)).cast("string"), F.lit(":"), tail)
 
 
+def bulk_lines(docs: DataFrame, index: str) -> DataFrame:
+    """Each document as the two lines of a search-index bulk request: an
+    index action naming the index and the document id, then the document
+    with every field, nulls included."""
+    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
+    fields = [c for c in docs.columns if c != "doc_id"]
+    body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false",
+                                         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"})
+    return docs.select(F.concat_ws("\n", action, body).alias("value"))
+
+
 def write_index(
     docs: DataFrame,
     checkpoint: str,
@@ -35,20 +46,25 @@ def write_index(
     path: str | None = None,
     es_options: dict[str, str] | None = None,
     available_now: bool = False,
+    bulk_index: str | None = None,
 ) -> StreamingQuery:
     """Append finished statistics rows to a search index keyed by `doc_id`.
 
     With `index`, rows go to Elasticsearch through its Spark connector (which
     must be on the classpath), the document id taken from `doc_id`. With
-    `path`, documents go to a parquet document folder instead.
+    `path`, documents go to a parquet document folder instead, or, with
+    `bulk_index`, to text files of bulk requests for that index, ready to
+    post to any search server.
     """
+    if bulk_index and not index:
+        docs = bulk_lines(docs, bulk_index)
     writer = docs.writeStream.outputMode("append").option("checkpointLocation", checkpoint).queryName(name)
     if index:
         writer = writer.format(ES_FORMAT).option("es.resource", index).option("es.mapping.id", "doc_id")
         for k, v in (es_options or {}).items():
             writer = writer.option(k, v)
     elif path:
-        writer = writer.format("parquet").option("path", path)
+        writer = writer.format("text" if bulk_index else "parquet").option("path", path)
     else:
         raise ValueError("give an index name or a document folder path")
     if available_now:

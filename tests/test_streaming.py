@@ -122,3 +122,22 @@ def test_closed_sessions_only(spark, base):
     rows = listing_streams.listing_sessions(spark, base, closed_only=True).collect()
     cutoff = max(r["timestamp"] for r in _decoded(base) if r["timestamp"] is not None) - dt.timedelta(minutes=1)
     assert rows and all(ref.as_utc(r["session_end"]) <= cutoff for r in rows)
+
+
+def test_bulk_index_files(spark, base, tmp_path):
+    import json
+
+    from listingflow.streaming.runtime import await_query
+    from listingflow.streaming.sinks import write_index
+
+    docs = jobs.index_documents(jobs.city_window_stats(jobs.feed_stream(spark, base)))
+    out = tmp_path / "bulk"
+    await_query(write_index(docs, str(tmp_path / "cp"), "bulk_index", path=str(out), available_now=True,
+                            bulk_index="listing-stats"))
+    lines = [ln for ln in spark.read.text(str(out)).collect()]
+    pairs = [(json.loads(a["value"]), json.loads(b["value"])) for a, b in zip(lines[0::2], lines[1::2])]
+    expected = {r["doc_id"] for r in jobs.city_minute_stats_to_index(spark, base).select("doc_id").collect()}
+    assert {a["index"]["_id"] for a, _ in pairs} == expected
+    assert all(a["index"]["_index"] == "listing-stats" for a, _ in pairs)
+    assert all(set(b) == {"window_start", "window_end", "city", "average_price", "total_living_area",
+                          "average_zestimate", "total_bedrooms"} for _, b in pairs)
