@@ -115,17 +115,23 @@ def city_stats_fan_out(spark: SparkSession, base: str, echo: bool = False) -> Da
 def run_together(spark: SparkSession, queries: list) -> None:
     """Wait until every query has ended; if one fails, stop the rest and
     raise its error."""
+    from pyspark.errors import StreamingQueryException
+
     active = list(queries)
     while active:
-        spark.streams.awaitAnyTermination()
+        try:
+            spark.streams.awaitAnyTermination()
+        except StreamingQueryException:
+            pass
         spark.streams.resetTerminated()
         for q in list(active):
-            if not q.isActive:
-                active.remove(q)
-                if q.exception() is not None:
-                    for other in active:
-                        other.stop()
-                    raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+            if q.isActive:
+                continue
+            active.remove(q)
+            if q.exception() is not None:
+                for other in active:
+                    other.stop()
+                raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
 def city_sliding_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -141,3 +141,23 @@ def test_bulk_index_files(spark, base, tmp_path):
     assert all(a["index"]["_index"] == "listing-stats" for a, _ in pairs)
     assert all(set(b) == {"window_start", "window_end", "city", "average_price", "total_living_area",
                           "average_zestimate", "total_bedrooms"} for _, b in pairs)
+
+
+def test_fan_out_fails_as_a_whole(spark, base, tmp_path):
+    """When one query of a job fails, the other is stopped and the job
+    raises."""
+    import pytest
+
+    from listingflow.streaming.jobs import run_together
+
+    def broken_sink(df, batch_id):
+        raise ValueError("sink rejected the batch")
+
+    good = (jobs.city_window_stats(jobs.feed_stream(spark, base)).writeStream.format("parquet")
+            .option("path", str(tmp_path / "ok")).option("checkpointLocation", str(tmp_path / "cp1"))
+            .start())
+    bad = (jobs.city_window_stats(jobs.feed_stream(spark, base)).writeStream.foreachBatch(broken_sink)
+           .option("checkpointLocation", str(tmp_path / "cp2")).start())
+    with pytest.raises(RuntimeError):
+        run_together(spark, [good, bad])
+    assert not good.isActive and not bad.isActive
