@@ -47,6 +47,8 @@ def await_query(query: StreamingQuery) -> StreamingQuery:
 
 
 STATE_PARTITIONS_CONF = "listingflow.state.partitions"
+STATE_STORE_CONF = "listingflow.state.store"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class state_partitions:
@@ -54,22 +56,34 @@ class state_partitions:
     partitions a streaming query starts with; a query keeps the number it
     started with for the life of its checkpoint. The number comes from the
     session setting `listingflow.state.partitions` when present, else the
-    session's shuffle partitions are used as they are."""
+    session's shuffle partitions are used as they are. With
+    `listingflow.state.store=rocksdb` the query keeps its state in RocksDB
+    on local disk instead of executor memory, for state that outgrows the
+    heap (current listings, last prices)."""
 
     def __init__(self, spark: SparkSession, n: int | None = None):
         self.spark = spark
         self.n = n or spark.conf.get(STATE_PARTITIONS_CONF, None)
-        self.saved = None
+        self.rocksdb = spark.conf.get(STATE_STORE_CONF, "") == "rocksdb"
+        self.saved = {}
+
+    def _set(self, key: str, value: str) -> None:
+        self.saved[key] = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, value)
 
     def __enter__(self):
         if self.n:
-            self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
-            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+            self._set("spark.sql.shuffle.partitions", str(self.n))
+        if self.rocksdb:
+            self._set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         return self
 
     def __exit__(self, *exc):
-        if self.n and self.saved is not None:
-            self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
         return False
 
 
