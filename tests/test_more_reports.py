@@ -74,7 +74,7 @@ def test_event_lag_quantiles_within_rank_error(spark, base):
             lo = sum(1 for x in xs if x < v - 1e-9)
             hi = sum(1 for x in xs if x <= v + 1e-9)
             tol = 0 if n < 100 else 0.01 * n
-            assert lo - tol - 1 <= q * n <= hi + tol, (row["hour_start"], name, v, lo, hi, q * n)
+            assert lo - tol <= q * n <= hi + tol, (row["hour_start"], name, v, lo, hi, q * n)
 
 
 def test_city_name_normalization(spark, base):
