@@ -390,3 +390,27 @@ SELECT topic, "partition", key, "offset", broker_ts, value FROM (
   FROM feed_messages WHERE key IS NOT NULL
 ) WHERE rn = 1 AND value IS NOT NULL
 """
+
+RESUME_POSITIONS_SQL = """
+WITH ranges AS (
+  SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end
+  FROM feed_messages GROUP BY topic, "partition"
+), latest AS (
+  SELECT topic, "partition", committed_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                 ORDER BY committed_at DESC, committed_offset DESC) AS rn
+    FROM group_offsets WHERE group_id = 'grp-archive'
+  ) WHERE rn = 1
+), starts AS (
+  SELECT r.topic, r."partition", r.log_start, r.log_end, l.committed_offset AS c,
+         CASE WHEN l.committed_offset IS NULL THEN r.log_start
+              ELSE least(greatest(l.committed_offset, r.log_start), r.log_end) END AS start_offset
+  FROM ranges r LEFT JOIN latest l USING (topic, "partition")
+)
+SELECT s.topic, s."partition", s.start_offset,
+       count(*) FILTER (WHERE f."offset" >= s.start_offset) AS to_read,
+       CAST(CASE WHEN s.c < s.log_start THEN s.log_start - s.c ELSE 0 END AS BIGINT) AS lost_messages,
+       coalesce(s.c < s.log_start OR s.c > s.log_end, false) AS reset
+FROM starts s JOIN feed_messages f USING (topic, "partition")
+GROUP BY s.topic, s."partition", s.start_offset, s.c, s.log_start, s.log_end
+"""

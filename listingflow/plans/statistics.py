@@ -127,3 +127,97 @@ def running_listing_count(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("new_listings"))
     w = Window.partitionBy("city").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_listings", F.sum("new_listings").over(w))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the statistics jobs with it. DECODED_LISTINGS_SQL
+# decodes payloads with DuckDB's JSON functions and the same type rules: text
+# fields take strings (or numbers as written), doubles any number, ints
+# integers in range, event times integer epoch milliseconds; a payload that is
+# not valid UTF-8 or not a JSON object decodes to nulls.
+DECODED_LISTINGS_SQL = """
+WITH texts AS (
+  SELECT try(decode(value)) AS t FROM feed_messages
+), objects AS (
+  SELECT CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM texts
+), decoded AS (
+  SELECT
+    CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN epoch_ms(CAST(j ->> '$.timestamp' AS BIGINT)) END AS ts,
+    CASE WHEN json_type(j, '$.zpid') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.zpid' END AS zpid,
+    CASE WHEN json_type(j, '$.city') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.city' END AS city,
+    CASE WHEN json_type(j, '$.homeType') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN j ->> '$.homeType' END AS home_type,
+    CASE WHEN json_type(j, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN CAST(j ->> '$.price' AS DOUBLE) END AS price,
+    CASE WHEN json_type(j, '$.zestimate') IN ('UBIGINT', 'BIGINT')
+          AND CAST(j ->> '$.zestimate' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(j ->> '$.zestimate' AS INTEGER) END AS zestimate,
+    CASE WHEN json_type(j, '$.bedrooms') IN ('UBIGINT', 'BIGINT')
+          AND CAST(j ->> '$.bedrooms' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(j ->> '$.bedrooms' AS INTEGER) END AS bedrooms,
+    CASE WHEN json_type(j, '$.livingArea') IN ('UBIGINT', 'BIGINT')
+          AND CAST(j ->> '$.livingArea' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(j ->> '$.livingArea' AS INTEGER) END AS living_area
+  FROM objects
+)
+"""
+
+_MEASURES_SQL = """avg(price) AS average_price, CAST(sum(living_area) AS BIGINT) AS total_living_area,
+       avg(zestimate) AS average_zestimate, CAST(sum(bedrooms) AS BIGINT) AS total_bedrooms"""
+
+CITY_MINUTE_STATS_BATCH_SQL = DECODED_LISTINGS_SQL + """
+SELECT date_trunc('minute', ts) AS window_start, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end,
+       city, """ + _MEASURES_SQL + """
+FROM decoded WHERE ts IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+CITY_MINUTE_STATS_TO_INDEX_SQL = DECODED_LISTINGS_SQL + """
+, windows AS (
+  SELECT date_trunc('minute', ts) AS window_start, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end,
+         city, """ + _MEASURES_SQL + """
+  FROM decoded WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT CAST(epoch_us(window_start) AS VARCHAR) || ':' || CASE WHEN city IS NULL THEN '~' ELSE '=' || city END
+         AS doc_id, w.*
+FROM windows w
+WHERE window_end <= (SELECT max(ts) FROM decoded) - INTERVAL 1 MINUTE
+"""
+
+CITY_HOUR_STATS_SQL = DECODED_LISTINGS_SQL + """
+SELECT * FROM (
+  SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+         city, """ + _MEASURES_SQL + """
+  FROM decoded WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+) WHERE window_end <= (SELECT max(ts) FROM decoded) - INTERVAL 1 MINUTE
+"""
+
+CITY_SLIDING_STATS_SQL = DECODED_LISTINGS_SQL + """
+, starts AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, * FROM decoded WHERE ts IS NOT NULL
+  UNION ALL
+  SELECT time_bucket(INTERVAL 5 MINUTE, ts) - INTERVAL 5 MINUTE AS window_start, * FROM decoded WHERE ts IS NOT NULL
+)
+SELECT * FROM (
+  SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, city, """ + _MEASURES_SQL + """
+  FROM starts GROUP BY 1, 2, 3
+) WHERE window_end <= (SELECT max(ts) FROM decoded) - INTERVAL 1 MINUTE
+"""
+
+CITY_TYPE_STATS_SQL = DECODED_LISTINGS_SQL + """
+SELECT city, home_type AS "homeType", """ + _MEASURES_SQL + """
+FROM decoded GROUP BY 1, 2
+"""
+
+CITY_TYPE_ROLLUP_SQL = DECODED_LISTINGS_SQL + """
+SELECT CASE grouping(city, home_type) WHEN 0 THEN 'city_type' WHEN 1 THEN 'city' ELSE 'all' END AS level,
+       city, home_type AS "homeType", """ + _MEASURES_SQL + """, count(*) AS messages
+FROM decoded GROUP BY ROLLUP (city, home_type)
+"""
+
+CITY_DAY_STATS_SQL = DECODED_LISTINGS_SQL + """
+SELECT CAST(ts AS DATE) AS event_date, city, """ + _MEASURES_SQL + """, count(*) AS messages,
+       count(DISTINCT zpid) AS listings
+FROM decoded WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -4,8 +4,9 @@
 import duckdb
 import pytest
 
-from listingflow.plans import archive, feed_health, source_table
-from tests.helpers import norm, rows_of
+from listingflow.plans import archive, feed_health, source_table, statistics
+from listingflow.streaming import jobs
+from tests.helpers import close, norm, rows_of
 
 TABLES = ["feed_messages", "listing_source", "archive_lines", "group_offsets", "cities"]
 
@@ -14,6 +15,16 @@ CASES = [
     (feed_health.start_offsets_for_time, feed_health.START_OFFSETS_FOR_TIME_SQL),
     (feed_health.feed_rate_per_partition, feed_health.FEED_RATE_PER_PARTITION_SQL),
     (feed_health.compacted_topic_view, feed_health.COMPACTED_TOPIC_VIEW_SQL),
+    (feed_health.resume_positions, feed_health.RESUME_POSITIONS_SQL),
+    (statistics.city_minute_stats_batch, statistics.CITY_MINUTE_STATS_BATCH_SQL),
+    (jobs.city_minute_stats_console, statistics.CITY_MINUTE_STATS_BATCH_SQL),
+    (jobs.city_minute_stats_upsert, statistics.CITY_MINUTE_STATS_BATCH_SQL),
+    (jobs.city_minute_stats_to_index, statistics.CITY_MINUTE_STATS_TO_INDEX_SQL),
+    (jobs.city_hour_stats, statistics.CITY_HOUR_STATS_SQL),
+    (jobs.city_sliding_stats, statistics.CITY_SLIDING_STATS_SQL),
+    (jobs.city_type_stats, statistics.CITY_TYPE_STATS_SQL),
+    (statistics.city_type_rollup, statistics.CITY_TYPE_ROLLUP_SQL),
+    (statistics.city_day_stats, statistics.CITY_DAY_STATS_SQL),
     (archive.archive_file_report, archive.ARCHIVE_FILE_REPORT_SQL),
     (source_table.derive_listing_fields, source_table.DERIVE_LISTING_FIELDS_SQL),
     (source_table.listing_invariant_check, source_table.LISTING_INVARIANT_CHECK_SQL),
@@ -31,11 +42,14 @@ def duck(base, sql):
 
 
 def _key(t):
-    return tuple((x is None, str(x)) for x in t)
+    return tuple((x is None, round(x, 6) if isinstance(x, float) else str(x)) for x in t)
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__name__}" for c in CASES])
 def test_job_matches_reference_sql(spark, base, job, sql):
     cols, want = duck(base, sql)
-    got = rows_of(job(spark, base), cols)
-    assert sorted(got, key=_key) == sorted(want, key=_key)
+    got = sorted(rows_of(job(spark, base), cols), key=_key)
+    want = sorted(want, key=_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(close(a, b) for a, b in zip(g, w)), (g, w)

@@ -16,3 +16,12 @@ def test_distinct_estimates_at_larger_scale(spark):
 
 def test_exact_medians_at_larger_scale(spark):
     test_current.test_price_per_sqft_by_city(spark, data_dir("sf0.1"))
+
+
+def test_flagship_matches_reference_sql_everywhere(spark):
+    from listingflow.plans import statistics
+    from tests.test_reference_sql import test_job_matches_reference_sql
+
+    for scale in ("sf0.1", "odd"):
+        test_job_matches_reference_sql(spark, data_dir(scale), statistics.city_minute_stats_batch,
+                                       statistics.CITY_MINUTE_STATS_BATCH_SQL)
