@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from listingflow.functions.text import caseless_key_udf
 from listingflow.operators.ranking import exact_quantiles, join_on_keys, top_k
 from listingflow.plans.feed import current_listings
+from listingflow.plans.statistics import DECODED_LISTINGS_SQL
 
 LATEST_STATE_FIELDS = [
     "timestamp", "homeStatus", "streetAddress", "city", "zipcode", "latitude", "longitude",
@@ -272,3 +273,19 @@ def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
         F.array_sort(F.collect_set("streetAddress")).alias("addresses"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"))
     return groups.withColumn("listings", F.size("zpids")).where(F.col("listings") >= 2)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names, on the same independent decode as the statistics jobs; tests
+# compare `listing_latest_state` with it.
+LISTING_LATEST_STATE_SQL = DECODED_LISTINGS_SQL + """
+SELECT zpid, ts AS "timestamp", home_status AS "homeStatus", street_address AS "streetAddress", city, zipcode,
+       latitude, longitude, home_type AS "homeType", price, zestimate, bedrooms, bathrooms,
+       living_area AS "livingArea", broker_name AS "brokerName", versions
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY zpid ORDER BY ts DESC, broker_ts DESC, "partition" DESC,
+                                                         "offset" DESC) AS rn,
+         count(*) OVER (PARTITION BY zpid) AS versions
+  FROM decoded WHERE zpid IS NOT NULL AND ts IS NOT NULL
+) WHERE rn = 1
+"""

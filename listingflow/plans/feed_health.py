@@ -10,6 +10,7 @@ from listingflow.functions.times import utc_date, utc_hour_start, utc_minute_sta
 from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.payload_checks import is_object_text, reject_reason, with_payload_checks
 from listingflow.plans.feed import decoded_feed
+from listingflow.plans.statistics import DECODED_LISTINGS_SQL
 from listingflow.schema import FIELD_NAMES
 from listingflow.sources import tables
 
@@ -414,3 +415,36 @@ SELECT s.topic, s."partition", s.start_offset,
 FROM starts s JOIN feed_messages f USING (topic, "partition")
 GROUP BY s.topic, s."partition", s.start_offset, s.c, s.log_start, s.log_end
 """
+
+OPEN_HOUSE_PARSE_SQL = DECODED_LISTINGS_SQL + """
+, parsed AS (
+  SELECT open_house, count(*) AS messages,
+         regexp_matches(open_house,
+           '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun)\\. (1[0-2]|[1-9])(am|pm)-(1[0-2]|[1-9])(am|pm)$') AS ok
+  FROM decoded WHERE open_house IS NOT NULL GROUP BY open_house
+), hours AS (
+  SELECT *,
+    CASE WHEN ok THEN regexp_extract(open_house, '^(\\w+)\\.', 1) END AS day,
+    CASE WHEN ok THEN CAST(regexp_extract(open_house, '\\. (\\d+)', 1) AS INTEGER) END AS h1,
+    CASE WHEN ok THEN regexp_extract(open_house, '\\. \\d+(am|pm)', 1) END AS m1,
+    CASE WHEN ok THEN CAST(regexp_extract(open_house, '-(\\d+)', 1) AS INTEGER) END AS h2,
+    CASE WHEN ok THEN regexp_extract(open_house, '-\\d+(am|pm)$', 1) END AS m2
+  FROM parsed
+), converted AS (
+  SELECT open_house, day, messages,
+    CASE WHEN m1 = 'am' THEN CASE WHEN h1 = 12 THEN 0 ELSE h1 END
+         WHEN m1 = 'pm' THEN CASE WHEN h1 = 12 THEN 12 ELSE h1 + 12 END END AS start_hour,
+    CASE WHEN m2 = 'am' THEN CASE WHEN h2 = 12 THEN 0 ELSE h2 END
+         WHEN m2 = 'pm' THEN CASE WHEN h2 = 12 THEN 12 ELSE h2 + 12 END END AS end_hour
+  FROM hours
+)
+SELECT open_house, day, start_hour, end_hour, end_hour < start_hour AS ends_before_start, messages FROM converted
+"""
+
+DEDUP_FEED_SQL = """
+SELECT topic, "partition", "offset", broker_ts, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY key, value ORDER BY broker_ts, "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY key, value) AS copies
+  FROM feed_messages WHERE value IS NOT NULL
+) WHERE rn = 1
+"""

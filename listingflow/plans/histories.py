@@ -11,6 +11,7 @@ from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.ranking import top_k
 from listingflow.operators.versions import previous_version
 from listingflow.plans.feed import decoded_feed
+from listingflow.plans.statistics import DECODED_LISTINGS_SQL
 from listingflow.sources import tables
 
 EVENT_ORDER = ["timestamp", "broker_ts", "partition", "offset"]
@@ -68,3 +69,33 @@ def hot_listings(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
     ranked = top_k(counts, ["broker_date"], [F.col("messages").desc(), F.col("zpid").asc()], k)
     return ranked.select("broker_date", "rank", "zpid", "messages")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names, on the same independent decode as the statistics jobs; tests
+# compare the jobs above with it.
+
+
+LISTING_ACTIVITY_SQL = DECODED_LISTINGS_SQL + """
+SELECT zpid, count(*) AS messages, min(ts) AS first_event, max(ts) AS last_event,
+       min(broker_ts) AS first_broker, max(broker_ts) AS last_broker, count(DISTINCT price) AS distinct_prices
+FROM decoded WHERE zpid IS NOT NULL GROUP BY zpid
+"""
+
+HOT_LISTINGS_SQL = DECODED_LISTINGS_SQL + """
+SELECT broker_date, CAST(rank AS INTEGER) AS rank, zpid, messages FROM (
+  SELECT broker_date, zpid, messages,
+         row_number() OVER (PARTITION BY broker_date ORDER BY messages DESC, zpid) AS rank
+  FROM (SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS broker_date, zpid, count(*) AS messages
+        FROM decoded WHERE zpid IS NOT NULL GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+
+LISTING_CHANGE_LOG_SQL = DECODED_LISTINGS_SQL + """
+SELECT topic, "partition", "offset", zpid, ts AS "timestamp", old_price, price AS new_price,
+       CASE WHEN old_price <> 0 THEN (price - old_price) / old_price * 100 END AS change_pct
+FROM (
+  SELECT *, lag(price) OVER (PARTITION BY zpid ORDER BY ts, broker_ts, "partition", "offset") AS old_price
+  FROM decoded WHERE zpid IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+) WHERE old_price IS NOT NULL AND old_price <> price
+"""

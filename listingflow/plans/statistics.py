@@ -137,25 +137,35 @@ def running_listing_count(spark: SparkSession, base: str) -> DataFrame:
 # not valid UTF-8 or not a JSON object decodes to nulls.
 DECODED_LISTINGS_SQL = """
 WITH texts AS (
-  SELECT try(decode(value)) AS t FROM feed_messages
+  SELECT topic, "partition", "offset", broker_ts, key, value, try(decode(value)) AS t FROM feed_messages
 ), objects AS (
-  SELECT CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM texts
+  SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM texts
 ), decoded AS (
-  SELECT
+  SELECT topic, "partition", "offset", broker_ts,
     CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
          THEN epoch_ms(CAST(j ->> '$.timestamp' AS BIGINT)) END AS ts,
     CASE WHEN json_type(j, '$.zpid') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.zpid' END AS zpid,
     CASE WHEN json_type(j, '$.city') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.city' END AS city,
-    CASE WHEN json_type(j, '$.homeType') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
-         THEN j ->> '$.homeType' END AS home_type,
-    CASE WHEN json_type(j, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
-         THEN CAST(j ->> '$.price' AS DOUBLE) END AS price,
+    CASE WHEN json_type(j, '$.homeType') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.homeType' END AS home_type,
+    CASE WHEN json_type(j, '$.homeStatus') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.homeStatus' END AS home_status,
+    CASE WHEN json_type(j, '$.streetAddress') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.streetAddress' END AS street_address,
+    CASE WHEN json_type(j, '$.state') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.state' END AS state,
+    CASE WHEN json_type(j, '$.zipcode') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.zipcode' END AS zipcode,
+    CASE WHEN json_type(j, '$.brokerName') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.brokerName' END AS broker_name,
+    CASE WHEN json_type(j, '$.openHouse') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.openHouse' END AS open_house,
+    CASE WHEN json_type(j, '$.detailUrl') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.detailUrl' END AS detail_url,
+    CASE WHEN json_type(j, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(j ->> '$.price' AS DOUBLE) END AS price,
+    CASE WHEN json_type(j, '$.latitude') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(j ->> '$.latitude' AS DOUBLE) END AS latitude,
+    CASE WHEN json_type(j, '$.longitude') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(j ->> '$.longitude' AS DOUBLE) END AS longitude,
     CASE WHEN json_type(j, '$.zestimate') IN ('UBIGINT', 'BIGINT')
           AND CAST(j ->> '$.zestimate' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
          THEN CAST(j ->> '$.zestimate' AS INTEGER) END AS zestimate,
     CASE WHEN json_type(j, '$.bedrooms') IN ('UBIGINT', 'BIGINT')
           AND CAST(j ->> '$.bedrooms' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
          THEN CAST(j ->> '$.bedrooms' AS INTEGER) END AS bedrooms,
+    CASE WHEN json_type(j, '$.bathrooms') IN ('UBIGINT', 'BIGINT')
+          AND CAST(j ->> '$.bathrooms' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(j ->> '$.bathrooms' AS INTEGER) END AS bathrooms,
     CASE WHEN json_type(j, '$.livingArea') IN ('UBIGINT', 'BIGINT')
           AND CAST(j ->> '$.livingArea' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
          THEN CAST(j ->> '$.livingArea' AS INTEGER) END AS living_area

@@ -4,7 +4,7 @@
 import duckdb
 import pytest
 
-from listingflow.plans import archive, feed_health, source_table, statistics
+from listingflow.plans import archive, current, feed_health, histories, source_table, statistics
 from listingflow.streaming import jobs
 from tests.helpers import close, norm, rows_of
 
@@ -25,6 +25,13 @@ CASES = [
     (jobs.city_type_stats, statistics.CITY_TYPE_STATS_SQL),
     (statistics.city_type_rollup, statistics.CITY_TYPE_ROLLUP_SQL),
     (statistics.city_day_stats, statistics.CITY_DAY_STATS_SQL),
+    (histories.listing_activity, histories.LISTING_ACTIVITY_SQL),
+    (histories.hot_listings, histories.HOT_LISTINGS_SQL),
+    (histories.listing_change_log, histories.LISTING_CHANGE_LOG_SQL),
+    (current.listing_latest_state, current.LISTING_LATEST_STATE_SQL),
+    (jobs.listing_latest_state, current.LISTING_LATEST_STATE_SQL),
+    (feed_health.open_house_parse, feed_health.OPEN_HOUSE_PARSE_SQL),
+    (feed_health.dedup_feed, feed_health.DEDUP_FEED_SQL),
     (archive.archive_file_report, archive.ARCHIVE_FILE_REPORT_SQL),
     (source_table.derive_listing_fields, source_table.DERIVE_LISTING_FIELDS_SQL),
     (source_table.listing_invariant_check, source_table.LISTING_INVARIANT_CHECK_SQL),
