@@ -448,3 +448,41 @@ SELECT topic, "partition", "offset", broker_ts, copies FROM (
   FROM feed_messages WHERE value IS NOT NULL
 ) WHERE rn = 1
 """
+
+# Payload validity in DuckDB: valid UTF-8 and exactly one JSON value.
+_VALID_PAYLOADS_SQL = """
+WITH texts AS (
+  SELECT topic, "partition", "offset", broker_ts, value, try(decode(value)) AS t FROM feed_messages
+), checked AS (
+  SELECT *, coalesce(t IS NOT NULL AND json_valid(t), false) AS valid FROM texts
+)
+"""
+
+TAIL_RECORDS_SQL = _VALID_PAYLOADS_SQL + """
+SELECT topic, "partition", "offset",
+       CASE WHEN valid THEN replace(replace(t, chr(13), ''), chr(10), '') END AS value, valid AS is_valid
+FROM checked
+"""
+
+ARCHIVE_TOPIC_BY_DATE_SQL = _VALID_PAYLOADS_SQL + """
+SELECT replace(replace(t, chr(13), ''), chr(10), '') AS value,
+       CAST(year(timezone('UTC', broker_ts)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', broker_ts)) AS INTEGER) AS month,
+       CAST(day(timezone('UTC', broker_ts)) AS INTEGER) AS day
+FROM checked WHERE valid
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = _VALID_PAYLOADS_SQL + """
+, reasons AS (
+  SELECT *, CASE
+    WHEN value IS NULL THEN 'null_payload'
+    WHEN octet_length(value) = 0 THEN 'empty_payload'
+    WHEN t IS NULL THEN 'invalid_utf8'
+    WHEN NOT valid THEN 'invalid_json'
+    WHEN json_type(t) <> 'OBJECT' THEN 'not_object'
+    WHEN coalesce(json_type(t, '$.timestamp'), 'NULL') NOT IN ('UBIGINT', 'BIGINT') THEN 'no_timestamp'
+    WHEN coalesce(json_type(t, '$.zpid'), 'NULL') NOT IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN 'no_zpid'
+  END AS reason FROM checked
+)
+SELECT topic, "partition", "offset", broker_ts, reason, value AS payload FROM reasons WHERE reason IS NOT NULL
+"""

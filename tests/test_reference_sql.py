@@ -32,6 +32,9 @@ CASES = [
     (jobs.listing_latest_state, current.LISTING_LATEST_STATE_SQL),
     (feed_health.open_house_parse, feed_health.OPEN_HOUSE_PARSE_SQL),
     (feed_health.dedup_feed, feed_health.DEDUP_FEED_SQL),
+    (jobs.tail_records, feed_health.TAIL_RECORDS_SQL),
+    (jobs.archive_topic_by_date, feed_health.ARCHIVE_TOPIC_BY_DATE_SQL),
+    (feed_health.quarantine_bad_messages, feed_health.QUARANTINE_BAD_MESSAGES_SQL),
     (archive.archive_file_report, archive.ARCHIVE_FILE_REPORT_SQL),
     (source_table.derive_listing_fields, source_table.DERIVE_LISTING_FIELDS_SQL),
     (source_table.listing_invariant_check, source_table.LISTING_INVARIANT_CHECK_SQL),
