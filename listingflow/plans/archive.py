@@ -135,3 +135,24 @@ SELECT year, month, day, count(*) AS files, CAST(sum(lines) AS BIGINT) AS lines,
        count(*) FILTER (WHERE bytes < 1048576) AS small_files
 FROM files GROUP BY year, month, day
 """
+
+ARCHIVE_RELAYOUT_SQL = """
+WITH good AS (
+  SELECT DISTINCT line AS value FROM archive_lines WHERE json_valid(line)
+), dated AS (
+  SELECT value, CASE WHEN json_type(value) = 'OBJECT' AND json_type(value, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+                     THEN epoch_ms(CAST(value ->> '$.timestamp' AS BIGINT)) END AS ts
+  FROM good
+)
+SELECT value, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+       CAST(day(ts) AS INTEGER) AS day
+FROM dated
+"""
+
+ARCHIVE_COMPACTION_SQL = """
+SELECT line AS value,
+       CAST(regexp_extract(path, '^/listing-archive/(\\d+)/(\\d+)/(\\d+)/', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(path, '^/listing-archive/(\\d+)/(\\d+)/(\\d+)/', 2) AS INTEGER) AS month,
+       CAST(regexp_extract(path, '^/listing-archive/(\\d+)/(\\d+)/(\\d+)/', 3) AS INTEGER) AS day
+FROM archive_lines
+"""

@@ -486,3 +486,18 @@ QUARANTINE_BAD_MESSAGES_SQL = _VALID_PAYLOADS_SQL + """
 )
 SELECT topic, "partition", "offset", broker_ts, reason, value AS payload FROM reasons WHERE reason IS NOT NULL
 """
+
+LATE_MESSAGE_REPORT_SQL = DECODED_LISTINGS_SQL + """
+, timed AS (
+  SELECT *, max(ts) OVER (ORDER BY broker_ts RANGE BETWEEN UNBOUNDED PRECEDING
+                                             AND INTERVAL 1 MICROSECOND PRECEDING) AS seen
+  FROM decoded WHERE ts IS NOT NULL
+)
+SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS broker_date, count(*) AS messages,
+       count(*) FILTER (WHERE seen IS NOT NULL
+                         AND date_trunc('minute', ts) + INTERVAL 1 MINUTE <= seen - INTERVAL 1 MINUTE) AS late,
+       count(*) FILTER (WHERE seen IS NOT NULL
+                         AND date_trunc('minute', ts) + INTERVAL 1 MINUTE <= seen - INTERVAL 1 MINUTE)
+         / count(*) AS late_share
+FROM timed GROUP BY 1
+"""

@@ -83,3 +83,13 @@ def generate_listings(spark: SparkSession, base: str, seed: int = 7) -> DataFram
     ids = tables.listing_source(spark, base).select(F.col("zpid").try_cast("long").alias("id")).where(
         "id IS NOT NULL").distinct()
     return generate(ids, tables.cities(spark, base), seed, keep_ids=True)
+
+VALIDATE_LISTING_SOURCE_SQL = """
+WITH distinct_rows AS (
+  SELECT *, count(*) AS copies FROM listing_source GROUP BY ALL
+)
+SELECT zpid, event_time, copies,
+       CASE WHEN event_time IS NULL THEN 'null_event_time' WHEN city IS NULL THEN 'null_city'
+            WHEN price IS NULL THEN 'null_price' WHEN home_type IS NULL THEN 'null_home_type' ELSE 'ok' END AS status
+FROM distinct_rows
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from listingflow.operators.decode import decode_feed, field_list
+from listingflow.plans.statistics import DECODED_LISTINGS_SQL
 from listingflow.streaming.jobs import feed_stream
 from listingflow.streaming.runtime import await_query, new_run_dir, state_partitions
 from listingflow.streaming.sinks import SnapshotSink
@@ -115,3 +116,31 @@ def price_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
              .trigger(availableNow=True).start())
         await_query(q)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/alerts")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names, on the same independent decode as the statistics jobs; tests
+# compare the streams above with it.
+PRICE_DROP_ALERTS_SQL = DECODED_LISTINGS_SQL + """
+SELECT topic, "partition", "offset", zpid, ts AS "timestamp", previous_price, price AS new_price,
+       (previous_price - price) / previous_price * 100 AS drop_pct
+FROM (
+  SELECT *, lag(price) OVER (PARTITION BY zpid ORDER BY broker_ts, "partition", "offset") AS previous_price
+  FROM decoded WHERE zpid IS NOT NULL AND price IS NOT NULL
+) WHERE previous_price > 0 AND price <= 0.95::DOUBLE * previous_price
+"""
+
+LISTING_SESSIONS_SQL = DECODED_LISTINGS_SQL + """
+, marked AS (
+  SELECT zpid, ts, broker_ts, "partition", "offset",
+         CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM decoded WHERE zpid IS NOT NULL AND ts IS NOT NULL
+  WINDOW w AS (PARTITION BY zpid ORDER BY ts, broker_ts, "partition", "offset")
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY zpid ORDER BY ts, broker_ts, "partition", "offset"
+                              ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked
+)
+SELECT zpid, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS messages
+FROM numbered GROUP BY zpid, session
+"""

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from listingflow.plans import archive, current, feed_health, histories, source_table, statistics
-from listingflow.streaming import jobs
+from listingflow.streaming import jobs, listing_streams
 from tests.helpers import close, norm, rows_of
 
 TABLES = ["feed_messages", "listing_source", "archive_lines", "group_offsets", "cities"]
@@ -35,6 +35,12 @@ CASES = [
     (jobs.tail_records, feed_health.TAIL_RECORDS_SQL),
     (jobs.archive_topic_by_date, feed_health.ARCHIVE_TOPIC_BY_DATE_SQL),
     (feed_health.quarantine_bad_messages, feed_health.QUARANTINE_BAD_MESSAGES_SQL),
+    (archive.archive_relayout, archive.ARCHIVE_RELAYOUT_SQL),
+    (archive.archive_compaction, archive.ARCHIVE_COMPACTION_SQL),
+    (feed_health.late_message_report, feed_health.LATE_MESSAGE_REPORT_SQL),
+    (source_table.validate_listing_source, source_table.VALIDATE_LISTING_SOURCE_SQL),
+    (listing_streams.price_drop_alerts, listing_streams.PRICE_DROP_ALERTS_SQL),
+    (listing_streams.listing_sessions, listing_streams.LISTING_SESSIONS_SQL),
     (archive.archive_file_report, archive.ARCHIVE_FILE_REPORT_SQL),
     (source_table.derive_listing_fields, source_table.DERIVE_LISTING_FIELDS_SQL),
     (source_table.listing_invariant_check, source_table.LISTING_INVARIANT_CHECK_SQL),
