@@ -231,3 +231,32 @@ SELECT CAST(ts AS DATE) AS event_date, city, """ + _MEASURES_SQL + """, count(*)
        count(DISTINCT zpid) AS listings
 FROM decoded WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+CITY_STATS_FAN_OUT_SQL = """
+SELECT 'index' AS sink, window_start, window_end, city, average_price, total_living_area, average_zestimate,
+       total_bedrooms FROM (""" + CITY_MINUTE_STATS_TO_INDEX_SQL + """)
+UNION ALL
+SELECT 'console' AS sink, * FROM (""" + CITY_MINUTE_STATS_BATCH_SQL + """)
+"""
+
+# The same decode over the lines of the legacy archive, all of them
+# (DECODED_ARCHIVE_LINES_SQL) or each distinct text once.
+DECODED_ARCHIVE_LINES_SQL = DECODED_LISTINGS_SQL.replace(
+    'SELECT topic, "partition", "offset", broker_ts, key, value, try(decode(value)) AS t FROM feed_messages',
+    'SELECT NULL AS topic, NULL AS "partition", NULL AS "offset", NULL AS broker_ts, line AS t FROM archive_lines')
+DECODED_DISTINCT_ARCHIVE_LINES_SQL = DECODED_ARCHIVE_LINES_SQL.replace(
+    'line AS t FROM archive_lines', 'line AS t FROM (SELECT DISTINCT line FROM archive_lines)')
+
+FILE_STREAM_CITY_STATS_SQL = DECODED_ARCHIVE_LINES_SQL + """
+SELECT * FROM (
+  SELECT date_trunc('minute', ts) AS window_start, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end,
+         city, """ + _MEASURES_SQL + """
+  FROM decoded WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+) WHERE window_end <= (SELECT max(ts) FROM decoded) - INTERVAL 1 MINUTE
+"""
+
+ARCHIVE_REPLAY_STATS_SQL = DECODED_DISTINCT_ARCHIVE_LINES_SQL + """
+SELECT date_trunc('minute', ts) AS window_start, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end,
+       city, """ + _MEASURES_SQL + """
+FROM decoded WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""

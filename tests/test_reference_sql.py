@@ -41,6 +41,9 @@ CASES = [
     (source_table.validate_listing_source, source_table.VALIDATE_LISTING_SOURCE_SQL),
     (listing_streams.price_drop_alerts, listing_streams.PRICE_DROP_ALERTS_SQL),
     (listing_streams.listing_sessions, listing_streams.LISTING_SESSIONS_SQL),
+    (jobs.city_stats_fan_out, statistics.CITY_STATS_FAN_OUT_SQL),
+    (jobs.file_stream_city_stats, statistics.FILE_STREAM_CITY_STATS_SQL),
+    (archive.archive_replay_stats, statistics.ARCHIVE_REPLAY_STATS_SQL),
     (archive.archive_file_report, archive.ARCHIVE_FILE_REPORT_SQL),
     (source_table.derive_listing_fields, source_table.DERIVE_LISTING_FIELDS_SQL),
     (source_table.listing_invariant_check, source_table.LISTING_INVARIANT_CHECK_SQL),
