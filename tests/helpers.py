@@ -19,7 +19,8 @@ def norm(v):
 def rows_of(df, cols=None):
     """Collect a small result as a list of tuples with UTC-aware times."""
     cols = cols or df.columns
-    return [tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+    picked = df.select(*[f"`{c}`" for c in cols]).collect()
+    return [tuple(norm(v) for v in r) for r in picked]
 
 
 def close(a, b, rel=1e-9):

@@ -4,7 +4,7 @@
 import duckdb
 import pytest
 
-from listingflow.plans import archive, current, feed_health, histories, source_table, statistics
+from listingflow.plans import archive, current, feed, feed_health, histories, source_table, statistics
 from listingflow.streaming import jobs, listing_streams
 from tests.helpers import close, norm, rows_of
 
@@ -44,6 +44,7 @@ CASES = [
     (jobs.city_stats_fan_out, statistics.CITY_STATS_FAN_OUT_SQL),
     (jobs.file_stream_city_stats, statistics.FILE_STREAM_CITY_STATS_SQL),
     (archive.archive_replay_stats, statistics.ARCHIVE_REPLAY_STATS_SQL),
+    (feed.decode_feed_to_table, feed.DECODE_FEED_TO_TABLE_SQL),
     (archive.archive_file_report, archive.ARCHIVE_FILE_REPORT_SQL),
     (source_table.derive_listing_fields, source_table.DERIVE_LISTING_FIELDS_SQL),
     (source_table.listing_invariant_check, source_table.LISTING_INVARIANT_CHECK_SQL),
