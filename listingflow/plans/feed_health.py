@@ -501,3 +501,240 @@ SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS broker_date, count(*) AS mess
          / count(*) AS late_share
 FROM timed GROUP BY 1
 """
+
+
+# Per field, over object payloads: decoded value present, key holding null,
+# key missing, or a value of the wrong type (DuckDB dialect, same type rules
+# as DECODE_FEED_TO_TABLE_SQL).
+FIELD_QUALITY_REPORT_SQL = """
+WITH texts AS (
+  SELECT try(decode(value)) AS t FROM feed_messages
+), objects AS (
+  SELECT t AS j FROM texts WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+), outcomes AS (
+  SELECT 'timestamp' AS field, 0 AS pos,
+         (CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT') THEN epoch_ms(CAST(j ->> '$.timestamp' AS BIGINT)) END) IS NOT NULL AS present,
+         json_exists(j, '$.timestamp') AS has_key, coalesce(json_type(j, '$.timestamp') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'zpid' AS field, 1 AS pos,
+         (CASE WHEN json_type(j, '$.zpid') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.zpid' END) IS NOT NULL AS present,
+         json_exists(j, '$.zpid') AS has_key, coalesce(json_type(j, '$.zpid') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'homeStatus' AS field, 2 AS pos,
+         (CASE WHEN json_type(j, '$.homeStatus') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.homeStatus' END) IS NOT NULL AS present,
+         json_exists(j, '$.homeStatus') AS has_key, coalesce(json_type(j, '$.homeStatus') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'detailUrl' AS field, 3 AS pos,
+         (CASE WHEN json_type(j, '$.detailUrl') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.detailUrl' END) IS NOT NULL AS present,
+         json_exists(j, '$.detailUrl') AS has_key, coalesce(json_type(j, '$.detailUrl') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'address' AS field, 4 AS pos,
+         (CASE WHEN json_type(j, '$.address') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.address' END) IS NOT NULL AS present,
+         json_exists(j, '$.address') AS has_key, coalesce(json_type(j, '$.address') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'streetAddress' AS field, 5 AS pos,
+         (CASE WHEN json_type(j, '$.streetAddress') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.streetAddress' END) IS NOT NULL AS present,
+         json_exists(j, '$.streetAddress') AS has_key, coalesce(json_type(j, '$.streetAddress') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'city' AS field, 6 AS pos,
+         (CASE WHEN json_type(j, '$.city') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.city' END) IS NOT NULL AS present,
+         json_exists(j, '$.city') AS has_key, coalesce(json_type(j, '$.city') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'state' AS field, 7 AS pos,
+         (CASE WHEN json_type(j, '$.state') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.state' END) IS NOT NULL AS present,
+         json_exists(j, '$.state') AS has_key, coalesce(json_type(j, '$.state') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'country' AS field, 8 AS pos,
+         (CASE WHEN json_type(j, '$.country') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.country' END) IS NOT NULL AS present,
+         json_exists(j, '$.country') AS has_key, coalesce(json_type(j, '$.country') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'zipcode' AS field, 9 AS pos,
+         (CASE WHEN json_type(j, '$.zipcode') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.zipcode' END) IS NOT NULL AS present,
+         json_exists(j, '$.zipcode') AS has_key, coalesce(json_type(j, '$.zipcode') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'latitude' AS field, 10 AS pos,
+         (CASE WHEN json_type(j, '$.latitude') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(j ->> '$.latitude' AS DOUBLE) END) IS NOT NULL AS present,
+         json_exists(j, '$.latitude') AS has_key, coalesce(json_type(j, '$.latitude') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'longitude' AS field, 11 AS pos,
+         (CASE WHEN json_type(j, '$.longitude') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(j ->> '$.longitude' AS DOUBLE) END) IS NOT NULL AS present,
+         json_exists(j, '$.longitude') AS has_key, coalesce(json_type(j, '$.longitude') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'homeType' AS field, 12 AS pos,
+         (CASE WHEN json_type(j, '$.homeType') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.homeType' END) IS NOT NULL AS present,
+         json_exists(j, '$.homeType') AS has_key, coalesce(json_type(j, '$.homeType') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'price' AS field, 13 AS pos,
+         (CASE WHEN json_type(j, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(j ->> '$.price' AS DOUBLE) END) IS NOT NULL AS present,
+         json_exists(j, '$.price') AS has_key, coalesce(json_type(j, '$.price') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'currency' AS field, 14 AS pos,
+         (CASE WHEN json_type(j, '$.currency') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.currency' END) IS NOT NULL AS present,
+         json_exists(j, '$.currency') AS has_key, coalesce(json_type(j, '$.currency') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'zestimate' AS field, 15 AS pos,
+         (CASE WHEN json_type(j, '$.zestimate') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.zestimate' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.zestimate' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.zestimate') AS has_key, coalesce(json_type(j, '$.zestimate') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'rentZestimate' AS field, 16 AS pos,
+         (CASE WHEN json_type(j, '$.rentZestimate') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.rentZestimate' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.rentZestimate' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.rentZestimate') AS has_key, coalesce(json_type(j, '$.rentZestimate') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'taxAssessedValue' AS field, 17 AS pos,
+         (CASE WHEN json_type(j, '$.taxAssessedValue') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.taxAssessedValue' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.taxAssessedValue' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.taxAssessedValue') AS has_key, coalesce(json_type(j, '$.taxAssessedValue') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'lotAreaValue' AS field, 18 AS pos,
+         (CASE WHEN json_type(j, '$.lotAreaValue') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(j ->> '$.lotAreaValue' AS DOUBLE) END) IS NOT NULL AS present,
+         json_exists(j, '$.lotAreaValue') AS has_key, coalesce(json_type(j, '$.lotAreaValue') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'lotAreaUnit' AS field, 19 AS pos,
+         (CASE WHEN json_type(j, '$.lotAreaUnit') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.lotAreaUnit' END) IS NOT NULL AS present,
+         json_exists(j, '$.lotAreaUnit') AS has_key, coalesce(json_type(j, '$.lotAreaUnit') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'bathrooms' AS field, 20 AS pos,
+         (CASE WHEN json_type(j, '$.bathrooms') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.bathrooms' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.bathrooms' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.bathrooms') AS has_key, coalesce(json_type(j, '$.bathrooms') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'bedrooms' AS field, 21 AS pos,
+         (CASE WHEN json_type(j, '$.bedrooms') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.bedrooms' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.bedrooms' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.bedrooms') AS has_key, coalesce(json_type(j, '$.bedrooms') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'livingArea' AS field, 22 AS pos,
+         (CASE WHEN json_type(j, '$.livingArea') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.livingArea' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.livingArea' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.livingArea') AS has_key, coalesce(json_type(j, '$.livingArea') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'daysOnZillow' AS field, 23 AS pos,
+         (CASE WHEN json_type(j, '$.daysOnZillow') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.daysOnZillow' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.daysOnZillow' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.daysOnZillow') AS has_key, coalesce(json_type(j, '$.daysOnZillow') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'isFeatured' AS field, 24 AS pos,
+         (CASE WHEN json_type(j, '$.isFeatured') = 'BOOLEAN' THEN CAST(j ->> '$.isFeatured' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$.isFeatured') AS has_key, coalesce(json_type(j, '$.isFeatured') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'isPreforeclosureAuction' AS field, 25 AS pos,
+         (CASE WHEN json_type(j, '$.isPreforeclosureAuction') = 'BOOLEAN' THEN CAST(j ->> '$.isPreforeclosureAuction' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$.isPreforeclosureAuction') AS has_key, coalesce(json_type(j, '$.isPreforeclosureAuction') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'timeOnZillow' AS field, 26 AS pos,
+         (CASE WHEN json_type(j, '$.timeOnZillow') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.timeOnZillow' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.timeOnZillow' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.timeOnZillow') AS has_key, coalesce(json_type(j, '$.timeOnZillow') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'isNonOwnerOccupied' AS field, 27 AS pos,
+         (CASE WHEN json_type(j, '$.isNonOwnerOccupied') = 'BOOLEAN' THEN CAST(j ->> '$.isNonOwnerOccupied' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$.isNonOwnerOccupied') AS has_key, coalesce(json_type(j, '$.isNonOwnerOccupied') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'isPremierBuilder' AS field, 28 AS pos,
+         (CASE WHEN json_type(j, '$.isPremierBuilder') = 'BOOLEAN' THEN CAST(j ->> '$.isPremierBuilder' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$.isPremierBuilder') AS has_key, coalesce(json_type(j, '$.isPremierBuilder') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'isZillowOwned' AS field, 29 AS pos,
+         (CASE WHEN json_type(j, '$.isZillowOwned') = 'BOOLEAN' THEN CAST(j ->> '$.isZillowOwned' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$.isZillowOwned') AS has_key, coalesce(json_type(j, '$.isZillowOwned') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'isShowcaseListing' AS field, 30 AS pos,
+         (CASE WHEN json_type(j, '$.isShowcaseListing') = 'BOOLEAN' THEN CAST(j ->> '$.isShowcaseListing' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$.isShowcaseListing') AS has_key, coalesce(json_type(j, '$.isShowcaseListing') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'imgSrc' AS field, 31 AS pos,
+         (CASE WHEN json_type(j, '$.imgSrc') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.imgSrc' END) IS NOT NULL AS present,
+         json_exists(j, '$.imgSrc') AS has_key, coalesce(json_type(j, '$.imgSrc') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'hasImage' AS field, 32 AS pos,
+         (CASE WHEN json_type(j, '$.hasImage') = 'BOOLEAN' THEN CAST(j ->> '$.hasImage' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$.hasImage') AS has_key, coalesce(json_type(j, '$.hasImage') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'brokerName' AS field, 33 AS pos,
+         (CASE WHEN json_type(j, '$.brokerName') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.brokerName' END) IS NOT NULL AS present,
+         json_exists(j, '$.brokerName') AS has_key, coalesce(json_type(j, '$.brokerName') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'listingSubType.is_FSBA' AS field, 34 AS pos,
+         (CASE WHEN json_type(j, '$."listingSubType.is_FSBA"') = 'BOOLEAN' THEN CAST(j ->> '$."listingSubType.is_FSBA"' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$."listingSubType.is_FSBA"') AS has_key, coalesce(json_type(j, '$."listingSubType.is_FSBA"') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'priceChange' AS field, 35 AS pos,
+         (CASE WHEN json_type(j, '$.priceChange') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.priceChange' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.priceChange' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.priceChange') AS has_key, coalesce(json_type(j, '$.priceChange') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'datePriceChanged' AS field, 36 AS pos,
+         (CASE WHEN json_type(j, '$.datePriceChanged') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.datePriceChanged' AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807 THEN CAST(j ->> '$.datePriceChanged' AS BIGINT) END) IS NOT NULL AS present,
+         json_exists(j, '$.datePriceChanged') AS has_key, coalesce(json_type(j, '$.datePriceChanged') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'openHouse' AS field, 37 AS pos,
+         (CASE WHEN json_type(j, '$.openHouse') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.openHouse' END) IS NOT NULL AS present,
+         json_exists(j, '$.openHouse') AS has_key, coalesce(json_type(j, '$.openHouse') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'priceReduction' AS field, 38 AS pos,
+         (CASE WHEN json_type(j, '$.priceReduction') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.priceReduction' END) IS NOT NULL AS present,
+         json_exists(j, '$.priceReduction') AS has_key, coalesce(json_type(j, '$.priceReduction') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'unit' AS field, 39 AS pos,
+         (CASE WHEN json_type(j, '$.unit') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.unit' END) IS NOT NULL AS present,
+         json_exists(j, '$.unit') AS has_key, coalesce(json_type(j, '$.unit') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'listingSubType.is_openHouse' AS field, 40 AS pos,
+         (CASE WHEN json_type(j, '$."listingSubType.is_openHouse"') = 'BOOLEAN' THEN CAST(j ->> '$."listingSubType.is_openHouse"' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$."listingSubType.is_openHouse"') AS has_key, coalesce(json_type(j, '$."listingSubType.is_openHouse"') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'newConstructionType' AS field, 41 AS pos,
+         (CASE WHEN json_type(j, '$.newConstructionType') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN j ->> '$.newConstructionType' END) IS NOT NULL AS present,
+         json_exists(j, '$.newConstructionType') AS has_key, coalesce(json_type(j, '$.newConstructionType') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'listingSubType.is_newHome' AS field, 42 AS pos,
+         (CASE WHEN json_type(j, '$."listingSubType.is_newHome"') = 'BOOLEAN' THEN CAST(j ->> '$."listingSubType.is_newHome"' AS BOOLEAN) END) IS NOT NULL AS present,
+         json_exists(j, '$."listingSubType.is_newHome"') AS has_key, coalesce(json_type(j, '$."listingSubType.is_newHome"') = 'NULL', false) AS is_null
+  FROM objects
+  UNION ALL
+  SELECT 'videoCount' AS field, 43 AS pos,
+         (CASE WHEN json_type(j, '$.videoCount') IN ('UBIGINT', 'BIGINT') AND CAST(j ->> '$.videoCount' AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(j ->> '$.videoCount' AS INTEGER) END) IS NOT NULL AS present,
+         json_exists(j, '$.videoCount') AS has_key, coalesce(json_type(j, '$.videoCount') = 'NULL', false) AS is_null
+  FROM objects
+)
+SELECT field, count(*) FILTER (WHERE present) AS present,
+       count(*) FILTER (WHERE NOT present AND has_key AND is_null) AS nulls,
+       count(*) FILTER (WHERE NOT present AND NOT has_key) AS missing,
+       count(*) FILTER (WHERE NOT present AND has_key AND NOT is_null) AS wrong_type
+FROM outcomes GROUP BY field, pos ORDER BY pos
+"""
