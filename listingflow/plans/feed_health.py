@@ -738,3 +738,19 @@ SELECT field, count(*) FILTER (WHERE present) AS present,
        count(*) FILTER (WHERE NOT present AND has_key AND NOT is_null) AS wrong_type
 FROM outcomes GROUP BY field, pos ORDER BY pos
 """
+
+SCHEMA_DRIFT_REPORT_SQL = _VALID_PAYLOADS_SQL + """
+, keys AS (
+  SELECT broker_ts, t, unnest(json_keys(t)) AS key FROM checked WHERE valid AND json_type(t) = 'OBJECT'
+), unknown AS (
+  SELECT broker_ts, key,
+         CASE json_type(t, '$."' || key || '"') WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+              WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              ELSE 'number' END AS kind
+  FROM keys
+  WHERE key NOT IN (""" + ", ".join("'" + n + "'" for n in FIELD_NAMES) + """)
+)
+SELECT key, count(*) AS messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen,
+       list_sort(list_distinct(list(kind))) AS value_types
+FROM unknown GROUP BY key
+"""

@@ -46,6 +46,7 @@ CASES = [
     (archive.archive_replay_stats, statistics.ARCHIVE_REPLAY_STATS_SQL),
     (feed.decode_feed_to_table, feed.DECODE_FEED_TO_TABLE_SQL),
     (feed_health.field_quality_report, feed_health.FIELD_QUALITY_REPORT_SQL),
+    (feed_health.schema_drift_report, feed_health.SCHEMA_DRIFT_REPORT_SQL),
     (archive.archive_file_report, archive.ARCHIVE_FILE_REPORT_SQL),
     (source_table.derive_listing_fields, source_table.DERIVE_LISTING_FIELDS_SQL),
     (source_table.listing_invariant_check, source_table.LISTING_INVARIANT_CHECK_SQL),
