@@ -3,6 +3,7 @@ runs a query to completion over the input available now."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this must be set to a folder every executor can reach. A
-    local session without it gets a fresh temporary folder, registered as the
-    session's checkpoint folder so later jobs share it.
+    On a cluster this must be set to a folder every executor can reach; a job
+    started without it ends with an error. Only a session that runs in a
+    single process gets a temporary folder instead, registered as its
+    checkpoint folder so later jobs share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -24,12 +26,10 @@ def work_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming checkpoints")
-    root = tempfile.mkdtemp(prefix="listingflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="listingflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
