@@ -10,7 +10,7 @@ starting over after the last one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listingflow.llm.prefix_sums import with_prefix_sums
@@ -84,17 +84,22 @@ def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS, max_repeat
             .select("slot", "source_no", (F.col("position") % F.col("blocks")).alias("block"), "blocks"))
 
 
+def word_count(text: str = "text") -> Column:
+    """How many words a text has; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """`docs` (doc_id, source, text, ...) with `size` in words, `source_size`,
+    """`docs` (doc_id, source, size in words, ...) with `source_size`,
     `target`, and `taken`, the words of the document that the mix takes,
-    repeats counted. At most one document per source is taken in part.
+    repeats counted. At most one document per source is taken in part. Texts
+    are not needed here, and best left out.
 
     The mix holds as many words as `docs`. It depends only on the rows, not on
     how they are stored. Null sources form one source. Documents without words
     take no part and have `taken` 0. Rows that repeat another are documents of
     their own. Other columns pass through."""
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = shared(pack(docs, source=F.col("source"), size=size, shuffle=F.xxhash64("doc_id", "text")))
+    rows = shared(pack(docs, source=F.col("source"), size=F.col("size"), shuffle=F.xxhash64("doc_id", "size")))
     targets = shared(source_targets(rows.groupBy("source").agg(F.sum("size").alias("words"))))
     known = F.col("r.source").eqNullSafe(F.col("t.source"))
     numbered = rows.alias("r").join(targets.alias("t"), known).select("row", "size", "shuffle", "source_no", "words", "target")
@@ -112,7 +117,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     taken = (pieces.join(uses, ["source_no", "block"]).groupBy("source_no", "position")
              .agg(F.sum(overlap * F.col("times")).alias("taken")))
     return unpack(lined.join(taken, ["source_no", "position"], "left"), docs.columns,
-                  size=F.col("size"), source_size=F.col("words"), target=F.col("target"),
+                  source_size=F.col("words"), target=F.col("target"),
                   taken=F.coalesce("taken", F.lit(0)).cast("long"))
 
 
@@ -120,9 +125,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """`docs` as the mix takes them: each row as many times as its words are
     taken, the one document per source that is taken in part rounded to whole
     ones. Documents without words are left out."""
-    key = [F.col("doc_id").alias("id"), F.xxhash64("text").alias("content")]
-    small = docs.select("doc_id", "source", "text")
-    copies = (mix_sources(small).filter("taken > 0").groupBy(*key)
+    small = docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("content"))
+    copies = (mix_sources(small).filter("taken > 0").groupBy(F.col("doc_id").alias("id"), "content")
               .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")).filter("copies > 0"))
     rows = pack(docs, id=F.col("doc_id"), content=F.xxhash64("text")).alias("d")
     same = F.col("d.id").eqNullSafe(F.col("c.id")) & (F.col("d.content") == F.col("c.content"))
@@ -132,5 +136,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document the mix of all documents takes."""
-    docs = read_table(spark, base, "documents").select("doc_id", "source", "text")
+    docs = read_table(spark, base, "documents").select("doc_id", "source", word_count().alias("size"))
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
