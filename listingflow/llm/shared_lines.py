@@ -46,7 +46,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
                     .filter(F.col("sites") >= min_sites * (1 - DOUBT)))
     sure = spread.filter(F.col("sites") > min_sites * (1 + DOUBT)).select("line")
     doubtful = spread.filter(F.col("sites") <= min_sites * (1 + DOUBT)).select("line")
-    counted = (lines.join(doubtful, "line", "left_semi").distinct().groupBy("line").agg(F.count("*").alias("sites"))
+    counted = (lines.distinct().join(doubtful, "line", "left_semi").groupBy("line").agg(F.count("*").alias("sites"))
                .filter(F.col("sites") >= min_sites).select("line"))
     return shared(sure.unionByName(counted))
 
@@ -65,12 +65,12 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     common = widespread_lines(rows.select("line", "site"), min_sites)
     dropped = shared(rows.join(common, "line", "left_semi").groupBy("doc_id", "content")
                      .agg(F.collect_set("line").alias("dropped")))
-    packed = pack(docs, id=F.col("doc_id"), content=F.xxhash64("text"), text=text).alias("d")
+    packed = pack(docs, id=F.col("doc_id"), content=F.xxhash64("text")).alias("d")
     same = F.col("d.id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.content") == F.col("c.content"))
-    marked = packed.join(dropped.alias("c"), same, "left").select("row", F.split("d.text", "\n").alias("lines"), "dropped", "d.text")
+    marked = packed.join(dropped.alias("c"), same, "left").select("row", F.split("row.text", "\n").alias("lines"), "dropped")
     kept = F.filter("lines", lambda line: ~(_long_enough(line) & F.array_contains("dropped", _key(line))))
     cleaned = marked.withColumn("kept", F.when(F.col("dropped").isNotNull(), kept).otherwise(F.col("lines")))
-    return unpack(cleaned, docs.columns, text=F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")),
+    return unpack(cleaned, docs.columns, text=F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join("kept", "\n")),
                   removed_lines=F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)))
 
 
