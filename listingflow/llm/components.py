@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from listingflow.operators.materialize import shared
 
 
-def _stars(links: DataFrame, large: bool) -> DataFrame:
+#: Links in one partition of a round's result, about, so that a small graph is
+#: not spread over many tiny files.
+PARTITION_LINKS = 500_000
+
+
+def _stars(links: DataFrame, large: bool, partitions: int) -> DataFrame:
     """One star step over `links` (a > b). The large star links every larger
     neighbour of a node to the least of the node and its neighbours; the small
     star does so for the node itself and its smaller neighbours."""
-    near = links.select(F.col("b").alias("node"), F.col("a").alias("other"))
+    near = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
+    if large:
+        near = near.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    least = shared(near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")).coalesce(partitions))
+    pairs = near.join(least, "node").select("node", F.col("other").alias("a"), F.col("least").alias("b"))
     if large:
-        near = near.unionByName(links.select(F.col("a").alias("node"), F.col("b").alias("other")))
-        least = near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-        pairs = near.join(shared(least), "node").filter("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+        pairs = pairs.filter("a > node").select("a", "b")
     else:
-        near = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-        least = near.groupBy("node").agg(F.min("other").alias("least"))
-        least = shared(least)
-        pairs = near.join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
-        pairs = pairs.unionByName(least.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    return shared(pairs.filter("a > b").distinct())
+        pairs = pairs.select("a", "b").unionByName(least.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return shared(pairs.filter("a > b").distinct().coalesce(partitions))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,12 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     they were by more than one per node. Links with a null and links of a node
     to itself add nothing."""
     links = shared(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        links = _stars(_stars(links, large=True), large=False)
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    state, before = (links.count(), None), None
+    while state != before:
+        before, partitions = state, 1 + state[0] // PARTITION_LINKS
+        links = _stars(_stars(links, True, partitions), False, partitions)
+        state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -128,7 +128,8 @@ def linked_within(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, rig
 
 def _sketches(docs: DataFrame, rule: Rule) -> DataFrame:
     """Per row of `docs`: doc_id, n_shingles, a digest of the shingle set, the
-    signature and the keys of its bands."""
+    signature, of which one byte per minimum is enough to compare documents,
+    and the keys of its bands."""
 
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
@@ -137,7 +138,7 @@ def _sketches(docs: DataFrame, rule: Rule) -> DataFrame:
                 shingles = shingle_set(text, rule.words)
                 minima = signature(shingles)
                 rows.append((len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-                             minima.tobytes(), band_keys(minima)))
+                             minima.astype(np.uint8).tobytes(), band_keys(minima)))
             yield pd.DataFrame(rows, columns=["n_shingles", "digest", "signature", "bands"])
 
     schema = "n_shingles long, digest binary, signature binary, bands array<long>"
@@ -161,7 +162,7 @@ def _checked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, rule: Rul
 
     def agree(a: pd.Series, b: pd.Series) -> pd.Series:
         need = (rule.percent / 100 - SIGNATURE_SLACK) * len(_SCALE)
-        return pd.Series([(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)).sum() >= need for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)).sum() >= need for x, y in zip(a, b)], dtype=bool)
 
     def reach(a: pd.Series, b: pd.Series) -> pd.Series:
         both = [(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)]
@@ -179,7 +180,7 @@ def _checked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, rule: Rul
 
 def _family_links(members: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """Links between documents of one family, from `members` (family, id)."""
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = shared(members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     dealt = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = dealt.withColumn("other", others).select(
