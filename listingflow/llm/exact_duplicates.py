@@ -82,11 +82,11 @@ def label_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """`docs` with one row for each distinct text: the one with the largest
     doc_id, and of rows that repeat that id and text any one."""
-    groups = shared(copy_groups(docs)).select("digest", "keep_id")
-    rows = pack(docs, digest=F.unhex(F.sha2(ascii_lower(F.col("text")), 256)), keep_id=F.col("doc_id"))
-    same = F.col("d.digest").eqNullSafe(F.col("g.digest")) & F.col("d.keep_id").eqNullSafe(F.col("g.keep_id"))
-    kept = rows.alias("d").join(groups.alias("g"), same, "left_semi")
-    return unpack(kept.dropDuplicates(["digest", "keep_id"]), docs.columns)
+    no_id = F.lit(-2**63)
+    groups = shared(copy_groups(docs)).select("digest", F.coalesce("keep_id", no_id).alias("keep_id"))
+    rows = pack(docs, digest=F.unhex(F.sha2(ascii_lower(F.col("text")), 256)), keep_id=F.coalesce("doc_id", no_id))
+    key = ["digest", "keep_id"]
+    return unpack(rows.join(groups, key, "left_semi").dropDuplicates(key), docs.columns)
 
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
