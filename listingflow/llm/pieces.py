@@ -50,7 +50,8 @@ class PieceVocabulary:
                 self.texts[i] = read.id_to_piece(i)
         self.ids = {t: i for i, t in enumerate(self.texts) if t}
         self.longest = max(map(len, self.ids))
-        self.scores = -np.log(np.arange(len(self.texts)) + 10.0)
+        # In steps of 2**-20, so that sums are exact and equal ways tie exactly.
+        self.scores = np.round(-np.log(np.arange(len(self.texts)) + 10.0) * 2**20) / 2**20
         known = "".join(re.escape(t) for t in self.ids if len(t) == 1 and t != SPACE and t < BYTES[0])
         self._unknown = re.compile(f"[^ \n{known}]")
 
@@ -172,9 +173,11 @@ def n_best(vocabulary: PieceVocabulary, word: str, n: int) -> list[tuple[float,
                 into[end].append((start, piece))
                 ahead[end] = max(ahead[end], ahead[start] + vocabulary.scores[piece])
     found: list[tuple[float, list[int]]] = []
-    queue = [(-ahead[-1], 0.0, len(word), ())]
+    # Of ways that tie, the one nearest to the start of the word goes on first.
+    queue = [(-ahead[-1], len(word), 0, 0.0, ())]
+    pushed = 0
     while queue and len(found) < n:
-        total, behind, place, path = heapq.heappop(queue)
+        total, place, _, behind, path = heapq.heappop(queue)
         if not place:
             ids = []
             while path:
@@ -184,7 +187,8 @@ def n_best(vocabulary: PieceVocabulary, word: str, n: int) -> list[tuple[float,
             continue
         for start, piece in into[place]:
             score = behind + vocabulary.scores[piece]
-            heapq.heappush(queue, (-(ahead[start] + score), score, start, (piece, path)))
+            pushed += 1
+            heapq.heappush(queue, (-(ahead[start] + score), start, pushed, score, (piece, path)))
     return found
 
 
