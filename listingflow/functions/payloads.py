@@ -39,14 +39,12 @@ def is_json_value(text: Column) -> Column:
     """True when `text` is exactly one JSON value of any kind (white space
     around it allowed), false otherwise, never null.
 
-    The variant parser checks the syntax; wrapping the text in brackets and
-    counting array elements rejects trailing values the parser would skip.
+    In brackets, one value is an array of one. A second array, with a zero
+    appended, has two only if the text did not close the bracket itself.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(
-        F.try_parse_json(text).isNotNull() & (F.json_array_length(wrapped) == 1),
-        F.lit(False),
-    )
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    with_next = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((F.size(alone) == 1) & (with_next == 2), F.lit(False))
 
 
 def wire_type(name: str) -> T.DataType:

@@ -5,21 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.functions.payloads import one_line, payload_text
+from listingflow.functions.payloads import is_json_value, one_line, payload_text
 from listingflow.operators.decode import decode_text
 
 
 def with_payload_checks(raw: DataFrame) -> DataFrame:
     """Add `_text` (payload as UTF-8 text, null when invalid), `_valid`
-    (exactly one JSON value) and `_variant` (the parsed value when valid).
-    The payload is parsed once into a variant; the bracketed array-length
-    check rejects trailing values the variant parser would skip."""
+    (exactly one JSON value) and `_variant` (the parsed value when valid; null
+    for an object that repeats a key)."""
     df = raw.withColumn("_text", payload_text(F.col("value")))
-    df = df.withColumn("_variant", F.try_parse_json("_text"))
-    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
-    valid = F.coalesce(F.col("_variant").isNotNull() & (F.json_array_length(wrapped) == 1), F.lit(False))
-    df = df.withColumn("_valid", valid)
-    return df.withColumn("_variant", F.when(F.col("_valid"), F.col("_variant")))
+    df = df.withColumn("_valid", is_json_value(F.col("_text")))
+    return df.withColumn("_variant", F.when(F.col("_valid"), F.try_parse_json("_text")))
 
 
 def is_object_text(text: Column) -> Column:

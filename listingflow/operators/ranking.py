@@ -27,7 +27,8 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float],
     first brackets each target position between two values whose ranks are
     within 2/accuracy of it; the rows below the bracket are only counted,
     and the few distinct values inside it are counted per value and walked
-    in order to find the exact order statistics. A group of a billion rows
+    in order to find the exact order statistics. A neighbour just outside the
+    bracket is the greatest value below it or the least above it. A group of a billion rows
     thus sorts about 4/accuracy of them, ties collapsed.
     """
     margin = 2.0 / accuracy
@@ -41,27 +42,34 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float],
         stats = stats.withColumn(f"_hi{i}", F.col("_p")[at[min(1.0, max(0.0, q + margin))]])
     stats = stats.drop("_p")
     rows = join_on_keys(df.where(x.isNotNull()), stats, by)
-    below = rows.groupBy(*by).agg(*[F.count(F.when(x < F.col(f"_lo{i}"), 1)).alias(f"_below{i}")
-                                    for i in range(len(qs))])
+    below = rows.groupBy(*by).agg(*[column for i in range(len(qs)) for column in (
+        F.count(F.when(x < F.col(f"_lo{i}"), 1)).alias(f"_below{i}"),
+        F.max(F.when(x < F.col(f"_lo{i}"), x)).alias(f"_before{i}"),
+        F.min(F.when(x > F.col(f"_hi{i}"), x)).alias(f"_after{i}"))])
     inside = F.array(*[F.when((x >= F.col(f"_lo{i}")) & (x <= F.col(f"_hi{i}")), F.lit(i)) for i in range(len(qs))])
     cand = rows.select(*by, x.alias("_x"), F.explode(F.array_compact(inside)).alias("_q"))
     cand = cand.groupBy(*by, "_q", "_x").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*by, "_q").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_upto", F.sum("_c").over(w))
     cand = join_on_keys(join_on_keys(cand, below, by), stats.select(*by, "_n"), by)
-    below_q = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(qs))]), F.col("_q") + 1)
+
+    def of_q(name: str) -> Column:
+        return F.element_at(F.array(*[F.col(f"{name}{i}") for i in range(len(qs))]), F.col("_q") + 1)
+
+    below_q = of_q("_below")
     qv = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_q") + 1)
     pos = F.lit(1.0) + (F.col("_n") - 1) * qv
     first = below_q + F.col("_upto") - F.col("_c") + 1
     last = below_q + F.col("_upto")
     lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
     cand = cand.select(*by, "_q", "_n", "_x", pos.alias("_pos"),
+                       of_q("_before").alias("_before"), of_q("_after").alias("_after"),
                        ((lo_rank >= first) & (lo_rank <= last)).alias("_is_lo"),
                        ((hi_rank >= first) & (hi_rank <= last)).alias("_is_hi"))
     picked = cand.groupBy(*by, "_q").agg(
         F.first("_n").alias("_n"), F.first("_pos").alias("_pos"),
-        F.max(F.when(F.col("_is_lo"), F.col("_x"))).alias("_vlo"),
-        F.max(F.when(F.col("_is_hi"), F.col("_x"))).alias("_vhi"))
+        F.coalesce(F.max(F.when(F.col("_is_lo"), F.col("_x"))), F.first("_before")).alias("_vlo"),
+        F.coalesce(F.max(F.when(F.col("_is_hi"), F.col("_x"))), F.first("_after")).alias("_vhi"))
     val = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.floor("_pos"))
     wide = picked.groupBy(*by).agg(F.first("_n").alias("_n"),
                                    *[F.max(F.when(F.col("_q") == i, val)).alias(n) for i, n in enumerate(names)])

@@ -296,7 +296,7 @@ def location_consistency(spark: SparkSession, base: str, max_degrees: float = 0.
 
 # Open-house texts: weekday, a dot, a space, then start and end hours on a
 # 12-hour clock, e.g. "Sat. 4pm-7pm".
-OPEN_HOUSE_PATTERN = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun)\. (1[0-2]|[1-9])(am|pm)-(1[0-2]|[1-9])(am|pm)$"
+OPEN_HOUSE_PATTERN = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun)\. (1[0-2]|[1-9])(am|pm)-(1[0-2]|[1-9])(am|pm)\z"
 
 
 def _hour24(hour, half):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listingflow.schema import FEED_SCHEMA
 
@@ -50,13 +51,17 @@ def read_feed_files(
     pattern: str = "feed_messages*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream topic messages from parquet files in `folder` whose names match
-    `pattern`, oldest file first, each file read once."""
-    reader = (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("latestFirst", "false")
-    )
+    """Stream topic messages from the parquet tables in `folder` whose names
+    match `pattern`, oldest file first, each file read once."""
+    return stream_table(spark, folder, pattern, FEED_SCHEMA, max_files_per_trigger)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the parquet table `name` in `folder`, whether it is one file or
+    a folder of part files. The path is a pattern, which is matched against
+    both, while a filter on file names would pass over part files."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}")

@@ -17,7 +17,7 @@ from listingflow.operators.decode import decode_feed, decode_lines, field_list
 from listingflow.operators.payload_checks import json_lines, with_payload_checks
 from listingflow.operators.stats import STAT_COLUMNS, STAT_FIELDS, group_stats, window_stats
 from listingflow.schema import ARCHIVE_SCHEMA
-from listingflow.sources.topic import read_feed_files
+from listingflow.sources.topic import read_feed_files, stream_table
 from listingflow.streaming.runtime import await_query, new_run_dir, run_to_parquet, state_partitions
 from listingflow.streaming.sinks import SnapshotSink, UpsertTable, document_id, write_index, write_topic
 
@@ -248,13 +248,12 @@ def archive_topic_by_date(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_stream_city_stats(spark: SparkSession, base: str, pattern: str = "archive_lines.parquet",
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int = 1000) -> DataFrame:
     """The per-city, per-minute statistics stream over archive files instead
     of the topic: a file stream with an explicit schema, oldest files first,
     a bounded number per trigger, each file read once."""
     run = new_run_dir(spark, "file-stream-city-stats")
-    lines = (spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", pattern)
-             .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(base))
+    lines = stream_table(spark, base, pattern, ARCHIVE_SCHEMA, max_files_per_trigger)
     return _line_stats(spark, lines.select("line"), run)
 
 
@@ -284,7 +283,7 @@ def publish_listings(spark: SparkSession, base: str, brokers: str | None = None,
     from listingflow.schema import SOURCE_SCHEMA
 
     run = new_run_dir(spark, "publish-listings")
-    rows = spark.readStream.schema(SOURCE_SCHEMA).option("pathGlobFilter", "listing_source.parquet").parquet(base)
+    rows = stream_table(spark, base, "listing_source.parquet", SOURCE_SCHEMA)
     messages = as_messages(rows)
     q = write_topic(messages, brokers, topic, path=f"{run}/topic", checkpoint=f"{run}/checkpoint",
                     name="publish_listings")

@@ -17,7 +17,9 @@ from listingflow.streaming.jobs import feed_stream
 from listingflow.streaming.runtime import await_query, new_run_dir, state_partitions
 from listingflow.streaming.sinks import SnapshotSink
 
-SESSION_GAP = "30 minutes"
+#: An update 30 minutes after the last one starts a new session. Windows that
+#: touch are merged, so the gap is a microsecond shorter and the end is moved.
+SESSION_GAP = "1799999999 microseconds"
 
 
 def update_sessions(decoded: DataFrame, gap: str = SESSION_GAP, watermark: str | None = "1 minute") -> DataFrame:
@@ -28,7 +30,7 @@ def update_sessions(decoded: DataFrame, gap: str = SESSION_GAP, watermark: str |
     if watermark:
         df = df.withWatermark("timestamp", watermark)
     s = df.groupBy("zpid", F.session_window("timestamp", gap).alias("s")).agg(F.count(F.lit(1)).alias("messages"))
-    return s.select("zpid", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+    return s.select("zpid", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
                     "messages")
 
 

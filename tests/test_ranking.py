@@ -23,6 +23,7 @@ def test_exact_quantiles_match_sorted_scan(spark):
         rows.append((g, v))
     rows.append(("single_only", 7.0))
     rows.append(("hot", None))
+    rows += [(f"size {n}", rnd.lognormvariate(5, 2)) for n in range(1, 41) for _ in range(n)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.0, 0.25, 0.5, 0.75, 1.0]
     names = ["q0", "q25", "q50", "q75", "q100"]
