@@ -32,7 +32,7 @@ SPACE = "▁"
 #: Stand for the single bytes of characters that the vocabulary lacks.
 BYTES = [chr(0x10FF00 + b) for b in range(256)]
 #: Characters of text that are encoded together, about.
-BATCH_CHARS = 12_000_000
+BATCH_CHARS = 3_000_000
 FILTER_SHIFT = np.uint64(42)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
