@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from listingflow.operators.decode import decode_feed, field_list
+from listingflow.operators.materialize import shared
+from listingflow.operators.versions import previous_version
 from listingflow.plans.statistics import DECODED_LISTINGS_SQL
+from listingflow.sources.tables import read_table
 from listingflow.streaming.jobs import feed_stream
 from listingflow.streaming.runtime import await_query, new_run_dir, state_partitions
-from listingflow.streaming.sinks import SnapshotSink
+from listingflow.streaming.sinks import SnapshotSink, batch_folders
 
 #: An update 30 minutes after the last one starts a new session. Windows that
 #: touch are merged, so the gap is a microsecond shorter and the end is moved.
@@ -69,55 +68,87 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("new_price", T.DoubleType()),
     T.StructField("drop_pct", T.DoubleType()),
 ])
-LAST_PRICE_STATE = T.StructType([T.StructField("last_price", T.DoubleType())])
 DROP_RATIO = 0.95
-
-
-def _price_drops(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """For one listing: walk this trigger's versions in arrival order,
-    starting from the last price kept in state, and emit an alert for each
-    price at most 95% of the previous positive one. Plain numpy on the
-    group's columns: most listings bring one or two versions per trigger."""
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["broker_ts"].to_numpy()))
-    prices = pdf["price"].to_numpy(dtype="float64")[order]
-    prev = np.empty_like(prices)
-    prev[0] = state.get[0] if state.exists else np.nan
-    prev[1:] = prices[:-1]
-    with np.errstate(invalid="ignore"):
-        hit = (prev > 0) & (prices <= DROP_RATIO * prev)
-    state.update((float(prices[-1]),))
-    if hit.any():
-        rows = pdf.iloc[order[hit]]
-        out = rows[["topic", "partition", "offset", "zpid", "timestamp"]].copy()
-        out["previous_price"] = prev[hit]
-        out["new_price"] = prices[hit]
-        out["drop_pct"] = (out["previous_price"] - out["new_price"]) / out["previous_price"] * 100
-        yield out
-
-
-def price_drop_stream(decoded: DataFrame) -> DataFrame:
-    """Alerts for listings arriving with a price at least 5% below the price
-    they last arrived with. The last price per listing is stream state,
-    checkpointed with the query, so it survives restarts; each version is
-    judged once, so each alert is emitted once."""
-    versions = decoded.where(F.col("zpid").isNotNull() & F.col("price").isNotNull())
-    return versions.groupBy("zpid").applyInPandasWithState(
-        _price_drops, ALERT_SCHEMA, LAST_PRICE_STATE, "append", GroupStateTimeout.NoTimeout)
+#: Order in which versions arrive, over all partitions.
+ARRIVAL = ["broker_ts", "partition", "offset"]
+VERSION_SCHEMA = ("topic string, partition int, offset bigint, broker_ts timestamp, zpid string, timestamp timestamp, "
+                  "price double, role string")
+
+
+def price_drops(versions: DataFrame) -> DataFrame:
+    """Alerts for those of `versions` with the role `new` whose price is at
+    least 5% below that of the version of the listing that arrived before."""
+    priced = previous_version(versions, "zpid", ARRIVAL, ["price"], F.date_trunc("minute", "broker_ts"))
+    drops = priced.where((F.col("role") == "new") & (F.col("prev_price") > 0)
+                         & (F.col("price") <= DROP_RATIO * F.col("prev_price")))
+    return drops.select("topic", "partition", "offset", "zpid", "timestamp", F.col("prev_price").alias("previous_price"),
+                        F.col("price").alias("new_price"),
+                        ((F.col("prev_price") - F.col("price")) / F.col("prev_price") * 100).alias("drop_pct"))
+
+
+class PriceDropTable:
+    """foreachBatch sink that writes price-drop alerts.
+
+    A version is judged once all `partitions` partitions of the topic have
+    passed its broker time, when none before it can still arrive; so alerts do
+    not depend on how triggers split the input. Each trigger writes its alerts
+    and the state that the next one starts from: versions held back (`new`),
+    the last judged version of each listing (`last`) and the broker time that
+    each partition has reached (`reached`). A replayed trigger starts from the
+    same state and rewrites its own folders, so each alert is written once."""
+
+    def __init__(self, path: str, partitions: int):
+        self.path = path.rstrip("/")
+        self.partitions = partitions
+
+    def _state(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        ids = [i for i in batch_folders(spark, f"{self.path}/state") if before is None or i < before]
+        if not ids:
+            return spark.createDataFrame([], VERSION_SCHEMA)
+        return spark.read.schema(VERSION_SCHEMA).parquet(f"{self.path}/state/batch={ids[-1]}")
+
+    def __call__(self, decoded: DataFrame, batch_id: int) -> None:
+        arrived = decoded.select("topic", "partition", "offset", "broker_ts", "zpid", "timestamp", "price", F.lit("new").alias("role"))
+        rows = shared(self._state(decoded.sparkSession, batch_id).unionByName(arrived))
+        reached = rows.groupBy("topic", "partition").agg(F.max("broker_ts").alias("broker_ts"))
+        seen, passed = reached.agg(F.count("*"), F.min(F.unix_micros("broker_ts"))).first()
+        in_order = F.lit(False) if seen < self.partitions else F.unix_micros("broker_ts") < passed
+        versions = rows.where("role != 'reached' and zpid is not null and price is not null")
+        judged = versions.where((F.col("role") == "last") | in_order)
+        price_drops(judged).write.mode("overwrite").parquet(f"{self.path}/alerts/batch={batch_id}")
+        last = judged.groupBy("zpid").agg(F.max(F.struct(*ARRIVAL, "topic", "timestamp", "price")).alias("v"))
+        state = (versions.where((F.col("role") == "new") & ~in_order)
+                 .unionByName(last.select("zpid", "v.*", F.lit("last").alias("role")))
+                 .unionByName(reached.withColumn("role", F.lit("reached")), allowMissingColumns=True))
+        state.write.mode("overwrite").parquet(f"{self.path}/state/batch={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All alerts if the input ended here: those written, and those among
+        the versions still held back."""
+        held = price_drops(self._state(spark).where("role != 'reached'"))
+        ids = batch_folders(spark, f"{self.path}/alerts")
+        if not ids:
+            return held
+        return spark.read.schema(ALERT_SCHEMA).parquet(*[f"{self.path}/alerts/batch={i}" for i in ids]).unionByName(held)
+
+
+def watch_price_drops(feed: DataFrame, run: str, partitions: int, available_now: bool = True) -> StreamingQuery:
+    """Start price-drop alerts on a topic stream of so many partitions. They
+    go to the `PriceDropTable` in `run`/drops; a restart on the same `run`
+    goes on where the last one stopped."""
+    decoded = decode_feed(feed, field_list("zpid", "timestamp", "price"))
+    writer = (decoded.writeStream.foreachBatch(PriceDropTable(f"{run}/drops", partitions))
+              .option("checkpointLocation", f"{run}/checkpoint").queryName("price_drop_alerts"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def price_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Price-drop alerts over the topic stream, appended to a parquet folder."""
+    """Listings that arrive with a price at least 5% below the one they last
+    arrived with, over the topic stream."""
     run = new_run_dir(spark, "price-drop-alerts")
-    decoded = decode_feed(feed_stream(spark, base), field_list("zpid", "timestamp", "price"))
-    alerts = price_drop_stream(decoded)
-    with state_partitions(spark):
-        q = (alerts.writeStream.format("parquet").outputMode("append").option("path", f"{run}/alerts")
-             .option("checkpointLocation", f"{run}/checkpoint").queryName("price_drop_alerts")
-             .trigger(availableNow=True).start())
-        await_query(q)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/alerts")
+    partitions = read_table(spark, base, "feed_messages").select("topic", "partition").distinct().count()
+    await_query(watch_price_drops(feed_stream(spark, base), run, partitions))
+    return PriceDropTable(f"{run}/drops", partitions).read(spark)
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under

@@ -4,8 +4,12 @@ results."""
 import collections
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from listingflow.plans import statistics
+from listingflow.sources.tables import read_table
 from listingflow.streaming import jobs, listing_streams
+from listingflow.streaming.runtime import await_query
 from tests import reference as ref
 from tests.helpers import rows_of, same_table
 from tests.test_statistics import _decoded, _measures
@@ -161,3 +165,19 @@ def test_fan_out_fails_as_a_whole(spark, base, tmp_path):
     with pytest.raises(RuntimeError):
         run_together(spark, [good, bad])
     assert not good.isActive and not bad.isActive
+
+
+def test_price_drops_do_not_depend_on_triggers(spark, base, tmp_path):
+    """Partitions advance unevenly over three triggers, each its own restart."""
+    feed = read_table(spark, base, "feed_messages")
+    ends = feed.groupBy("partition").agg(F.max("offset").alias("top"))
+    part = F.least(F.floor(F.col("offset") * (2 + F.col("partition") % 3) / (F.col("top") + 1)), F.lit(2))
+    dealt = feed.join(ends, "partition").withColumn("part", part).cache()
+    partitions = ends.count()
+    for i in range(3):
+        dealt.where(F.col("part") == i).select(feed.columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed_messages.parquet")
+        await_query(listing_streams.watch_price_drops(jobs.feed_stream(spark, str(tmp_path)), f"{tmp_path}/run", partitions))
+    got = listing_streams.PriceDropTable(f"{tmp_path}/run/drops", partitions)
+    want = listing_streams.price_drop_alerts(spark, base)
+    assert sorted(map(tuple, got.read(spark).collect())) == sorted(map(tuple, want.collect()))
+    assert spark.read.parquet(f"{tmp_path}/run/drops/alerts/*").count() > 0
