@@ -25,32 +25,47 @@ def _nearest(centres: list[tuple[float, float]]):
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def kmeans_clusters(points: DataFrame, k: int = 20, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def kmeans_clusters(points: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """k-means on (latitude, longitude): Spark ML's k-means|| start and
-    Lloyd iterations, then Lloyd rounds over the data until no point changes
-    cluster, so every centre is exactly the mean of its points and every
-    point sits with its nearest centre. Returns zpid, cluster and centre."""
+    Lloyd iterations, then `settled_centres`. Returns zpid, cluster and
+    centre."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     pts = points.select("zpid", "latitude", "longitude").cache()
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, initMode="k-means||").fit(vec)
-    centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    start = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    centres = settled_centres(pts, start + start[:1] * (k - len(start)))
     assigned = pts.withColumn("cluster", _nearest(centres))
-    for _ in range(max_rounds):
+    lat, lon = (F.element_at(F.array(*[F.lit(c[i]) for c in centres]), F.col("cluster") + 1) for i in (0, 1))
+    return assigned.select("zpid", "cluster", lat.alias("centre_lat"), lon.alias("centre_lon"))
+
+
+def settled_centres(pts: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """Lloyd rounds from `centres` until no point of `pts` changes cluster, so
+    every centre is the mean of its points. A centre without points moves to
+    one of the points farthest from theirs, as long as any lies off its
+    centre. Every round lowers the total squared distance, so the rounds end."""
+    while True:
+        assigned = pts.withColumn("cluster", _nearest(centres))
         means = assigned.groupBy("cluster").agg(F.avg("latitude").alias("a"), F.avg("longitude").alias("b"))
         found = {r["cluster"]: (r["a"], r["b"]) for r in means.collect()}
-        new_centres = [found.get(i, centres[i]) for i in range(len(centres))]
-        moved = assigned.withColumn("_c", _nearest(new_centres)).where(F.col("_c") != F.col("cluster")).limit(1).count()
-        centres = new_centres
-        if not moved:
-            break
-        assigned = pts.withColumn("cluster", _nearest(centres))
-    lat = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("cluster") + 1)
-    lon = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("cluster") + 1)
-    return assigned.select("zpid", F.col("cluster").cast("int").alias("cluster"),
-                           lat.alias("centre_lat"), lon.alias("centre_lon"))
+        moved = [found.get(i, c) for i, c in enumerate(centres)]
+        empty = [i for i in range(len(centres)) if i not in found]
+        if empty:
+            own = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in moved])[F.col("cluster")]
+            off = F.pow(F.col("latitude") - own["a"], 2) + F.pow(F.col("longitude") - own["b"], 2)
+            far = (assigned.select("latitude", "longitude", off.alias("off")).where("off > 1e-18").distinct()
+                   .orderBy(F.desc("off"), "latitude", "longitude").limit(len(empty)).collect())
+            for i, r in zip(empty, far):
+                moved[i] = (r["latitude"], r["longitude"])
+            if far:
+                centres = moved
+                continue
+        if assigned.where(_nearest(moved) != F.col("cluster")).isEmpty():
+            return moved
+        centres = moved
 
 
 def geo_clusters(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
@@ -80,18 +95,24 @@ def fit_price_model(train: DataFrame, seed: int = 11):
     estimate (living area times the city's median price per square foot),
     with absolute loss: the trees learn the conditional median correction
     to the area estimate, which suits errors measured in percent.
-    Categories are indexed (unseen ones get their own index)."""
+    Each category stands for the mean label of its training listings, drawn
+    towards the overall mean when they are few, so there may be any number
+    of cities and brokers; unseen ones get the overall mean."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
                 for c in PRICE_CATEGORIES]
-    feats = [*PRICE_NUMERIC, *[f"{c}_n" for c in PRICE_FLAGS], *[f"{c}_ix" for c in PRICE_CATEGORIES]]
+    feats = [*PRICE_NUMERIC, *[f"{c}_n" for c in PRICE_FLAGS], *[f"{c}_level" for c in PRICE_CATEGORIES]]
+    means = TargetEncoder(inputCols=[f"{c}_ix" for c in PRICE_CATEGORIES], outputCols=[f"{c}_mean" for c in PRICE_CATEGORIES],
+                          labelCol="label", targetType="continuous", smoothing=20.0, handleInvalid="keep")
+    # A sum is a plain number to the trees; the encoder's own columns are still marked as categories.
+    levels = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c}_mean + 0 AS {c}_level" for c in PRICE_CATEGORIES) + " FROM __THIS__")
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=30, maxDepth=3,
-                       stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=5, maxBins=64, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt]).fit(_prepare(train))
+                       stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=5, seed=seed)
+    return Pipeline(stages=[*indexers, means, levels, assembler, gbt]).fit(_prepare(train))
 
 
 def with_area_estimate(ex: DataFrame, train: DataFrame) -> DataFrame:
@@ -133,11 +154,17 @@ def _prepare(df: DataFrame) -> DataFrame:
     return out
 
 
+def predict_prices(examples: DataFrame) -> DataFrame:
+    """zpid and predicted price of the held-out ones of `examples`, by a model
+    trained on the others."""
+    examples = examples.cache()
+    model = fit_price_model(examples.where(~F.col("holdout") & (F.col("area_estimate") > 0)))
+    predicted = model.transform(_prepare(examples.where("holdout")))
+    return predicted.select("zpid", (F.col("area_estimate") * F.exp("prediction")).alias("predicted_price"))
+
+
 def listing_price_model(spark: SparkSession, base: str) -> DataFrame:
     """Train on listings whose zpid does not end in 0 and predict the asking
     price of the held-out ones."""
     ex = price_examples(tables.listing_source(spark, base))
-    ex = with_area_estimate(ex, ex.where(~F.col("holdout"))).cache()
-    model = fit_price_model(ex.where(~F.col("holdout") & (F.col("area_estimate") > 0)))
-    pred = model.transform(_prepare(ex.where("holdout")))
-    return pred.select("zpid", (F.col("area_estimate") * F.exp("prediction")).alias("predicted_price"))
+    return predict_prices(with_area_estimate(ex, ex.where(~F.col("holdout"))))

@@ -3,7 +3,10 @@
 import collections
 import statistics as pystats
 
+from pyspark.sql import functions as F
+
 from listingflow.plans import models
+from listingflow.sources.tables import read_table
 from tests import reference as ref
 
 
@@ -65,3 +68,19 @@ def test_price_model_beats_area_baseline(spark, base):
     assert set(got) == hold
     err = pystats.median(abs(got[z] - ex[z]["price"]) / ex[z]["price"] for z in hold)
     assert err < base_err, (err, base_err)
+
+
+def test_empty_clusters_move_to_far_points(spark):
+    rows = [(str(i), float(i // 10), 0.0) for i in range(40)]
+    pts = spark.createDataFrame(rows, "zpid string, latitude double, longitude double")
+    assert sorted(models.settled_centres(pts, [(0.0, 0.0)] * 4)) == [(0.0, 0.0), (1.0, 0.0), (2.0, 0.0), (3.0, 0.0)]
+    assert set(models.settled_centres(pts.limit(10), [(5.0, 5.0)] * 3)) >= {(0.0, 0.0)}
+
+
+def test_price_model_takes_many_cities(spark, base):
+    src = read_table(spark, base, "listing_source").withColumn("city", F.concat("city", F.lit(" "), F.crc32("zpid") % 200))
+    examples = models.price_examples(src)
+    examples = models.with_area_estimate(examples, examples.where("not holdout"))
+    assert examples.select("city").distinct().count() > 100
+    predicted = models.predict_prices(examples)
+    assert predicted.where("predicted_price > 0").count() == examples.where("holdout").count()
