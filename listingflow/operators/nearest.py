@@ -1,16 +1,18 @@
 """Exact k nearest neighbours within groups, by great-circle distance,
 without comparing every pair of a group.
 
-Points are put on a latitude/longitude grid. Each unresolved point looks at
-the points of its group in the 3 x 3 block of cells around its own; its
-answer is final when its k-th nearest candidate is closer than any point
-outside the block can be (a lower bound on the great-circle distance to the
-block's edge), or when it has seen its whole group. Points not yet final
-move on to a coarser grid. Only the few left after the coarsest grid (say a
-listing at 0, 0 among listings in California) are compared with their whole
-group. Points whose coordinates are not a valid position on the grid
-(latitude beyond +-90, longitude beyond +-170) are candidates of every
-point of their group.
+Positions are points on the unit sphere in three dimensions, where the
+straight line between two points grows with their great-circle distance. So
+swapped or zero coordinates need no special case. Space is cut into cubic
+cells at many levels, each half as wide as those of the level above.
+
+1. Each place looks into the smallest of its cells that holds enough points.
+   The k-th nearest there bounds how far away the answer can be.
+2. It then looks into the 3 x 3 x 3 cells around it on the finest level whose
+   cells are at least that wide, which hold the answer.
+
+Dense places so search small cells and lonely ones large cells, and the pairs
+compared grow in line with the points.
 """
 
 from __future__ import annotations
@@ -18,8 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingflow.operators.materialize import shared
+
 EARTH_RADIUS_KM = 6371.0088
-GRID_DEGREES = [0.02, 0.1, 0.5, 2.5, 12.5]
+#: The finest cells are about 80 centimetres wide.
+LEVELS = 24
+_CELL = ["cell_x", "cell_y", "cell_z"]
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -30,103 +36,57 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def _grid_ok(lat: Column, lon: Column) -> Column:
-    return (F.abs(lat) <= 90) & (F.abs(lon) <= 170)
-
-
-def _guard_km(lat: Column, lon: Column, cy: Column, cx: Column, s: float) -> Column:
-    """Lower bound on the distance from (lat, lon) to any point outside the
-    3 x 3 block of cells around cell (cy, cx) of size `s` degrees."""
-    lat_lo, lat_hi = (cy - 1) * s, (cy + 2) * s
-    lon_lo, lon_hi = (cx - 1) * s, (cx + 2) * s
-    a = F.least(lat - lat_lo, lat_hi - lat)
-    b = F.least(lon - lon_lo, lon_hi - lon)
-    by_lat = F.radians(a) * EARTH_RADIUS_KM
-    cos_min = F.when((lat_lo >= -90) & (lat_hi <= 90),
-                     F.least(F.cos(F.radians(lat_lo)), F.cos(F.radians(lat_hi)))).otherwise(F.lit(0.0))
-    h = F.cos(F.radians(lat)) * cos_min * F.pow(F.sin(F.radians(b) / 2), 2)
-    by_lon = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), F.greatest(F.lit(0.0), h))))
-    return F.least(by_lat, by_lon)
-
-
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("id").orderBy("distance_km", "comp_id")
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
-def k_nearest(points: DataFrame, group: list[str], k: int = 5,
-              grids: list[float] = GRID_DEGREES, direct_pairs: int = 20_000_000) -> DataFrame:
-    """For each row of `points` (id, lat, lon and the `group` columns, ids
-    unique), its `k` nearest other points of the same group: id, rank,
-    comp_id, distance_km, ordered by distance then comp_id.
-
-    Each grid level is one pass over the points still pending. The pending
-    set is checkpointed into the session's checkpoint folder at every level,
-    which keeps each level's plan flat and lets a lost executor's work be
-    re-read rather than recomputed. The loop stops as soon as the pending
-    points can be compared with their whole groups in at most
-    `direct_pairs` distance computations in total (always exact).
-    """
-    from pyspark import StorageLevel
-
-    from listingflow.streaming.runtime import work_root
-
-    work_root(points.sparkSession)
-    sizes = points.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    pts = points.join(sizes, group).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = _grid_ok(F.col("lat"), F.col("lon"))
-    wild = pts.where(~valid).select(*group, F.col("id").alias("comp_id"), F.col("lat").alias("clat"),
-                                    F.col("lon").alias("clon"))
-    done = [_final_pairs(pts.where(~valid), pts, group, k)]
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    pending = pts.where(valid).checkpoint()
-    if _direct_cost(pending) <= direct_pairs:
-        grids = []
-    for s in grids:
-        cy, cx = F.floor(F.col("lat") / s), F.floor(F.col("lon") / s)
-        q = pending.withColumn("cy", cy).withColumn("cx", cx)
-        near = q.select("id", *group, "lat", "lon", F.explode(offsets).alias("o"), "cy", "cx").select(
-            "id", *group, "lat", "lon", (F.col("cy") + F.col("o.dy")).alias("ny"),
-            (F.col("cx") + F.col("o.dx")).alias("nx"))
-        cells = pts.where(valid).select(*group, F.col("id").alias("comp_id"), F.col("lat").alias("clat"),
-                                        F.col("lon").alias("clon"), cy.alias("ny"), cx.alias("nx"))
-        in_block = near.join(cells, [*group, "ny", "nx"]).drop("ny", "nx")
-        wildcards = q.select("id", *group, "lat", "lon").join(wild, group)
-        cand = in_block.unionByName(wildcards).where(F.col("id") != F.col("comp_id"))
-        cand = cand.withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("clat"), F.col("clon")))
-        cand = cand.select("id", "comp_id", "distance_km").persist(StorageLevel.MEMORY_AND_DISK)
-        seen = cand.groupBy("id").agg(F.count(F.lit(1)).alias("_seen"))
-        top = _ranked(cand, k)
-        kth = top.groupBy("id").agg(F.max("distance_km").alias("_kth"), F.count(F.lit(1)).alias("_got"))
-        status = q.select("id", "_n", _guard_km(F.col("lat"), F.col("lon"), F.col("cy"), F.col("cx"), s)
-                          .alias("_guard")).join(seen, "id", "left").join(kth, "id", "left")
-        # A point with no candidate yet has null counts: never final.
-        final = F.coalesce(((F.col("_got") >= k) & (F.col("_kth") < F.col("_guard"))) | (
-            F.coalesce(F.col("_seen"), F.lit(0)) >= F.col("_n") - 1), F.lit(False))
-        status = status.select("id", final.alias("_final")).persist(StorageLevel.MEMORY_AND_DISK)
-        done.append(top.join(status.where("_final").select("id"), "id"))
-        pending = pending.join(status.where("not _final").select("id"), "id").checkpoint()
-        if _direct_cost(pending) <= direct_pairs:
-            break
-    done.append(_final_pairs(pending, pts, group, k))
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out.select("id", "rank", "comp_id", "distance_km")
-
-
-def _direct_cost(pending: DataFrame) -> int:
-    """Distance computations needed to compare every pending point with its
-    whole group."""
-    return pending.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
-
-
-def _final_pairs(queries: DataFrame, pts: DataFrame, group: list[str], k: int) -> DataFrame:
-    """Compare each query point with its whole group (the last resort)."""
-    others = pts.select(*group, F.col("id").alias("comp_id"), F.col("lat").alias("clat"), F.col("lon").alias("clon"))
-    cand = queries.select("id", *group, "lat", "lon").join(others, group).where(F.col("id") != F.col("comp_id"))
-    cand = cand.withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("clat"), F.col("clon")))
-    return _ranked(cand.select("id", "comp_id", "distance_km"), k)
-
-
+def _with_cell(placed: DataFrame) -> DataFrame:
+    """`placed` (x, y, z, level) with the cell of its level that holds it."""
+    return placed.withColumns({name: F.floor((F.col(axis) + 1) / 2 * F.pow(F.lit(2.0), F.col("level")))
+                               for name, axis in zip(_CELL, "xyz")})
+
+
+def _first(pairs: DataFrame, key: list[str], n: int) -> DataFrame:
+    """The `n` nearest of each key's pairs, with their `rank`."""
+    nearest_first = Window.partitionBy(*key).orderBy("distance_km", "comp_id")
+    return pairs.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= n)
+
+
+def candidate_pairs(points: DataFrame, group: list[str], k: int) -> DataFrame:
+    """For each distinct place (`group`, lat, lon) of `points`, candidates
+    (comp_id, distance_km) that include its `k` + 1 nearest points, those at
+    the place itself among them. Of the points at one place only the `k` + 1
+    with the smallest ids can matter."""
+    place = [*group, "lat", "lon"]
+    phi, lam = F.radians("lat"), F.radians("lon")
+    by_id = Window.partitionBy(*place).orderBy("id")
+    few = shared(points.select("id", *place, F.row_number().over(by_id).alias("nth")).where(F.col("nth") <= k + 1)
+                 .withColumns({"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}))
+    on_levels = _with_cell(few.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))))
+    cell = [*group, "level", *_CELL]
+    others = on_levels.select(*cell, F.col("id").alias("comp_id"), F.col("lat").alias("comp_lat"), F.col("lon").alias("comp_lon"))
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("comp_lat"), F.col("comp_lon")).alias("distance_km")
+
+    sparse = on_levels.groupBy(*cell).agg(F.count("*").alias("held")).where(F.col("held") <= k)
+    first_sparse = F.min(F.when(F.col("held").isNotNull(), F.col("level")))
+    axes = ["x", "y", "z"]
+    own = (on_levels.where("nth = 1").join(sparse, cell, "left").groupBy(*place, *axes)
+           .agg(F.greatest(F.coalesce(first_sparse, F.lit(LEVELS + 1)) - 1, F.lit(0)).alias("level")))
+    inside = _with_cell(own).join(others, cell).select(*place, *axes, "comp_id", distance)
+    # A little more than the distance, so that rounding cannot lose a neighbour.
+    reach = F.max(F.when(F.col("rank") == k + 1, F.col("distance_km"))) / EARTH_RADIUS_KM * (1 + 1e-6) + 1e-12
+    finest = F.coalesce(F.floor(1 - F.log2(reach)), F.lit(0))
+    searches = (_first(inside, place, k + 1).groupBy(*place, *axes)
+                .agg(F.greatest(F.least(finest, F.lit(LEVELS)), F.lit(0)).cast("int").alias("level")))
+
+    around = _with_cell(searches).select(*place, "level", *_CELL)
+    for name in _CELL:
+        around = around.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
+    return around.join(others, cell).select(*place, "comp_id", distance)
+
+
+def k_nearest(points: DataFrame, group: list[str], k: int = 5) -> DataFrame:
+    """For each row of `points` (id, lat, lon and the `group` columns, none of
+    them null, ids unique), its `k` nearest other points of the same group:
+    id, rank, comp_id, distance_km, ordered by distance then comp_id. A group
+    with fewer others gives all of them."""
+    place = [*group, "lat", "lon"]
+    nearest = _first(candidate_pairs(points, group, k), place, k + 1).drop("rank")
+    pairs = points.select("id", *place).join(nearest, place).where("id != comp_id")
+    return _first(pairs, ["id"], k).select("id", "rank", "comp_id", "distance_km")

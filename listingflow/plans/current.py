@@ -253,21 +253,32 @@ def comparable_listings(spark: SparkSession, base: str, k: int = 5) -> DataFrame
     return out.select(F.col("id").alias("zpid"), "rank", F.col("comp_id").alias("comp_zpid"), "distance_km")
 
 
-def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
-    """Groups of current listings under different ids that describe the same
-    property: same canonical city and ZIP code, house number, bedroom count
-    and a street name that sounds alike (Soundex of its first word), so
-    re-typed or re-brokered copies fall together. One row per group of two
-    or more listings, with their ids, brokers and addresses."""
-    df = _canonical(spark, base, "streetAddress", "zipcode", "bedrooms", "brokerName", "price").where(
-        F.col("streetAddress").isNotNull() & F.col("city").isNotNull())
-    street = F.trim(F.lower(F.regexp_replace("streetAddress", r"\s+", " ")))
-    number = F.regexp_extract(street, r"^(\d+)\s", 1)
-    name = F.regexp_extract(street, r"^\d+\s+([^\s]+)", 1)
-    keyed = df.where(number != "").select(
-        "zpid", "city", "zipcode", "bedrooms", "brokerName", "streetAddress", "price",
-        number.alias("house_number"), F.soundex(name).alias("street_sound"))
-    groups = keyed.groupBy("city", "zipcode", "house_number", "street_sound", "bedrooms").agg(
+#: Abbreviations in street names and what they stand for.
+STREET_WORDS = {
+    "n": "north", "s": "south", "e": "east", "w": "west",
+    "ave": "avenue", "blvd": "boulevard", "cir": "circle", "ct": "court", "dr": "drive", "hwy": "highway",
+    "ln": "lane", "pkwy": "parkway", "pl": "place", "rd": "road", "st": "street", "ter": "terrace",
+}
+
+
+def same_property_groups(listings: DataFrame) -> DataFrame:
+    """Groups of two or more `listings` (zpid, city, zipcode, streetAddress,
+    brokerName, price) that describe the same property: same city, ZIP code
+    and house number, and street names that agree word by word once
+    abbreviations are written out, by sound (Soundex), so small misspellings
+    do not part them. A letter after the house number, punctuation, case and
+    spacing do not count; the kind of street does. Listings without a city or
+    a numbered address are in no group; a missing ZIP code matches only
+    another missing one."""
+    street = F.trim(F.regexp_replace(F.lower("streetAddress"), r"[\s.,]+", " "))
+    numbered = r"^(\d+)[a-z]? (.+)$"
+    written_out = F.create_map(*[F.lit(w) for pair in STREET_WORDS.items() for w in pair])
+    sounds = F.transform(F.split(F.regexp_extract(street, numbered, 2), " "),
+                         lambda w: F.soundex(F.coalesce(F.try_element_at(written_out, w), w)))
+    keyed = listings.where(F.col("city").isNotNull() & street.rlike(numbered)).select(
+        "zpid", "city", "zipcode", "brokerName", "streetAddress", "price",
+        F.regexp_extract(street, numbered, 1).alias("house_number"), F.array_join(sounds, " ").alias("street_sound"))
+    groups = keyed.groupBy("city", "zipcode", "house_number", "street_sound").agg(
         F.array_sort(F.collect_set("zpid")).alias("zpids"),
         F.array_sort(F.collect_set("brokerName")).alias("brokers"),
         F.array_sort(F.collect_set("streetAddress")).alias("addresses"),
@@ -275,6 +286,13 @@ def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
     return groups.withColumn("listings", F.size("zpids")).where(F.col("listings") >= 2)
 
 
+def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Current listings under different ids that describe the same property,
+    re-typed or by another broker: one row per group, with ids, brokers and
+    addresses."""
+    return same_property_groups(_canonical(spark, base, "streetAddress", "zipcode", "brokerName", "price"))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views under
 # their names, on the same independent decode as the statistics jobs; tests
 # compare `listing_latest_state` with it.

@@ -128,3 +128,16 @@ def test_address_duplicates_law(spark):
     keys = [r[0] for r in df.select(caseless_key_udf(F.col("s"))).collect()]
     assert keys[0] == keys[1] == "1 main st" and keys[3] is None
     assert keys[2] == ref.caseless_key("1 Main St́")
+
+
+def test_same_property_groups(spark):
+    """Addresses and brokers made up for the test."""
+    rows = [("1", "Salem", "1", "12 N Oak Ave", "a", 1.0), ("2", "Salem", "1", " 12A north  Oake AVENUE", "b", 2.0),
+            ("3", "Salem", "1", "12 N Oak St", "a", 1.0), ("4", "Salem", "2", "12 N Oak Ave", "a", 1.0),
+            ("5", "Salem", "1", "14 N Oak Ave", "a", 1.0), ("6", "Salem", "1", None, "a", 1.0),
+            ("7", None, "1", "12 N Oak Ave", "a", 1.0), ("8", "Salem", "1", "Oak", None, None)]
+    listings = spark.createDataFrame(
+        rows, "zpid string, city string, zipcode string, streetAddress string, brokerName string, price double")
+    got = current.same_property_groups(listings).collect()
+    assert [(r["zpids"], r["brokers"], r["min_price"], r["max_price"], r["listings"]) for r in got] == [
+        (["1", "2"], ["a", "b"], 1.0, 2.0, 2)]

@@ -111,12 +111,3 @@ def test_city_rank_by_price(spark, base):
         higher = sorted({round(x, 6) for (h2, _), x in avgs.items() if h2 == h and round(x, 6) > round(a, 6)})
         want.append((h, c, len(groups[(h, c)]), a, len(higher) + 1))
     same_table(rows_of(statistics.city_rank_by_price(spark, base)), want, 2)
-
-
-def test_comparable_listings_grid_path(spark, base, monkeypatch):
-    """The same comparables when every point goes through the grid levels."""
-    from listingflow.operators import nearest
-
-    original = nearest.k_nearest
-    monkeypatch.setattr(nearest, "k_nearest", lambda *a, **kw: original(*a, **dict(kw, direct_pairs=0)))
-    test_comparable_listings_brute_force(spark, base)
