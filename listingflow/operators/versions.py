@@ -62,3 +62,19 @@ def previous_version(
     prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_carry"))
     out = out.withColumn("_prev", prev)
     return out.select(*df.columns, *[F.col("_prev").getField(v).alias(prefix + v) for v in values])
+
+
+#: What makes messages copies of each other: the key, and the payload by
+#: digest and length, so that payloads are not shuffled.
+COPY_KEY = ["key", "payload_sha256", "payload_bytes"]
+
+
+def message_copies(feed: DataFrame) -> DataFrame:
+    """One row per group of messages with equal key and payload bytes (null
+    keys equal): `COPY_KEY`, the position and time of the earliest copy by
+    broker time, partition and offset, and the number of `copies`. Messages
+    without a payload are left out. Works on a table and on a stream."""
+    digests = [F.col("key"), F.sha2("value", 256).alias("payload_sha256"), F.length("value").alias("payload_bytes")]
+    first = feed.where(F.col("value").isNotNull()).groupBy(*digests).agg(
+        F.min(F.struct("broker_ts", "partition", "offset", "topic")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return first.select(*COPY_KEY, "first.topic", "first.partition", "first.offset", "first.broker_ts", "copies")

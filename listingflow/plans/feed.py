@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.decode import decode_feed, field_list
+from listingflow.operators.payload_checks import reject_reason
 from listingflow.operators.versions import latest_versions
+from listingflow.schema import ENVELOPE_COLUMNS
 from listingflow.sources import tables
+from listingflow.streaming.runtime import new_run_dir
 
 
 def decoded_feed(spark: SparkSession, base: str, *fields: str, keep: list[str] | None = None) -> DataFrame:
@@ -37,25 +41,23 @@ def decode_feed_to_table(spark: SparkSession, base: str) -> DataFrame:
     return decoded_feed(spark, base)
 
 
-def write_clean_and_quarantine(spark: SparkSession, base: str, clean_path: str, quarantine_path: str) -> None:
-    """Split the topic: messages that decode to a listing with an event time
-    and an id go to the clean listing table, the rest to the quarantine with
-    the first reason they fail. Bad messages never stop the job. Both
-    paths must be new."""
-    from pyspark.sql import functions as F
+def write_clean_and_quarantine(messages: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Split topic messages: those that decode to a listing with an event
+    time and an id go to the clean listing table, the rest to the quarantine
+    with the first reason they fail and their raw payload. Bad messages never
+    stop the job. Both paths must be new."""
+    checked = reject_reason(messages).select(*ENVELOPE_COLUMNS, "value", "reason")
+    checked.where("reason is not null").select(
+        *ENVELOPE_COLUMNS, "reason", F.col("value").alias("payload")).write.parquet(quarantine_path)
+    decode_feed(checked.where("reason is null")).write.parquet(clean_path)
 
-    from listingflow.operators.payload_checks import reject_reason
-    from listingflow.schema import FIELD_NAMES
 
-    checked = reject_reason(tables.feed_messages(spark, base))
-    bad = checked.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "broker_ts", "reason", F.col("value").alias("payload"))
-    bad.write.parquet(quarantine_path)
-    good = decode_feed(tables.feed_messages(spark, base))
-    ok = checked.where(F.col("reason").isNull()).select("topic", "partition", "offset")
-    good.join(ok, ["topic", "partition", "offset"], "left_semi").select(
-        "topic", "partition", "offset", "broker_ts", *[F.col(f"`{f}`") for f in FIELD_NAMES]
-    ).write.parquet(clean_path)
+def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Write the topic's clean listing table and its quarantine; returns the
+    quarantine as read back."""
+    run = new_run_dir(spark, "quarantine-bad-messages")
+    write_clean_and_quarantine(tables.feed_messages(spark, base), f"{run}/clean", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under

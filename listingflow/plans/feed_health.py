@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.times import utc_date, utc_hour_start, utc_minute_start, utc_timestamp
 from listingflow.operators.cities import with_canonical_city
-from listingflow.operators.payload_checks import is_object_text, reject_reason, with_payload_checks
+from listingflow.operators.payload_checks import is_object_text, with_payload_checks
 from listingflow.plans.feed import decoded_feed
 from listingflow.plans.statistics import DECODED_LISTINGS_SQL
 from listingflow.schema import FIELD_NAMES
@@ -234,32 +234,6 @@ def field_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return counts.orderBy("_pos").select(names.alias("field"), *FIELD_OUTCOMES)
 
 
-def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Messages kept out of the listing table, each with the first reason
-    it fails and its raw payload."""
-    df = reject_reason(tables.feed_messages(spark, base))
-    return df.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "broker_ts", "reason", F.col("value").alias("payload"))
-
-
-def dedup_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Producer retries removed: one row per group of messages with equal key
-    and payload bytes (null keys equal), the earliest copy by broker time,
-    partition and offset, with the group's size. Copies are grouped on the
-    key and a SHA-256 digest and length of the payload, so payloads are not
-    shuffled."""
-    feed = tables.feed_messages(spark, base).where(F.col("value").isNotNull())
-    return dedup_messages(feed)
-
-
-def dedup_messages(feed: DataFrame) -> DataFrame:
-    digest = [F.col("key"), F.sha2(F.col("value"), 256).alias("_sha"), F.length("value").alias("_len")]
-    first = feed.groupBy(*digest).agg(
-        F.min(F.struct("broker_ts", "partition", "offset", "topic")).alias("_f"),
-        F.count(F.lit(1)).alias("copies"))
-    return first.select("_f.topic", "_f.partition", "_f.offset", "_f.broker_ts", "copies")
-
-
 def city_name_normalization(spark: SparkSession, base: str) -> DataFrame:
     """Every raw city spelling in the feed with its message count and the
     canonical city it maps to (null when none matches). Spellings are

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.operators import listings_table as lt
+from listingflow.operators.materialize import shared
 from listingflow.sources import tables
+from listingflow.streaming.runtime import new_run_dir
 
 
 def listing_invariant_check(spark: SparkSession, base: str) -> DataFrame:
@@ -14,17 +16,22 @@ def listing_invariant_check(spark: SparkSession, base: str) -> DataFrame:
     return lt.invariant_counts(tables.listing_source(spark, base))
 
 
-def validate_listing_source(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct typed rows with their number of copies and validation status."""
-    return lt.validate_rows(tables.listing_source(spark, base)).select("zpid", "event_time", "copies", "status")
-
-
-def write_validated(spark: SparkSession, base: str, clean_path: str, quarantine_path: str) -> None:
-    """Write each distinct valid row once to the clean table and the failing
-    rows, with their status, to the quarantine. Both paths must be new."""
-    checked = lt.validate_rows(tables.listing_source(spark, base))
+def write_validated(source: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write each distinct valid row of the typed table once to the clean
+    table and the failing rows, with their status, to the quarantine. Both
+    paths must be new. Returns all distinct rows with copies and status."""
+    checked = shared(lt.validate_rows(source))
     checked.where("status = 'ok'").drop("status", "copies").write.parquet(clean_path)
     checked.where("status <> 'ok'").write.parquet(quarantine_path)
+    return checked
+
+
+def validate_listing_source(spark: SparkSession, base: str) -> DataFrame:
+    """Write the clean table and the quarantine; returns the distinct typed
+    rows with their number of copies and validation status."""
+    run = new_run_dir(spark, "validate-listing-source")
+    checked = write_validated(tables.listing_source(spark, base), f"{run}/clean", f"{run}/quarantine")
+    return checked.select("zpid", "event_time", "copies", "status")
 
 
 def derive_listing_fields(spark: SparkSession, base: str, url_prefix: str = lt.DEFAULT_URL_PREFIX) -> DataFrame:

@@ -8,6 +8,8 @@ Both yield topic, partition, offset, broker_ts, key and value.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +47,15 @@ def read_topic(
     )
 
 
+def starting_offsets(positions: DataFrame) -> str:
+    """`positions` (topic, partition, start_offset; one row per partition) as
+    the per-partition JSON that `read_topic` starts from."""
+    offsets: dict[str, dict[str, int]] = {}
+    for row in positions.select("topic", "partition", "start_offset").collect():
+        offsets.setdefault(row["topic"], {})[str(row["partition"])] = row["start_offset"]
+    return json.dumps(offsets)
+
+
 def read_feed_files(
     spark: SparkSession,
     folder: str,

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from listingflow.functions.payloads import one_line
 from listingflow.functions.times import utc_ymd
 from listingflow.operators.decode import decode_feed, decode_lines, field_list
 from listingflow.operators.payload_checks import json_lines, with_payload_checks
 from listingflow.operators.stats import STAT_COLUMNS, STAT_FIELDS, group_stats, window_stats
+from listingflow.operators.versions import COPY_KEY, message_copies
 from listingflow.schema import ARCHIVE_SCHEMA
 from listingflow.sources.topic import read_feed_files, stream_table
 from listingflow.streaming.runtime import await_query, new_run_dir, run_to_parquet, state_partitions
@@ -44,6 +46,12 @@ def index_documents(stats: DataFrame) -> DataFrame:
     return stats.select(document_id().alias("doc_id"), *WINDOW_COLUMNS)
 
 
+def _start(writer: DataStreamWriter, checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
+    """Start a query that ends with the input available now, or keeps running."""
+    writer = writer.option("checkpointLocation", checkpoint).queryName(name)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def _append_windows(spark: SparkSession, base: str, name: str, duration: str, slide: str | None = None) -> DataFrame:
     run = new_run_dir(spark, name)
     stats = city_window_stats(feed_stream(spark, base), duration, slide, "1 minute")
@@ -75,12 +83,10 @@ def city_minute_stats_to_index(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/index")
 
 
-def _console_query(stats: DataFrame, run: str, name: str, echo: bool):
+def _console_query(stats: DataFrame, run: str, name: str, echo: bool, available_now: bool = True):
     sink = SnapshotSink(f"{run}/console", echo=echo)
-    q = (stats.writeStream.outputMode("complete").foreachBatch(sink)
-         .option("checkpointLocation", f"{run}/console-checkpoint").queryName(name)
-         .trigger(availableNow=True).start())
-    return q, sink
+    writer = stats.writeStream.outputMode("complete").foreachBatch(sink)
+    return _start(writer, f"{run}/console-checkpoint", name, available_now), sink
 
 
 def city_minute_stats_console(spark: SparkSession, base: str, echo: bool = True) -> DataFrame:
@@ -95,18 +101,27 @@ def city_minute_stats_console(spark: SparkSession, base: str, echo: bool = True)
     return sink.read(spark).select(*WINDOW_COLUMNS)
 
 
+def start_fan_out(feed: DataFrame, run: str, echo: bool = True, index: str | None = None,
+                  es_options: dict[str, str] | None = None, available_now: bool = True):
+    """Start two queries over one topic stream, each with its own checkpoint
+    under `run`: finished windows to the search index (`run`/index without an
+    index name) and the running table to the console. Returns the queries, to
+    wait for with `run_together`, and the console's sink."""
+    with state_partitions(feed.sparkSession):
+        index_q = write_index(index_documents(city_window_stats(feed)), f"{run}/index-checkpoint", "fan_out_index",
+                              index=index, path=None if index else f"{run}/index", es_options=es_options,
+                              available_now=available_now)
+        console_q, sink = _console_query(city_window_stats(feed, watermark=None), run, "fan_out_console", echo, available_now)
+    return [index_q, console_q], sink
+
+
 def city_stats_fan_out(spark: SparkSession, base: str, echo: bool = False) -> DataFrame:
-    """One job, two streaming queries over the same topic: finished windows
-    to the search index and the running table to the console, each with its
-    own checkpoint. The job waits on both; when either fails the other is
-    stopped and the job fails. Returns both sinks' rows tagged by sink."""
+    """The fan-out over the topic's export up to its end. The job waits on
+    both queries; when either fails the other is stopped and the job fails.
+    Returns both sinks' rows tagged by sink."""
     run = new_run_dir(spark, "city-stats-fan-out")
-    with state_partitions(spark):
-        index_q = write_index(index_documents(city_window_stats(feed_stream(spark, base))),
-                              f"{run}/index-checkpoint", "fan_out_index", path=f"{run}/index", available_now=True)
-        console_q, sink = _console_query(city_window_stats(feed_stream(spark, base), watermark=None), run,
-                                         "fan_out_console", echo)
-        run_together(spark, [index_q, console_q])
+    queries, sink = start_fan_out(feed_stream(spark, base), run, echo)
+    run_together(spark, queries)
     index_rows = spark.read.parquet(f"{run}/index").select(F.lit("index").alias("sink"), *WINDOW_COLUMNS)
     console_rows = sink.read(spark).select(F.lit("console").alias("sink"), *WINDOW_COLUMNS)
     return index_rows.unionByName(console_rows)
@@ -198,41 +213,59 @@ def listing_latest_state(spark: SparkSession, base: str) -> DataFrame:
     return table.read(spark).select("zpid", *LATEST_STATE_FIELDS, "versions")
 
 
-def tail_records(spark: SparkSession, base: str, sink: str = "parquet") -> DataFrame:
-    """Every topic message decoded without a schema (one line of JSON text,
-    or null with is_valid false) appended to an inspection sink: 'console',
-    'memory' or, by default, a parquet folder that is returned."""
+def start_tail(feed: DataFrame, run: str, rows_shown: int = 20, available_now: bool = True) -> StreamingQuery:
+    """Start passing every message of a topic stream, decoded without a
+    schema (one line of JSON text, or null with is_valid false), to the
+    operators: each trigger's messages are kept under `run`/messages and the
+    first `rows_shown` are printed. Without `available_now` it keeps
+    running; restarted on the same `run` it goes on where it stopped."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        path = f"{run}/messages/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        batch.sparkSession.read.parquet(path).show(rows_shown, truncate=False)
+
+    return _start(json_lines(feed).writeStream.foreachBatch(show), f"{run}/checkpoint", "tail_records", available_now)
+
+
+def tail_records(spark: SparkSession, base: str) -> DataFrame:
+    """Tail the topic's export up to its end; returns every message shown or
+    kept."""
     run = new_run_dir(spark, "tail-records")
-    rows = json_lines(feed_stream(spark, base))
-    if sink in ("console", "memory"):
-        q = (rows.writeStream.format(sink).outputMode("append").queryName("tail_records")
-             .option("checkpointLocation", f"{run}/checkpoint").option("truncate", "false")
-             .trigger(availableNow=True).start())
-        await_query(q)
-        return spark.table("tail_records") if sink == "memory" else rows.sparkSession.createDataFrame([], rows.schema)
-    run_to_parquet(rows, f"{run}/out", f"{run}/checkpoint", "tail_records")
-    return spark.read.parquet(f"{run}/out")
+    feed = feed_stream(spark, base)
+    await_query(start_tail(feed, run))
+    return spark.read.schema(json_lines(feed).schema).parquet(f"{run}/messages/batch=*")
+
+
+def dedup_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Producer retries removed, as a stream: one row per group of messages
+    with equal key and payload, the earliest copy with the group's size. A
+    later copy updates the row of its group."""
+    run = new_run_dir(spark, "dedup-feed")
+    table = UpsertTable(f"{run}/table", COPY_KEY)
+    copies = message_copies(feed_stream(spark, base))
+    with state_partitions(spark):
+        await_query(_start(copies.writeStream.outputMode("update").foreachBatch(table), f"{run}/checkpoint", "dedup_feed"))
+    return table.read(spark).drop(*COPY_KEY)
 
 
 def archive_streams(feed: DataFrame, path: str, rejects_path: str, checkpoint_root: str,
-                    partition_time: str = "broker_ts"):
+                    partition_time: str = "broker_ts", available_now: bool = True):
     """Start the archiving queries: every valid message as one JSON line in
     year=/month=/day= folders of `partition_time` (UTC), and every invalid
     one to the rejects folder with its position and raw payload. File sinks
     commit each batch once, so restarts neither lose nor repeat messages,
-    and a trigger without data writes no file."""
+    and a trigger without data writes no file. Without `available_now` they
+    keep running."""
     checked = with_payload_checks(feed)
     ts = F.col(partition_time)
     good = checked.where("_valid").select(
         one_line(F.col("_text")).alias("value"),
         *utc_ymd(ts))
     bad = checked.where("not _valid").select("topic", "partition", "offset", F.col("value").alias("payload"))
-    archive_q = (good.writeStream.format("text").outputMode("append").partitionBy("year", "month", "day")
-                 .option("path", path).option("checkpointLocation", f"{checkpoint_root}/archive")
-                 .queryName("archive_records").trigger(availableNow=True).start())
-    rejects_q = (bad.writeStream.format("parquet").outputMode("append").option("path", rejects_path)
-                 .option("checkpointLocation", f"{checkpoint_root}/rejects")
-                 .queryName("archive_rejects").trigger(availableNow=True).start())
+    archive_q = _start(good.writeStream.format("text").partitionBy("year", "month", "day").option("path", path),
+                       f"{checkpoint_root}/archive", "archive_records", available_now)
+    rejects_q = _start(bad.writeStream.format("parquet").option("path", rejects_path),
+                       f"{checkpoint_root}/rejects", "archive_rejects", available_now)
     return archive_q, rejects_q
 
 

@@ -21,7 +21,7 @@ def test_dedup_feed(spark, base):
     for ms in groups.values():
         first = min(ms, key=lambda m: (ref.as_utc(m["broker_ts"]), m["partition"], m["offset"]))
         want.append((first["topic"], first["partition"], first["offset"], len(ms)))
-    got = rows_of(feed_health.dedup_feed(spark, base), ["topic", "partition", "offset", "copies"])
+    got = rows_of(jobs.dedup_feed(spark, base), ["topic", "partition", "offset", "copies"])
     assert sorted(got) == sorted(want)
 
 

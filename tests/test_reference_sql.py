@@ -31,10 +31,10 @@ CASES = [
     (current.listing_latest_state, current.LISTING_LATEST_STATE_SQL),
     (jobs.listing_latest_state, current.LISTING_LATEST_STATE_SQL),
     (feed_health.open_house_parse, feed_health.OPEN_HOUSE_PARSE_SQL),
-    (feed_health.dedup_feed, feed_health.DEDUP_FEED_SQL),
+    (jobs.dedup_feed, feed_health.DEDUP_FEED_SQL),
     (jobs.tail_records, feed_health.TAIL_RECORDS_SQL),
     (jobs.archive_topic_by_date, feed_health.ARCHIVE_TOPIC_BY_DATE_SQL),
-    (feed_health.quarantine_bad_messages, feed_health.QUARANTINE_BAD_MESSAGES_SQL),
+    (feed.quarantine_bad_messages, feed_health.QUARANTINE_BAD_MESSAGES_SQL),
     (archive.archive_relayout, archive.ARCHIVE_RELAYOUT_SQL),
     (archive.archive_compaction, archive.ARCHIVE_COMPACTION_SQL),
     (feed_health.late_message_report, feed_health.LATE_MESSAGE_REPORT_SQL),

@@ -4,7 +4,7 @@ import collections
 import math
 import re
 
-from listingflow.plans import current, feed_health, histories
+from listingflow.plans import current, feed, feed_health, histories
 from listingflow.schema import FIELD_NAMES
 from listingflow.streaming import jobs
 from tests import reference as ref
@@ -213,7 +213,7 @@ def test_quarantine_reasons(spark, base):
             reason = "no_timestamp" if d["timestamp"] is None else "no_zpid" if d["zpid"] is None else None
         if reason:
             want.append((m["topic"], m["partition"], m["offset"], reason))
-    got = rows_of(feed_health.quarantine_bad_messages(spark, base), ["topic", "partition", "offset", "reason"])
+    got = rows_of(feed.quarantine_bad_messages(spark, base), ["topic", "partition", "offset", "reason"])
     assert sorted(got) == sorted(want)
 
 

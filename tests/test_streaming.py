@@ -3,14 +3,19 @@ results."""
 
 import collections
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from listingflow.plans import statistics
+from listingflow.plans.feed import write_clean_and_quarantine
+from listingflow.plans.source_table import write_validated
 from listingflow.sources.tables import read_table
+from listingflow.sources.topic import starting_offsets
 from listingflow.streaming import jobs, listing_streams
 from listingflow.streaming.runtime import await_query
 from tests import reference as ref
+from tests.conftest import data_dir
 from tests.helpers import rows_of, same_table
 from tests.test_statistics import _decoded, _measures
 
@@ -181,3 +186,50 @@ def test_price_drops_do_not_depend_on_triggers(spark, base, tmp_path):
     want = listing_streams.price_drop_alerts(spark, base)
     assert sorted(map(tuple, got.read(spark).collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(f"{tmp_path}/run/drops/alerts/*").count() > 0
+
+
+def test_running_jobs_take_messages_that_arrive_later(spark, tmp_path):
+    base, inbox = data_dir("sf0.001"), str(tmp_path / "inbox")
+    messages = read_table(spark, base, "feed_messages")
+    messages.where("offset % 2 = 0").write.parquet(f"{inbox}/first")
+    feed = jobs.feed_stream(spark, inbox, pattern=None)
+    tail = jobs.start_tail(feed, str(tmp_path / "tail"), rows_shown=2, available_now=False)
+    archive = jobs.archive_streams(feed, str(tmp_path / "archive"), str(tmp_path / "rejects"), str(tmp_path / "positions"),
+                                   available_now=False)
+    fan_out, sink = jobs.start_fan_out(feed, str(tmp_path / "fan-out"), echo=False, available_now=False)
+    queries = [tail, *archive, *fan_out]
+    for q in queries:
+        q.processAllAvailable()
+    messages.where("offset % 2 = 1").write.parquet(f"{inbox}/second")
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    total = messages.count()
+    assert spark.read.parquet(str(tmp_path / "tail/messages/batch=*")).count() == total
+    assert spark.read.text(str(tmp_path / "archive")).count() + spark.read.parquet(str(tmp_path / "rejects")).count() == total
+    want = rows_of(statistics.city_minute_stats_batch(spark, base), WCOLS)
+    same_table(rows_of(sink.read(spark), WCOLS), want, 2)
+
+
+def test_starting_offsets(spark):
+    positions = spark.createDataFrame([("a", 0, 5), ("a", 1, 7), ("b", 0, 1)], "topic string, partition int, start_offset long")
+    assert json.loads(starting_offsets(positions)) == {"a": {"0": 5, "1": 7}, "b": {"0": 1}}
+
+
+def test_clean_table_and_quarantine_hold_every_message_once(spark, base, tmp_path):
+    messages = read_table(spark, base, "feed_messages")
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    write_clean_and_quarantine(messages, clean, quarantine)
+    good, bad = spark.read.parquet(clean), spark.read.parquet(quarantine)
+    assert good.where("timestamp is null or zpid is null").count() == 0 and bad.where("reason is null").count() == 0
+    position = ["topic", "partition", "offset"]
+    assert rows_of(good.select(position).union(bad.select(position)).orderBy(position), position) == rows_of(
+        messages.orderBy(position), position)
+
+
+def test_valid_rows_are_written_once(spark, base, tmp_path):
+    source = read_table(spark, base, "listing_source")
+    checked = write_validated(source, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    clean, failing = spark.read.parquet(str(tmp_path / "clean")), spark.read.parquet(str(tmp_path / "quarantine"))
+    assert clean.columns == source.columns and clean.distinct().count() == clean.count()
+    assert clean.count() + failing.count() == checked.count() == source.distinct().count()
