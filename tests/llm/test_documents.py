@@ -110,6 +110,17 @@ def test_shared_lines(spark):
     assert drop_shared_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"), 13).filter("removed_lines > 0").count() == 0
 
 
+def test_short_shared_lines(spark):
+    """Short lines go once they are on twice as many sites as longer ones need."""
+    rows = [(i, f"site{i}", f"Contact us\n\n \t\nown {i}" + "\nand so on" * (i < 19)) for i in range(20)]
+    got = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"), 10).collect()
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in got} == {
+        i: (f"\n \t\nown {i}" + "\nand so on" * (i < 19), 1) for i in range(20)}
+    many = [(i, f"site{i}", "Contact us\nYes" if i < 25 else "Contact us") for i in range(3000)]
+    got = drop_shared_lines(spark.createDataFrame(many, "doc_id long, source string, text string"), 10).collect()
+    assert {r["text"] for r in got} == {"Yes", ""}
+
+
 def test_top_inner_products(spark):
     rnd = random.Random(5)
     rows = [(i, [rnd.randrange(-9, 9) for _ in range(6)]) for i in range(300)] + [(i, [1, 2, 3, 4, 5, 6]) for i in range(300, 340)]
