@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,11 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "sec
              "key": 0.6, "access": 0.4}
 #: A literal is reported when its name's weight times its strength reaches this.
 LEAST_SCORE = 0.5
-_HINTS = re.compile("|".join(["pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer"]), re.IGNORECASE)
+# Names may have signs or digits between the letters of a part, as in pass_word.
+_HINTS = re.compile("|".join(r"[0-9_$.-]*".join(part) for part in SENSITIVE))
 _TERM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[A-Za-z0-9_$][A-Za-z0-9_$./+=-]*)"""
 _STATEMENT = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w$.-]{0,99})["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w$.-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
     rf"""(?P<value>{_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""", re.ASCII)
 _ONE_TERM = re.compile(_TERM, re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -62,43 +64,74 @@ def sensitivity(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(p, 0.0) for p in {*parts, *map("".join, zip(parts, parts[1:]))}))
 
 
-def strength(literal: str) -> float:
-    """How much a literal looks generated rather than written, 0 to 1: its
-    bits of entropy against those of 12 random letters and digits, halved
-    without a digit, and nothing for less than 8 characters or with spaces."""
-    if len(literal) < 8 or re.search(r"\s", literal):
+def strength(letters: Counter[str]) -> float:
+    """How much a literal looks generated rather than written, 0 to 1, by how
+    often it has each character: its bits of entropy against those of 12
+    random letters and digits, halved without a digit, and nothing for less
+    than 8 characters or with spaces."""
+    n = sum(letters.values())
+    if n < 8 or any(map(str.isspace, letters)):
         return 0.0
-    n = len(literal)
-    bits = -sum(c * math.log2(c / n) for c in Counter(literal).values())
-    return min(1.0, bits / 36) * (1.0 if re.search(r"\d", literal) else 0.5)
+    bits = -sum(c * math.log2(c / n) for c in letters.values())
+    return min(1.0, bits / 36) * (1.0 if any(map(str.isdecimal, letters)) else 0.5)
 
 
-def assigned_literals(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """(name, value, places of its literals) of every assignment in `text`;
-    names assigned earlier are replaced by what they stand for."""
-    known: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+@dataclass(eq=False)
+class Assigned:
+    """What a name stands for: how often each character is in it, the places
+    of its own literals, and the earlier assignments that it joins."""
+
+    letters: Counter[str] = field(default_factory=Counter)
+    places: list[tuple[int, int]] = field(default_factory=list)
+    earlier: list[Assigned] = field(default_factory=list)
+
+    def add(self, letters: Counter[str]) -> None:
+        """Join a literal. Names that double themselves over and over reach
+        any length; past 1e200 characters only the proportions are kept."""
+        for c, times in letters.items():
+            self.letters[c] += times
+        if sum(self.letters.values()) > 1e200:
+            self.letters = Counter({c: times * 1e-100 for c, times in self.letters.items()})
+
+
+def assigned_literals(text: str) -> Iterator[tuple[str, Assigned]]:
+    """(name, what it stands for) of every assignment in `text`; names
+    assigned earlier refer to what they stood for."""
+    known: dict[str, Assigned] = {}
     for m in _STATEMENT.finditer(text):
-        value, places = "", []
+        value = Assigned()
         for term in _ONE_TERM.finditer(text, m.start("value"), m.end("value")):
             word, quoted = term[0], term[0][0] in "\"'"
             if not quoted and word in known:
-                value, places = value + known[word][0], places + known[word][1]
+                value.add(known[word].letters)
+                value.earlier.append(known[word])
             else:
-                value += word[1:-1] if quoted else word
-                places = [*places, (term.start() + quoted, term.end() - quoted)]
-        if len(places) <= 64:
-            known[m["name"]] = (value, places)
-        yield m["name"], value, places
+                value.add(Counter(word[1:-1] if quoted else word))
+                value.places.append((term.start() + quoted, term.end() - quoted))
+        known[m["name"]] = value
+        yield m["name"], value
+
+
+def literal_places(values: list[Assigned]) -> set[tuple[int, int]]:
+    """The places of all literals that `values` are joined from."""
+    left, seen, places = list(values), set(), set()
+    while left:
+        value = left.pop()
+        if value not in seen:
+            seen.add(value)
+            places.update(value.places)
+            left += value.earlier
+    return places
 
 
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """Every secret in `text` as (start, end, kind), by start and then kind;
     code points, end exclusive."""
     found = plain_spans(text)
-    if _HINTS.search(text):
-        literals = {place for name, value, places in assigned_literals(text)
-                    if (weight := sensitivity(name)) and weight * strength(value) >= LEAST_SCORE for place in places}
-        found += [(start, end, "literal") for start, end in literals]
+    if _HINTS.search(text.lower()):
+        secret = [value for name, value in assigned_literals(text)
+                  if (weight := sensitivity(name)) and weight * strength(value.letters) >= LEAST_SCORE]
+        found += [(start, end, "literal") for start, end in literal_places(secret)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
