@@ -34,6 +34,12 @@ contact {email info (at) shop (dot) example (dot) com} for details.
 her address is {email eva_22 @ example.org}, he said
 ask {email joe.doe at mail7 dot example dot com} and wait
 you can send it to {email k dot weber at example dot de}.
+write to {email ann at example.org} about the keys
+mail {email joe.doe at mail.example.com} or come by
+send it to {email eva_b at example.net} today
+contact {email info at shop.example.com} for details.
+her address is {email tom at example.de}, he said
+you can reach me under {email k.lee at example.net} all day
 call {phone (212) 555-0147} after six
 phone {phone 212-555-0182} or come by
 tel. {phone 030 555 01 22} in the morning
@@ -74,6 +80,12 @@ we met at 9 at the gate of number 12
 the first 100 of 12345678 rows
 lat 52.5200 lon 13.4050 is the centre
 in 2020 , 2021 and 2022 it rose
+have a look at example.org for more
+find the list at www.example.com or ask
+we met at example.net last year
+read more at news.example.org.
+he works at shop.example.com and likes it
+the house is listed at homes.example.org for sale
 @home we say hello
 follow @sam_22 for news
 x = [1, 2, 3, 4, 5, 6] in code
@@ -91,7 +103,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOLD = re.compile(r"[0-9@]|\bdot\b", re.IGNORECASE)
+_TOLD = re.compile(r"[0-9@]|\bdot\b|\bat\W+\w[\w-]*\.\w", re.IGNORECASE)
+#: Words before an address; `ann at example.org` is one after them, and `look at example.org` is none.
+_LEADS = frozenset(("to", "mail", "email", "e-mail", "contact", "is", "ask", "me", "reach"))
 _WORD = re.compile(r"\S+")
 _EDGE = ".,;:!?\"'*$&%#|"
 
@@ -130,15 +144,16 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 @lru_cache(200_000)
 def word_features(word: str) -> tuple[str, ...]:
     """What the model knows of a word: its shape, with letters as a and
-    digits as 9, the same with runs joined, how many digits it has, and the
-    word itself if it spells a sign."""
+    digits as 9, the same with runs joined, how many digits it has, the word
+    itself if it spells a sign, and whether it often leads to an address."""
     core = word.strip(_EDGE)
     shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]", "9", core[:40]))
     short = re.sub("9+", "9", shape)
     digits = sum(c in "0123456789" for c in core[:40])
     told = core.lower().strip("()[]")
     return ("any", f"shape {shape}", f"short {short}", f"digits {min(digits, 17)}",
-            f"word {told}" if told in ("at", "dot") else "plain" if short == "a" else "signs")
+            f"word {told}" if told in ("at", "dot") else "plain" if short == "a" else "signs",
+            *["leads"] * (told.strip(":") in _LEADS))
 
 
 @dataclass(frozen=True)
@@ -248,7 +263,8 @@ def train_tagger(lines: list[tuple[list[str], list[int]]], steps: int = 600, dec
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """(kind, start, end) of what the tagger finds in each text. A line is one
-    sequence; lines without a digit, an @ or the word dot hold no findings."""
+    sequence; lines without a digit, an @, the word dot, or the word at before
+    a dotted name hold no findings."""
     lines = []
     for n, text in enumerate(texts):
         start = 0
