@@ -10,6 +10,7 @@ starting over after the last one.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -121,15 +122,71 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                   taken=F.coalesce("taken", F.lit(0)).cast("long"))
 
 
+def nearest_fill(gap: float, sizes: list[int], counts: list[int]) -> list[int]:
+    """How many documents of each size, largest first, to take for a total near
+    `gap`: those that still fit, or up to some size those and one more, if
+    that comes nearer. There are `counts` of each."""
+    taken, left, best, over = [], gap, gap, None
+    for at, (size, count) in enumerate(zip(sizes, counts)):
+        taken.append(min(count, int(left // size)))
+        left -= taken[-1] * size
+        if taken[-1] < count and size - left < best:
+            best, over = size - left, at
+    return taken if over is None or left <= best else [*taken[:over], taken[over] + 1] + [0] * (len(sizes) - over - 1)
+
+
+def whole_copies(sized: DataFrame) -> DataFrame:
+    """How many `copies` of each document of `sized` (doc_id, site, size,
+    content, source) the mix takes: site, id, content, copies.
+
+    Documents taken in part are first left out, or taken whole (`up`). Either
+    way, the source then gets further documents or loses some, and the way
+    that ends nearer to its target holds. Rows that repeat are taken equally
+    often."""
+    share = F.avg(F.col("taken") / F.col("size"))
+    docs = shared(mix_sources(sized).filter("size > 0").groupBy("site", F.col("doc_id").alias("id"), "content").agg(
+        F.sum("size").alias("words"), F.floor(share).alias("least"), F.ceil(share).alias("most"),
+        F.max("target").alias("target"), F.max(F.col("target") / F.col("source_size")).alias("laps")))
+    copies = F.when(F.col("up"), F.col("most")).otherwise(F.col("least"))
+    gap_after = F.max("target") - F.sum(F.col("least") * F.col("words")), F.max("target") - F.sum(F.col("most") * F.col("words"))
+    gaps = shared(docs.groupBy("site").agg(F.array(*(F.struct(F.lit(up).alias("up"), gap.alias("gap"))
+                                                     for up, gap in enumerate(gap_after))).alias("ways"))
+                  .select("site", F.inline("ways")).withColumn("up", F.col("up") == 1))
+    able = F.when(F.col("gap") > 0, copies < F.ceil("laps")).otherwise(copies > F.floor("laps"))
+    spare = docs.join(gaps, "site").filter(able & (F.col("words") < 2 * F.abs("gap")))
+    sizes = gaps.join(spare.groupBy("site", "up", "words").agg(F.count("*").alias("n")), ["site", "up"], "left")
+
+    def fill(ways: pd.DataFrame) -> pd.DataFrame:
+        ends = []
+        for up, way in ways.groupby("up"):
+            gap, some = abs(way["gap"].iloc[0]), way.dropna(subset="words").sort_values("words", ascending=False)
+            words = some["words"].astype("int64").tolist()
+            extra = nearest_fill(gap, words, some["n"].astype("int64").tolist())
+            ends.append((abs(gap - sum(w * n for w, n in zip(words, extra))), up, words, extra))
+        _, up, words, extra = min(ends, key=lambda end: end[:2])
+        picked = [(w, n) for w, n in zip(words, extra) if n] + [(0, 0)]
+        return pd.DataFrame(picked, columns=["words", "extra"]).assign(site=ways["site"].iloc[0], up=up)
+
+    chosen = shared(sizes.groupBy("site").applyInPandas(fill, "words long, extra long, site long, up boolean"))
+    columns = ["site", "id", "content", "copies"]
+    first = docs.join(chosen.filter("extra = 0").select("site", "up"), "site").withColumn("copies", copies).select(columns)
+    among = spare.join(chosen.filter("extra > 0"), ["site", "up", "words"]).select(
+        "site", "id", "content", "extra", F.signum("gap").cast("long").alias("copies"), F.lit(1).alias("one"),
+        F.xxhash64("site", "words").alias("alike"), F.xxhash64("id", "content").alias("shuffle"))
+    changes = with_prefix_sums(among, "alike", ["shuffle"], "one").filter(F.col("position") < F.col("extra")).select(columns)
+    return (first.unionByName(changes).groupBy("site", "id", "content")
+            .agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0"))
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """`docs` as the mix takes them: each row as many times as its words are
-    taken, the one document per source that is taken in part rounded to whole
-    ones. Documents without words are left out."""
-    small = docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("content"))
-    copies = (mix_sources(small).filter("taken > 0").groupBy(F.col("doc_id").alias("id"), "content")
-              .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")).filter("copies > 0"))
-    rows = pack(docs, id=F.col("doc_id"), content=F.xxhash64("text")).alias("d")
-    same = F.col("d.id").eqNullSafe(F.col("c.id")) & (F.col("d.content") == F.col("c.content"))
+    taken, in whole documents that bring each source near its target.
+    Documents without words are left out."""
+    site, content = F.xxhash64("source"), F.xxhash64("text")
+    copies = whole_copies(docs.select("doc_id", "source", word_count().alias("size"), site.alias("site"), content.alias("content")))
+    rows = pack(docs, id=F.col("doc_id"), site=site, content=content).alias("d")
+    same = (F.col("d.id").eqNullSafe(F.col("c.id")) & (F.col("d.content") == F.col("c.content"))
+            & (F.col("d.site") == F.col("c.site")))
     repeated = rows.join(shared(copies).alias("c"), same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return unpack(repeated, docs.columns)
 

@@ -101,6 +101,17 @@ def test_mix(spark):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_whole_documents_meet_the_targets(spark):
+    """Also where one long document holds most of a source."""
+    rows = [(0, "a", 9000)] + [(i, "a", 20 + i % 7) for i in range(1, 400)] + [(i, "b", 30 + i % 11) for i in range(400, 500)]
+    docs = spark.createDataFrame([(i, s, " ".join(["w"] * n)) for i, s, n in rows] + [(499, "b", "w " * 33)] * 2, "doc_id long, source string, text string")
+    target = {r["source"]: r["target"] for r in mix_sources(docs.withColumn("size", word_count())).collect()}
+    words = collections.Counter()
+    for r in mixed_documents(docs).collect():
+        words[r["source"]] += len(r["text"].split())
+    assert all(abs(words[s] - target[s]) <= 20 for s in "ab")
+
+
 def test_shared_lines(spark):
     notice = "Read our notice on cookies here"
     rows = [(i, f"site{i}", f"{notice}\nown line number {i} of this site\nshort") for i in range(12)] + [(50, None, None)]
