@@ -106,7 +106,8 @@ def batch_folders(spark: SparkSession, path: str) -> list[int]:
 class SnapshotSink:
     """foreachBatch sink for complete mode: every trigger's full result is
     written as a new snapshot; readers take the newest. With `echo`, the
-    snapshot is also printed in full, cells not truncated."""
+    snapshot is also printed in full, a row per line and cells not truncated;
+    the driver holds one partition of it at a time."""
 
     def __init__(self, path: str, echo: bool = False, stream=None):
         self.path = path.rstrip("/")
@@ -117,10 +118,11 @@ class SnapshotSink:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
         if self.echo:
             snap = df.sparkSession.read.parquet(f"{self.path}/batch={batch_id}")
-            n = snap.count()
             out = self.stream or sys.stdout
             print(f"Batch: {batch_id}", file=out)
-            print(snap._jdf.showString(max(n, 1), 0, False), file=out)
+            print(*snap.columns, sep=" | ", file=out)
+            for row in snap.select([snap[f"`{c}`"].cast("string") for c in snap.columns]).toLocalIterator():
+                print(*("NULL" if cell is None else cell for cell in row), sep=" | ", file=out)
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         ids = batch_folders(spark, self.path)

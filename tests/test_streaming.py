@@ -3,6 +3,7 @@ results."""
 
 import collections
 import datetime as dt
+import io
 import json
 
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from listingflow.sources.tables import read_table
 from listingflow.sources.topic import starting_offsets
 from listingflow.streaming import jobs, listing_streams
 from listingflow.streaming.runtime import await_query
+from listingflow.streaming.sinks import SnapshotSink
 from tests import reference as ref
 from tests.conftest import data_dir
 from tests.helpers import rows_of, same_table
@@ -233,3 +235,12 @@ def test_valid_rows_are_written_once(spark, base, tmp_path):
     clean, failing = spark.read.parquet(str(tmp_path / "clean")), spark.read.parquet(str(tmp_path / "quarantine"))
     assert clean.columns == source.columns and clean.distinct().count() == clean.count()
     assert clean.count() + failing.count() == checked.count() == source.distinct().count()
+
+
+def test_snapshot_is_printed_row_by_row(spark, tmp_path):
+    out = io.StringIO()
+    rows = spark.range(300).selectExpr("id", "if(id = 7, null, repeat('x', 50)) AS city")
+    SnapshotSink(str(tmp_path / "console"), echo=True, stream=out)(rows.repartition(3), 4)
+    lines = out.getvalue().splitlines()
+    assert lines[:2] == ["Batch: 4", "id | city"]
+    assert sorted(lines[2:]) == sorted(f"{i} | {'NULL' if i == 7 else 'x' * 50}" for i in range(300))
