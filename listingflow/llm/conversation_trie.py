@@ -174,7 +174,7 @@ def _skeleton_nodes(parts: DataFrame) -> dict[bytes, dict]:
         node["saved_tokens"] += (node["n_convs"] - 1) * node["size"]
         if node["depth"]:
             above = nodes[bytes(node["parent"])]
-            above["conv_id"] = min(above["conv_id"], node["conv_id"])
+            above["conv_id"] = min(c for c in (above["conv_id"], node["conv_id"]) if c is not None)
             above["n_children"] += 1
             for count in ("n_convs", "n_leaves", "saved_tokens"):
                 above[count] += node[count]

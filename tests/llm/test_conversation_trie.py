@@ -3,7 +3,17 @@ import random
 from collections import defaultdict
 
 from listingflow.llm import conversation_trie as module
-from listingflow.llm.conversation_trie import conversation_trie
+from listingflow.llm.conversation_trie import STEP, conversation_trie, walk
+
+
+def test_a_beginning_without_conversations_of_its_own_spans_shards():
+    """Copies of one conversation fill three shards."""
+    path, sizes = b"a" * STEP + b"b" * STEP, [1, 2]
+    edges = {0: (b"", path), 1: (path, path), 2: (path, b"")}
+    found = [list(walk(((shard, 10 * shard + i, path, sizes) for i in range(4)), edges)) for shard in range(3)]
+    parts = [node for some in found for node in some if node["kind"] == "part"]
+    assert not any(node["kind"] == "node" for some in found for node in some)
+    assert [(p["depth"], p["conv_id"], p["n_convs"]) for p in parts[:3]] == [(2, 0, 4), (1, None, 0), (0, None, 0)]
 
 
 def brute_force(turns, names=()):
@@ -46,7 +56,8 @@ def made_up_turns():
 
 def test_nodes_equal_brute_force_however_the_shards_fall(spark, monkeypatch):
     monkeypatch.setattr(module, "ENDS", 10)
-    turns = made_up_turns()
+    # More copies, so that they span several shards.
+    turns = made_up_turns() + [(c, turn, "user", "same é") for c in range(2000, 2600) for turn in range(6)]
     table = spark.createDataFrame([(*t, 1) for t in turns], "conv_id long, turn int, role string, text string, path int")
     names = spark.createDataFrame([(c,) for c in (1, 1000, 1001, None)], "conv_id long")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
