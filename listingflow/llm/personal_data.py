@@ -12,8 +12,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -107,6 +106,8 @@ _TOLD = re.compile(r"[0-9@]|\bdot\b|\bat\W+\w[\w-]*\.\w", re.IGNORECASE)
 #: Words before an address; `ann at example.org` is one after them, and `look at example.org` is none.
 _LEADS = frozenset(("to", "mail", "email", "e-mail", "contact", "is", "ask", "me", "reach"))
 _WORD = re.compile(r"\S+")
+_AT = re.compile(r"\bat\b|@", re.IGNORECASE)
+_NO_WORD = re.compile(r"\W")
 _EDGE = ".,;:!?\"'*$&%#|"
 
 
@@ -128,10 +129,16 @@ def passes_luhn(digits: str) -> bool:
     return (sum(twice) + sum(map(int, digits[::-2]))) % 10 == 0
 
 
+def is_byte(number: str) -> bool:
+    """Whether a run of digits, however long, is at most 255."""
+    digits = number.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the plain patterns, by kind and then start."""
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(is_byte, m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -141,21 +148,28 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-@lru_cache(200_000)
 def word_features(word: str) -> tuple[str, ...]:
     """What the model knows of a word: its shape, with letters as a and
     digits as 9, the same with runs joined, how many digits it has, the word
     itself if it spells a sign, and whether it often leads to an address."""
     core = word.strip(_EDGE)
-    shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]", "9", core[:40]))
+    shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]", "9", core))
     short = re.sub("9+", "9", shape)
-    digits = sum(c in "0123456789" for c in core[:40])
+    digits = sum(c in "0123456789" for c in core)
     told = core.lower().strip("()[]")
     return ("any", f"shape {shape}", f"short {short}", f"digits {min(digits, 17)}",
             f"word {told}" if told in ("at", "dot") else "plain" if short == "a" else "signs",
             *["leads"] * (told.strip(":") in _LEADS))
 
 
+#: Words whose scores a task remembers, at most; longer ones than this many
+#: signs are rare, and scored each time.
+KNOWN_WORDS, KNOWN_SIGNS = 200_000, 40
+#: Words that are decoded together, with lines filled up to the longest one. A
+#: longer line is decoded by itself.
+DECODED_WORDS = 100_000
+
+
 @dataclass(frozen=True)
 class Tagger:
     """Scores of features for each tag, at the word, the one before and the
@@ -164,6 +178,7 @@ class Tagger:
     index: dict[str, int]
     weights: np.ndarray
     moves: np.ndarray
+    known: dict[str, np.ndarray] = field(default_factory=dict)
 
     def scores(self, words: list[str]) -> np.ndarray:
         """One row of tag scores per word of a line."""
@@ -173,17 +188,24 @@ class Tagger:
         return near[1:-1, 0] + near[:-2, 1] + near[2:, 2]
 
     def word_scores(self, word: str) -> np.ndarray:
-        known = [self.index[f] for f in word_features(word) if f in self.index]
-        return self.weights[known].sum(axis=0)
+        scores = self.known.get(word)
+        if scores is None:
+            scores = self.weights[[self.index[f] for f in word_features(word) if f in self.index]].sum(axis=0)
+            if len(word) <= KNOWN_SIGNS:
+                if len(self.known) >= KNOWN_WORDS:
+                    self.known.clear()
+                self.known[word] = scores
+        return scores
 
     def tags(self, lines: list[np.ndarray]) -> list[np.ndarray]:
         """The best tags of each line, given its scores, by Viterbi over
         batches of lines of similar length."""
         order = sorted(range(len(lines)), key=lambda i: len(lines[i]))
         out: list[np.ndarray] = [np.empty(0, int)] * len(lines)
-        for start in range(0, len(order), 512):
-            batch = order[start:start + 512]
-            steps = max(len(lines[i]) for i in batch)
+        while order:
+            steps = len(lines[order[-1]])
+            batch = order[-max(1, DECODED_WORDS // max(1, steps)):]
+            del order[-len(batch):]
             scores = np.zeros((steps, len(batch), len(self.moves)))
             for b, i in enumerate(batch):
                 scores[:len(lines[i]), b] = lines[i]
@@ -197,7 +219,7 @@ class Tagger:
                 best = through.max(axis=1) + scores[t]
                 last[lengths > t] = best[lengths > t]
             tag = last.argmax(axis=1)
-            path = np.zeros((steps, len(batch)), int)
+            path = np.zeros((steps, len(batch)), np.int8)
             for t in range(steps - 1, -1, -1):
                 path[t] = tag
                 tag = np.where(t < lengths, back[t, every, tag], tag)
@@ -265,33 +287,65 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
     """(kind, start, end) of what the tagger finds in each text. A line is one
     sequence; lines without a digit, an @, the word dot, or the word at before
     a dotted name hold no findings."""
-    lines = []
+    found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+    lines: list[tuple[int, np.ndarray]] = []
+    scores: list[np.ndarray] = []
+
+    def decode() -> None:
+        for (n, places), tags in zip(lines, tagger.tags(scores)):
+            edges = np.flatnonzero(np.diff(np.r_[0, tags, 0]))
+            for a, b in zip(edges, edges[1:]):
+                if tags[a]:
+                    start, end = int(places[a, 0]), int(places[b - 1, 1])
+                    inner = texts[n][start:end]
+                    start += len(inner) - len(inner.lstrip(_EDGE))
+                    end -= len(inner) - len(inner.rstrip(_EDGE))
+                    if start < end:
+                        found[n].append((KINDS[tags[a] - 1], start, end))
+        lines.clear()
+        scores.clear()
+
+    waiting = 0
     for n, text in enumerate(texts):
         start = 0
         for line in text.split("\n"):
             if _TOLD.search(line):
-                lines.append((n, [(m[0], start + m.start(), start + m.end()) for m in _WORD.finditer(line)]))
+                places = np.array([m.span() for m in _WORD.finditer(line)]).reshape(-1, 2)
+                lines.append((n, places + start))
+                scores.append(tagger.scores([line[a:b] for a, b in places]))
+                waiting += len(places)
+                if waiting >= DECODED_WORDS:
+                    decode()
+                    waiting = 0
             start += len(line) + 1
-    found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    for (n, words), tags in zip(lines, tagger.tags([tagger.scores([w for w, _, _ in words]) for _, words in lines])):
-        edges = np.flatnonzero(np.diff(np.r_[0, tags, 0]))
-        for a, b in zip(edges, edges[1:]):
-            if tags[a]:
-                start, end = words[a][1], words[b - 1][2]
-                inner = texts[n][start:end]
-                start += len(inner) - len(inner.lstrip(_EDGE))
-                end -= len(inner) - len(inner.rstrip(_EDGE))
-                if start < end:
-                    found[n].append((KINDS[tags[a] - 1], start, end))
+    decode()
     return found
 
 
+def last_dot(found: str) -> int | None:
+    """Where the last dot before the last word of `found` is, as a sign or as
+    a word."""
+    name = len(found)
+    while name and not _NO_WORD.match(found, name - 1):
+        name -= 1
+    if name == len(found):
+        return None
+    before = name
+    while before and _NO_WORD.match(found, before - 1):
+        before -= 1
+    if "." in found[before:name]:
+        return found.index(".", before)
+    spelled = found[max(0, before - 4):before].lower()
+    return before - 3 if spelled.endswith("dot") and (len(spelled) == 3 or _NO_WORD.match(spelled)) else None
+
+
 def is_whole(kind: str, found: str) -> bool:
     """Whether a tagged span has the parts that its kind cannot do without."""
     numbers = [int(n) for n in re.findall("[0-9]{1,20}", found)]
     digits = re.sub("[^0-9]", "", found)
     if kind == "email":
-        return len(found) <= 100 and bool(re.search(r"\S.*(\bat\b|@).*\S.*(\bdot\b|\.)\W*\w+$", found, re.IGNORECASE))
+        at, dot = _AT.search(found, 1), last_dot(found)
+        return at is not None and dot is not None and bool(found[at.end():dot].strip())
     if kind == "ip":
         return len(numbers) in (4, 5) and max(numbers[:4]) <= 255
     return passes_luhn(digits) and 13 <= len(digits) <= 19 if kind == "card" else 7 <= len(digits) <= 15
