@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from listingflow.llm.prefix_sums import with_prefix_sums
 from listingflow.llm.rows import pack, unpack
+from listingflow.operators.cities import bounded_broadcast
 from listingflow.operators.materialize import shared
 from listingflow.sources.tables import read_table
 
@@ -31,6 +32,9 @@ BLOCK_WORDS = 128
 #: 2**31 divided by the golden ratio visits each step once before repeating.
 GRID = 2**31
 GOLDEN_STEP = 1327217885
+#: Tables with a few rows per source go to every task up to this many rows, so
+#: that documents need not meet there by source.
+SPREAD_ROWS = 100_000
 #: Equal cells of [0, 1) by which points and sources are joined.
 CELLS = 4096
 
@@ -103,7 +107,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     rows = shared(pack(docs, source=F.col("source"), size=F.col("size"), shuffle=F.xxhash64("doc_id", "size")))
     targets = shared(source_targets(rows.groupBy("source").agg(F.sum("size").alias("words"))))
     known = F.col("r.source").eqNullSafe(F.col("t.source"))
-    numbered = rows.alias("r").join(targets.alias("t"), known).select("row", "size", "shuffle", "source_no", "words", "target")
+    numbered = rows.alias("r").join(bounded_broadcast(targets, SPREAD_ROWS).alias("t"), known).select("row", "size", "shuffle", "source_no", "words", "target")
     lined = shared(with_prefix_sums(numbered, "source_no", ["shuffle", "size"], "size"))
 
     uses = slot_schedule(targets, block_words).groupBy("source_no", "block").agg(F.count("*").alias("times"))
@@ -153,7 +157,7 @@ def whole_copies(sized: DataFrame) -> DataFrame:
                                                      for up, gap in enumerate(gap_after))).alias("ways"))
                   .select("site", F.inline("ways")).withColumn("up", F.col("up") == 1))
     able = F.when(F.col("gap") > 0, copies < F.ceil("laps")).otherwise(copies > F.floor("laps"))
-    spare = docs.join(gaps, "site").filter(able & (F.col("words") < 2 * F.abs("gap")))
+    spare = docs.join(bounded_broadcast(gaps, SPREAD_ROWS), "site").filter(able & (F.col("words") < 2 * F.abs("gap")))
     sizes = gaps.join(spare.groupBy("site", "up", "words").agg(F.count("*").alias("n")), ["site", "up"], "left")
 
     def fill(ways: pd.DataFrame) -> pd.DataFrame:
@@ -169,8 +173,10 @@ def whole_copies(sized: DataFrame) -> DataFrame:
 
     chosen = shared(sizes.groupBy("site").applyInPandas(fill, "words long, extra long, site long, up boolean"))
     columns = ["site", "id", "content", "copies"]
-    first = docs.join(chosen.filter("extra = 0").select("site", "up"), "site").withColumn("copies", copies).select(columns)
-    among = spare.join(chosen.filter("extra > 0"), ["site", "up", "words"]).select(
+    ways = bounded_broadcast(chosen.filter("extra = 0").select("site", "up"), SPREAD_ROWS)
+    first = docs.join(ways, "site").withColumn("copies", copies).select(columns)
+    extra = bounded_broadcast(chosen.filter("extra > 0"), SPREAD_ROWS)
+    among = spare.join(extra, ["site", "up", "words"]).select(
         "site", "id", "content", "extra", F.signum("gap").cast("long").alias("copies"), F.lit(1).alias("one"),
         F.xxhash64("site", "words").alias("alike"), F.xxhash64("id", "content").alias("shuffle"))
     changes = with_prefix_sums(among, "alike", ["shuffle"], "one").filter(F.col("position") < F.col("extra")).select(columns)

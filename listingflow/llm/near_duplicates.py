@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.llm.components import connected_components
+from listingflow.llm.rows import pack, unpack
 from listingflow.operators.materialize import shared
 from listingflow.sources.tables import read_table
 
@@ -127,8 +128,8 @@ def linked_within(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, rig
 
 
 def _sketches(docs: DataFrame, rule: Rule) -> DataFrame:
-    """Per row of `docs`: doc_id, n_shingles, a digest of the shingle set, the
-    signature, of which one byte per minimum is enough to compare documents,
+    """Per row of `docs`: doc_id, a hash of its text as `content`, n_shingles, a
+    digest of the shingle set, the signature, of which one byte per minimum is enough to compare documents,
     and the keys of its bands."""
 
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -143,17 +144,19 @@ def _sketches(docs: DataFrame, rule: Rule) -> DataFrame:
 
     schema = "n_shingles long, digest binary, signature binary, bands array<long>"
     found = F.pandas_udf(sketch, schema)(F.col("text").cast("binary"))
-    return docs.select("doc_id", found.alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", F.xxhash64("text").alias("content"), found.alias("s")).select("doc_id", "content", "s.*")
 
 
 def _with_sets(ids: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
-    """`ids` (id) with the `shingles` of the document."""
+    """The sets `ids` (id, and doc_id and content of a document that has the
+    set) with their `shingles`."""
 
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, rule.words).tobytes() for t in texts])
 
-    chosen = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text")).join(ids, "id", "left_semi")
-    return chosen.select("id", F.pandas_udf(shingles, "binary")("text").alias("shingles")).distinct()
+    texts = docs.select("doc_id", F.xxhash64("text").alias("content"), F.col("text").cast("binary").alias("text"))
+    chosen = texts.join(ids, ["doc_id", "content"])
+    return chosen.select("id", F.pandas_udf(shingles, "binary")("text").alias("shingles")).dropDuplicates(["id"])
 
 
 def _checked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
@@ -197,20 +200,16 @@ def _family_links(members: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     return placed.join(sets, "id").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
 
 
-def near_duplicate_components(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): `doc_id`, `n_shingles`, the
-    size of its shingle set, `component_id`, the least doc_id that it reaches
-    over links by `rule`, itself included, and `kept`, whether that is its own.
-
-    Null and empty texts and texts without words have no shingles and no
-    links. Rows that repeat a doc_id with another text each follow their own
-    text. Rows without a doc_id link nothing; they get the component of the
-    documents with the same shingles, or null, and are kept if it is null."""
+def _grouped(docs: DataFrame, rule: Rule) -> DataFrame:
+    """The result of `near_duplicate_components`, with a hash of each row's
+    text as `content`. Distinct shingle sets are numbered, and links are
+    between these numbers, so repeated ids join nothing."""
     sketches = shared(_sketches(docs.select("doc_id", "text"), rule))
     named = sketches.filter("doc_id is not null and n_shingles > 0")
-    firsts = shared(named.groupBy("digest").agg(F.min("doc_id").alias("id")))
-    distinct = shared(named.withColumnRenamed("doc_id", "id").join(firsts, ["digest", "id"], "left_semi")
-                      .dropDuplicates(["digest", "id"]).select("id", "signature", "bands"))
+    firsts = named.groupBy("digest").agg(F.min(F.struct("doc_id", "content")).alias("first"))
+    firsts = shared(firsts.select("digest", "first.*", F.monotonically_increasing_id().alias("id")))
+    distinct = shared(named.select("digest", "doc_id", "content", "signature", "bands").join(firsts, ["digest", "doc_id", "content"])
+                      .dropDuplicates(["id"]).select("id", "signature", "bands"))
 
     banded = distinct.select("id", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("id").alias("b"), F.count("*").alias("members")).filter("members > 1")
@@ -218,7 +217,7 @@ def near_duplicate_components(docs: DataFrame, rule: Rule = Rule()) -> DataFrame
                         .select("bucket", F.col("id").alias("a"), "b", "members"))
     pairs = shared(in_buckets.select("a", "b").distinct())
     ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = shared(_with_sets(ids, docs, rule))
+    sets = shared(_with_sets(firsts.join(ids, "id").select("id", "doc_id", "content"), docs, rule))
     links = shared(_checked(pairs, distinct, sets, rule))
 
     failed = pairs.join(links, ["a", "b"], "left_anti")
@@ -227,19 +226,36 @@ def near_duplicate_components(docs: DataFrame, rule: Rule = Rule()) -> DataFrame
     families = connected_components(open_pairs).select(F.col("component").alias("family"), F.col("node").alias("id"))
     components = connected_components(links.unionByName(_family_links(shared(families), sets, rule)))
 
-    groups = shared(firsts.join(components, F.col("id") == F.col("node"), "left")
-                    .select("digest", F.coalesce("component", "id").alias("component_id")))
-    labelled = sketches.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
+    linked = shared(firsts.join(components, F.col("id") == F.col("node")).select("digest", "doc_id", "component"))
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    joined = linked.join(least, "component").select("digest", "component_id")
+    groups = shared(firsts.select("digest", "doc_id").join(joined, "digest", "left")
+                    .select("digest", F.coalesce("component_id", "doc_id").alias("component_id")))
+    labelled = sketches.select("doc_id", "content", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"),
+    return labelled.select("doc_id", "content", "n_shingles", component.alias("component_id"),
                            F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
 
+def near_duplicate_components(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """One row per row of `docs` (doc_id, text): `doc_id`, `n_shingles`, the
+    size of its shingle set, `component_id`, the least doc_id that it reaches
+    over links by `rule`, itself included, and `kept`, whether that is its own.
+
+    Null and empty texts and texts without words have no shingles and no
+    links. Rows that repeat a doc_id with another text each follow their own
+    text. Rows without a doc_id link nothing; they get the component of the
+    documents with the same shingles, or null, and are kept if it is null."""
+    return _grouped(docs, rule).drop("content")
+
+
 def drop_near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """`docs` with one document of each component: the one with the least
-    doc_id."""
-    dropped = near_duplicate_components(docs, rule).filter("not kept and doc_id is not null").select("doc_id")
-    return docs.join(shared(dropped), "doc_id", "left_anti").select(docs.columns)
+    doc_id. Rows without a doc_id stay."""
+    dropped = shared(_grouped(docs, rule).filter("not kept and doc_id is not null")
+                     .select(F.col("doc_id").alias("id"), "content").distinct())
+    rows = pack(docs, id=F.col("doc_id"), content=F.xxhash64("text"))
+    return unpack(rows.join(dropped, ["id", "content"], "left_anti"), docs.columns)
 
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -49,6 +49,40 @@ def test_near_duplicates(docs):
     assert {r["doc_id"] for r in drop_near_duplicates(docs).collect()} == {None, 1, 3, 4, 5, 6, 7, 8, 10}
 
 
+def test_repeated_ids_follow_their_own_texts(spark):
+    one, other = ([f"{side}{i}" for i in range(100)] for side in "ab")
+    rows = [(5, " ".join(one)), (5, " ".join(other)), (7, " ".join(one[:-1])), (9, " ".join(other[:-1])), (9, "a text of its own, much shorter"),
+            (3, " ".join(one[1:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_duplicate_components(docs).collect())
+    assert got == [(3, 95, 3), (5, 96, 3), (5, 96, 5), (7, 95, 3), (9, 3, 9), (9, 95, 5)]
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == sorted([rows[5], rows[1], rows[4]])
+
+
+def test_links_equal_brute_force(spark):
+    """Texts of shuffled common passages, as the operator and as all pairs see them."""
+    draw = random.Random(8)
+    passages = [[f"p{k}w{i}" for i in range(20)] for k in range(30)]
+    rows = []
+    for i in range(240):
+        some = draw.sample(range(12), 9) if i % 2 else draw.sample(range(30), 9)
+        rows.append((1000 - i, " ".join(w for k in sorted(some) for w in passages[k])))
+    rows += [(2000, rows[0][1].upper()), (2001, None), (2002, "two words")]
+    sets = {}
+    for i, text in rows:
+        words = (text or "").lower().split()
+        sets[i] = {tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
+    group = {i: i for i in sets}
+    for a in sorted(sets):
+        for b in sets:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if v == high else v for k, v in group.items()}
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), Rule(3, 85)).collect()
+    assert {(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {
+        (i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+
+
 def test_near_duplicates_in_a_chain(spark):
     """Each text shares enough with the next, but not with those further on."""
     words = [f"v{i}" for i in range(600)]
