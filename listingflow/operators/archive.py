@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.payloads import decoded_fields, is_json_value
 from listingflow.functions.times import utc_date, utc_ymd
+from listingflow.operators.materialize import shared
 
 # Legacy archive paths: /listing-archive/<year>/<month>/<day>/<file>.
 LEGACY_DAY_PATTERN = r"^/listing-archive/(\d+)/(\d+)/(\d+)/"
@@ -29,14 +30,24 @@ def event_date(text: Column) -> Column:
     return utc_date(decoded_fields(text, ["timestamp"])[0])
 
 
-def json_fingerprint(text: Column) -> Column:
-    """SHA-256 of a canonical form of the JSON value in `text`: object keys
-    sorted, strings unescaped and re-escaped one way, numbers by value. Two
-    texts of the same value share a fingerprint."""
-    return F.sha2(F.to_json(F.try_parse_json(text)), 256)
-
-
 def split_lines(lines: DataFrame, column: str = "line") -> tuple[DataFrame, DataFrame]:
     """(good, bad) lines: good ones are exactly one JSON value."""
     checked = lines.withColumn("_good", is_json_value(F.col(column)))
     return checked.where("_good").drop("_good"), checked.where("not _good").drop("_good")
+
+
+def write_by_day(rows: DataFrame, path: str, target_bytes: int) -> None:
+    """Write `rows` (value, year, month, day) as text in year=/month=/day=
+    folders with files of about `target_bytes`, one for a smaller day. Lines
+    are spread over a day's files by a hash, so no task holds more than about
+    one file's worth of a day. Rows without a date go to the null partition.
+    `path` must be new."""
+    sized = shared(rows.select("value", "year", "month", "day", F.octet_length("value").alias("bytes")))
+    files = F.greatest(F.lit(1), F.floor(F.sum(F.col("bytes") + 1) / F.lit(target_bytes * 1.02))).cast("int")
+    days = sized.groupBy("year", "month", "day").agg(files.alias("files"))
+    same = " and ".join(f"line.{c} <=> per.{c}" for c in ("year", "month", "day"))
+    dealt = sized.alias("line").join(F.broadcast(days).alias("per"), F.expr(same)).select(
+        "value", "line.year", "line.month", "line.day",
+        F.pmod(F.xxhash64("value", F.monotonically_increasing_id()), F.col("files")).alias("file"))
+    dealt.repartition("year", "month", "day", "file").drop("file").write.option("maxRecordsPerFile", 0).partitionBy(
+        "year", "month", "day").text(path)

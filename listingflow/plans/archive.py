@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.operators.decode import decode_lines, field_list
-from listingflow.operators.archive import event_date, event_day, json_fingerprint, legacy_day, split_lines
+from listingflow.functions.json_values import json_fingerprint
+from listingflow.functions.payloads import one_line
+from listingflow.functions.times import utc_ymd
+from listingflow.operators.archive import event_date, event_day, legacy_day, split_lines, write_by_day
+from listingflow.operators.materialize import shared
 from listingflow.operators.payload_checks import with_payload_checks
 from listingflow.operators.stats import STAT_FIELDS, window_stats
 from listingflow.sources import tables
@@ -23,11 +27,12 @@ def relayout_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.select("value", *event_day(F.col("value"))), bad.select("path", "line_no", "line")
 
 
-def write_relayout(archive: DataFrame, rejects: DataFrame, path: str, rejects_path: str) -> None:
+def write_relayout(archive: DataFrame, rejects: DataFrame, path: str, rejects_path: str,
+                   target_bytes: int = 128 * ONE_MB) -> None:
     """Write the archive as text in year=/month=/day= folders (lines without
     an event date under the null partition) and the rejects as parquet.
     Both paths must be new."""
-    archive.write.partitionBy("year", "month", "day").text(path)
+    write_by_day(archive, path, target_bytes)
     rejects.write.parquet(rejects_path)
 
 
@@ -83,19 +88,31 @@ def archive_replay_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compact_archive(lines: DataFrame, path: str, target_bytes: int = 128 * ONE_MB) -> None:
-    """Rewrite an archive into one folder per day with files of about
-    `target_bytes` (one file for a smaller day), every line kept once per
-    input row. Lines are spread over a day's files by a hash, so no task
-    holds more than about one file's worth of a day. `path` must be new."""
-    sized = lines.select("line", "path", "line_no", *legacy_day(F.col("path")))
-    sized = sized.withColumn("_bytes", F.octet_length("line") + 1)
-    per_day = sized.groupBy("year", "month", "day").agg(F.sum("_bytes").alias("_day_bytes"))
-    files = F.greatest(F.lit(1), F.floor(F.col("_day_bytes") / F.lit(target_bytes * 1.02))).cast("int")
-    per_day = per_day.select("year", "month", "day", files.alias("_files"))
-    keyed = sized.join(per_day, ["year", "month", "day"])
-    keyed = keyed.withColumn("_file", F.pmod(F.xxhash64("path", "line_no"), F.col("_files")))
-    out = keyed.repartition("year", "month", "day", "_file").select(F.col("line").alias("value"), "year", "month", "day")
-    out.write.option("maxRecordsPerFile", 0).partitionBy("year", "month", "day").text(path)
+    """Rewrite an archive into one folder per day with few files of about
+    `target_bytes`, every line kept once per input row. `path` must be new."""
+    write_by_day(lines.select(F.col("line").alias("value"), *legacy_day(F.col("path"))), path, target_bytes)
+
+
+def missing_messages(feed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Valid messages of `feed` whose JSON value no complete one of `lines`
+    has, as archive lines: topic, partition, offset, value and the UTC date of
+    arrival. Of equal messages the first to arrive stands for all."""
+    good, _ = split_lines(lines)
+    archived = good.select(json_fingerprint(F.col("line")).alias("fp"))
+    valid = with_payload_checks(feed).where("_valid")
+    first = valid.groupBy(json_fingerprint(F.col("_text")).alias("fp")).agg(
+        F.min(F.struct("broker_ts", "topic", "partition", "offset", one_line(F.col("_text")).alias("value"))).alias("m"))
+    missing = first.join(archived, "fp", "left_anti").select("m.*")
+    return missing.select("topic", "partition", "offset", "value", *utc_ymd("broker_ts"))
+
+
+def archive_gap_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Archive what the legacy archive lacks: its gaps, its outage hours and
+    what cut-off lines lost. The lines go to year=/month=/day= folders of
+    their own beside the archive; returns them with their positions."""
+    fill = shared(missing_messages(tables.feed_messages(spark, base), tables.archive_lines(spark, base)))
+    write_by_day(fill, f"{new_run_dir(spark, 'archive-gap-fill')}/archive", 128 * ONE_MB)
+    return fill
 
 
 def archive_compaction(spark: SparkSession, base: str, target_bytes: int = 128 * ONE_MB) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listingflow.functions.json_values import AGAIN, json_value
 from listingflow.functions.times import utc_date, utc_hour_start, utc_minute_start, utc_timestamp
 from listingflow.operators.cities import with_canonical_city
 from listingflow.operators.payload_checks import is_object_text, with_payload_checks
@@ -13,6 +14,7 @@ from listingflow.plans.feed import decoded_feed
 from listingflow.plans.statistics import DECODED_LISTINGS_SQL
 from listingflow.schema import FIELD_NAMES
 from listingflow.sources import tables
+from listingflow.sources.topic import from_offsets, starting_offsets
 
 
 def _log_ranges(feed: DataFrame) -> DataFrame:
@@ -48,31 +50,36 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def resume_positions(spark: SparkSession, base: str, group: str = "grp-archive") -> DataFrame:
-    """Where consumer group `group` resumes in each partition of the topic:
-    its latest commit clamped to the retained log (the earliest offset when
-    it never committed), how many messages it will read and how many it lost
-    to retention."""
-    feed = tables.feed_messages(spark, base).select("topic", "partition", "offset")
+def group_positions(feed: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """Where consumer group `group` resumes in each partition of `feed`, given
+    all groups' commits `offsets`: its latest commit clamped to the retained
+    log (the earliest offset when it never committed), how many messages it
+    will read, how many it lost to retention, and where the log ends."""
+    feed = feed.select("topic", "partition", "offset")
     ranges = _log_ranges(feed)
-    commits = _latest_commits(tables.group_offsets(spark, base).where(F.col("group_id") == group))
+    commits = _latest_commits(offsets.where(F.col("group_id") == group))
     df = ranges.join(commits.drop("group_id", "committed_at"), ["topic", "partition"], "left")
     c, lo, hi = F.col("committed_offset"), F.col("log_start"), F.col("log_end")
     df = df.select(
         "topic", "partition",
         F.when(c.isNull(), lo).otherwise(F.least(F.greatest(c, lo), hi)).alias("start_offset"),
         F.when(c < lo, lo - c).otherwise(F.lit(0)).cast("bigint").alias("lost_messages"),
-        F.coalesce((c < lo) | (c > hi), F.lit(False)).alias("reset"),
+        F.coalesce((c < lo) | (c > hi), F.lit(False)).alias("reset"), "log_end",
     )
-    # One row per partition on the small side; the partition count of a
-    # topic is a configuration value, so this join never shuffles the feed.
-    reads = feed.join(F.broadcast(df.select("topic", "partition", "start_offset")), ["topic", "partition"])
-    to_read = reads.where(F.col("offset") >= F.col("start_offset")).groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("to_read"))
+    to_read = from_offsets(feed, starting_offsets(df)).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("to_read"))
     out = df.join(to_read, ["topic", "partition"], "left")
     return out.select("topic", "partition", "start_offset",
                       F.coalesce("to_read", F.lit(0)).cast("bigint").alias("to_read"),
-                      "lost_messages", "reset")
+                      "lost_messages", "reset", "log_end")
+
+
+def resume_positions(spark: SparkSession, base: str, group: str = "grp-archive") -> DataFrame:
+    """Where consumer group `group` resumes in each partition of the topic,
+    how many messages it will read and how many it lost to retention.
+    `sources.topic.starting_offsets` turns the rows into what a topic reader
+    starts from."""
+    feed, offsets = tables.feed_messages(spark, base), tables.group_offsets(spark, base)
+    return group_positions(feed, offsets, group).drop("log_end")
 
 
 def start_offsets_for_time(spark: SparkSession, base: str, at: str = "2026-03-16 00:00:00") -> DataFrame:
@@ -192,12 +199,13 @@ def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
     """Top-level payload keys outside the 44-field schema: how many payloads
     carry each, when it was first and last seen and which JSON types its
     values take."""
-    df = _object_payloads(spark, base)
-    m = F.col("_variant").cast("map<string,variant>")
-    extra = F.map_filter(m, lambda k, v: ~F.array_contains(_known_fields(), k))
-    ex = df.select("broker_ts", F.explode(extra).alias("key", "_v"))
+    df = _object_payloads(spark, base).select("broker_ts", json_value(F.col("_text")).cast("map<string,variant>").alias("_m"))
+    ex = df.select("broker_ts", F.explode("_m").alias("_key", "_v"))
+    # A key that an object repeats counts once, with the types of all its values.
+    name = F.split_part("_key", F.lit(AGAIN), F.lit(1))
+    ex = ex.withColumn("key", name).where(~F.array_contains(_known_fields(), F.col("key")))
     return ex.groupBy("key").agg(
-        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("_key") == F.col("key"), 1)).alias("messages"),
         F.min("broker_ts").alias("first_seen"),
         F.max("broker_ts").alias("last_seen"),
         F.array_sort(F.collect_set(_json_type(F.col("_v")))).alias("value_types"),

@@ -3,11 +3,12 @@ the busiest listings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.times import utc_date, utc_minute_start
 from listingflow.operators.cities import with_canonical_city
+from listingflow.operators.materialize import shared
 from listingflow.operators.ranking import top_k
 from listingflow.operators.versions import previous_version
 from listingflow.plans.feed import decoded_feed
@@ -33,6 +34,81 @@ def listing_change_log(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+#: What a period of a listing's history tells of it.
+STATE = ["homeStatus", "price", "brokerName"]
+
+
+def state_periods(decoded: DataFrame, state: list[str]) -> DataFrame:
+    """The periods in which `state` of a listing stayed the same, from its
+    versions in `decoded`: zpid, valid_from, valid_to (null for the last) and
+    the state.
+
+    Of versions with one event time the last to arrive counts. A listing's
+    versions are compared with the ones before in groups of a minute, and the
+    starts of periods likewise with the ones after, so that a listing with a
+    large share of the feed is never ordered whole in one task."""
+    arrival = F.struct("broker_ts", "partition", "offset", F.struct(*state).alias("state"))
+    versions = (decoded.where("zpid is not null and timestamp is not null").groupBy("zpid", "timestamp")
+                .agg(F.max(arrival).alias("v")).select("zpid", "timestamp", F.col("v.state").alias("state")))
+    compared = previous_version(versions, "zpid", ["timestamp"], ["timestamp", "state"], utc_minute_start("timestamp"))
+    starts = compared.where(F.col("prev_timestamp").isNull() | ~F.col("state").eqNullSafe(F.col("prev_state")))
+    backwards = starts.select("zpid", "timestamp", "state", (-F.unix_micros("timestamp")).alias("back"))
+    ended = previous_version(backwards, "zpid", ["back"], ["timestamp"], F.floor(F.col("back") / 60_000_000))
+    return ended.select("zpid", F.col("timestamp").alias("valid_from"), F.col("prev_timestamp").alias("valid_to"), "state.*")
+
+
+def listing_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every listing's status, price and broker with the times from and until
+    which they held, to look up its state at any past moment."""
+    return state_periods(decoded_feed(spark, base, "zpid", "timestamp", *STATE), STATE)
+
+
+def daily_inventory(versions: DataFrame) -> DataFrame:
+    """Listings in the inventory at the end of each day, from `versions`
+    (zpid, event_date, city, homeStatus, price), the last of each listing and
+    day: per date and city all `listings`, those `for_sale` and their average
+    price.
+
+    A version enters its city on its date, and takes the listing's version
+    before out of that one's city. Entries less exits, summed over the dates,
+    give each day's inventory; so the work follows the changes, however long
+    listings stay. Prices are summed as decimals, which leave nothing behind
+    when they are taken out again."""
+    before = F.lag(F.struct("city", "homeStatus", "price")).over(Window.partitionBy("zpid").orderBy("event_date"))
+    changes = versions.withColumn("gone", before).select("event_date", F.explode(F.array(
+        F.struct("city", "homeStatus", "price", F.lit(1).alias("sign")),
+        F.when(F.col("gone").isNotNull(), F.struct("gone.city", "gone.homeStatus", "gone.price", F.lit(-1).alias("sign"))))).alias("c"))
+    on_sale = F.when(F.col("c.homeStatus") == "FOR_SALE", F.col("c.sign")).otherwise(0)
+    price = F.col("c.price").cast("decimal(30,8)")
+    moves = changes.where("c is not null").groupBy("event_date", F.col("c.city").alias("city")).agg(
+        F.sum("c.sign").alias("listings"), F.sum(on_sale).alias("for_sale"),
+        F.sum(F.when(price.isNotNull(), on_sale).otherwise(0)).alias("priced"),
+        F.sum(F.when(price.isNotNull(), price * on_sale).otherwise(0)).cast("decimal(38,8)").alias("total"))
+
+    # A city's figures hold until its next change, on all dates in between.
+    days = shared(moves.select("event_date").distinct().select(
+        "event_date", F.row_number().over(Window.orderBy("event_date")).alias("day")))
+    ahead = Window.partitionBy("city").orderBy("day")
+    sums = (F.sum(c).over(ahead.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in ("listings", "for_sale", "priced", "total"))
+    summed = moves.join(F.broadcast(days), "event_date").select("city", "day", *sums, (F.lead("day").over(ahead) - 1).alias("until"))
+    until = F.coalesce("until", F.lit(days.agg(F.max("day")).first()[0]))
+    standing = summed.withColumn("day", F.explode(F.sequence("day", until)))
+    average = F.when(F.col("priced") > 0, F.col("total").cast("double") / F.col("priced"))
+    return standing.where("listings > 0").join(F.broadcast(days), "day").select(
+        "event_date", "city", "listings", "for_sale", average.alias("average_price"))
+
+
+def daily_inventory_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """How many listings stand in each canonical city at the end of each UTC
+    day, how many are for sale, and at what average price."""
+    decoded = decoded_feed(spark, base, "zpid", "timestamp", "city", "homeStatus", "price")
+    newest = F.max(F.struct(*EVENT_ORDER, "city", "homeStatus", "price")).alias("v")
+    versions = decoded.where("zpid is not null and timestamp is not null").groupBy(
+        "zpid", utc_date("timestamp").alias("event_date")).agg(newest).select("zpid", "event_date", "v.city", "v.homeStatus", "v.price")
+    located = with_canonical_city(shared(versions), tables.cities(spark, base)).drop("city")
+    return daily_inventory(located.withColumnRenamed("canonical_city", "city"))
+
+
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Counts of consecutive sale-status pairs per canonical city (of the
     later version), with the number of distinct listings making each move."""

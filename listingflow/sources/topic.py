@@ -56,15 +56,30 @@ def starting_offsets(positions: DataFrame) -> str:
     return json.dumps(offsets)
 
 
+def from_offsets(feed: DataFrame, offsets: str) -> DataFrame:
+    """The messages of `feed`, a table or a stream, from per-partition
+    `offsets` on (JSON, as `starting_offsets` gives it). Partitions that it
+    does not name are read whole."""
+    starts = {f"{partition}:{topic}": first for topic, some in json.loads(offsets).items() for partition, first in some.items()}
+    if not starts:
+        return feed
+    known = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair])
+    place = F.concat(F.col("partition").cast("string"), F.lit(":"), F.col("topic"))
+    return feed.where(F.col("offset") >= F.coalesce(F.try_element_at(known, place), F.col("offset")))
+
+
 def read_feed_files(
     spark: SparkSession,
     folder: str,
     pattern: str = "feed_messages*.parquet",
     max_files_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
     """Stream topic messages from the parquet tables in `folder` whose names
-    match `pattern`, oldest file first, each file read once."""
-    return stream_table(spark, folder, pattern, FEED_SCHEMA, max_files_per_trigger)
+    match `pattern`, oldest file first, each file read once, from
+    `starting_offsets` on as `read_topic` takes them."""
+    feed = stream_table(spark, folder, pattern, FEED_SCHEMA, max_files_per_trigger)
+    return feed if starting_offsets == "earliest" else from_offsets(feed, starting_offsets)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,

@@ -21,7 +21,7 @@ from listingflow.operators.versions import COPY_KEY, message_copies
 from listingflow.schema import ARCHIVE_SCHEMA
 from listingflow.sources.topic import read_feed_files, stream_table
 from listingflow.streaming.runtime import await_query, new_run_dir, run_to_parquet, state_partitions
-from listingflow.streaming.sinks import SnapshotSink, UpsertTable, document_id, write_index, write_topic
+from listingflow.streaming.sinks import SnapshotSink, UpsertTable, document_id, print_rows, read_bulk, write_index, write_topic
 
 FEED_FILES = "feed_messages.parquet"
 WINDOW_COLUMNS = ["window_start", "window_end", "city", *STAT_COLUMNS]
@@ -83,6 +83,19 @@ def city_minute_stats_to_index(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/index")
 
 
+def index_bulk_documents(spark: SparkSession, base: str, index: str = "example_index") -> DataFrame:
+    """The flagship stream as bulk requests for any search server: for each
+    finished window an action line with the document's id and the document
+    itself, with the window's bounds in epoch milliseconds. Returns the
+    requests as read back."""
+    run = new_run_dir(spark, "index-bulk-documents")
+    docs = index_documents(city_window_stats(feed_stream(spark, base)))
+    with state_partitions(spark):
+        await_query(write_index(docs, f"{run}/checkpoint", "index_bulk_documents", path=f"{run}/requests", bulk_index=index,
+                                available_now=True))
+    return read_bulk(spark, f"{run}/requests")
+
+
 def _console_query(stats: DataFrame, run: str, name: str, echo: bool, available_now: bool = True):
     sink = SnapshotSink(f"{run}/console", echo=echo)
     writer = stats.writeStream.outputMode("complete").foreachBatch(sink)
@@ -213,27 +226,32 @@ def listing_latest_state(spark: SparkSession, base: str) -> DataFrame:
     return table.read(spark).select("zpid", *LATEST_STATE_FIELDS, "versions")
 
 
-def start_tail(feed: DataFrame, run: str, rows_shown: int = 20, available_now: bool = True) -> StreamingQuery:
+def start_tail(feed: DataFrame, run: str, echo: bool = True, available_now: bool = True) -> StreamingQuery:
     """Start passing every message of a topic stream, decoded without a
     schema (one line of JSON text, or null with is_valid false), to the
-    operators: each trigger's messages are kept under `run`/messages and the
-    first `rows_shown` are printed. Without `available_now` it keeps
-    running; restarted on the same `run` it goes on where it stopped."""
+    operators: each trigger's messages are kept under `run`/messages and, with
+    `echo`, all printed. Without `available_now` it keeps running; restarted
+    on the same `run` it goes on where it stopped."""
     def show(batch: DataFrame, batch_id: int) -> None:
         path = f"{run}/messages/batch={batch_id}"
         batch.write.mode("overwrite").parquet(path)
-        batch.sparkSession.read.parquet(path).show(rows_shown, truncate=False)
+        if echo:
+            print_rows(batch.sparkSession.read.parquet(path), f"Batch: {batch_id}")
 
     return _start(json_lines(feed).writeStream.foreachBatch(show), f"{run}/checkpoint", "tail_records", available_now)
 
 
-def tail_records(spark: SparkSession, base: str) -> DataFrame:
-    """Tail the topic's export up to its end; returns every message shown or
-    kept."""
+def read_tail(feed: DataFrame, run: str) -> DataFrame:
+    """The messages that the tail under `run` has passed on."""
+    return feed.sparkSession.read.schema(json_lines(feed).schema).parquet(f"{run}/messages/batch=*")
+
+
+def tail_records(spark: SparkSession, base: str, echo: bool = True) -> DataFrame:
+    """Tail the topic's export up to its end; returns every message."""
     run = new_run_dir(spark, "tail-records")
     feed = feed_stream(spark, base)
-    await_query(start_tail(feed, run))
-    return spark.read.schema(json_lines(feed).schema).parquet(f"{run}/messages/batch=*")
+    await_query(start_tail(feed, run, echo))
+    return read_tail(feed, run)
 
 
 def dedup_feed(spark: SparkSession, base: str) -> DataFrame:

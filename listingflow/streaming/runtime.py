@@ -7,7 +7,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -110,3 +111,15 @@ def run_to_parquet(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return await_query(writer.start())
+
+
+def restored_watermark(spark: SparkSession, checkpoint: str) -> Column:
+    """The event time that a query restarted on `checkpoint` has passed, as a
+    literal: messages of windows that end at or before it are dropped. It is
+    what the query's last commit says the next trigger starts with."""
+    from listingflow.streaming.sinks import _fs
+
+    fs, p = _fs(spark, f"{checkpoint}/commits")
+    last = max(int(name) for st in fs.listStatus(p) if (name := st.getPath().getName()).isdigit())
+    text = "\n".join(r[0] for r in spark.read.text(f"{checkpoint}/commits/{last}").collect())
+    return F.timestamp_millis(F.lit(int(re.search(r'"nextBatchWatermarkMs":(\d+)', text)[1])))

@@ -27,17 +27,37 @@ def document_id(window_start: str = "window_start", city: str = "city"):
     return F.concat(F.unix_micros(F.col(window_start)).cast("string"), F.lit(":"), tail)
 
 
+#: What a document of the index holds besides its window.
+MEASURES = ["average_price", "total_living_area", "average_zestimate", "total_bedrooms"]
+
+
 def bulk_lines(docs: DataFrame, index: str) -> DataFrame:
-    """Each document as the two lines of a search-index bulk request: an
-    index action naming the index and the document id, then the document
-    with every field, nulls included."""
+    """Each document of the statistics as a search server's bulk request of two
+    lines: an index action with the index and the document's id, then the
+    document, with its window as an object of epoch milliseconds. Line breaks
+    in texts are escaped, so a request never takes a third line."""
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
-    fields = [c for c in docs.columns if c != "doc_id"]
-    body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false",
-                                         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"})
+    window = F.struct(F.unix_millis("window_start").alias("start"), F.unix_millis("window_end").alias("end"))
+    body = F.to_json(F.struct(window.alias("window"), "city", *MEASURES), {"ignoreNullFields": "false"})
     return docs.select(F.concat_ws("\n", action, body).alias("value"))
 
 
+def read_bulk(spark: SparkSession, path: str) -> DataFrame:
+    """The bulk requests in the files of a folder: doc_id, the document's
+    values, and its two lines as `action` and `document`."""
+    # Requests end where the next action begins, so no line loses its partner.
+    requests = spark.read.option("lineSep", "\n{\"index\"").text(path)
+    action = F.split_part("value", F.lit("\n"), F.lit(1))
+    action = F.when(action.startswith("{"), action).otherwise(F.concat(F.lit('{"index"'), action))
+    lines = requests.select(action.alias("action"), F.split_part("value", F.lit("\n"), F.lit(2)).alias("document"))
+    held = ("window struct<start: bigint, end: bigint>, city string, average_price double, total_living_area bigint, "
+            "average_zestimate double, total_bedrooms bigint")
+    parsed = lines.select(F.get_json_object("action", "$.index._id").alias("doc_id"),
+                          F.from_json("document", held).alias("d"), "action", "document")
+    return parsed.select("doc_id", F.timestamp_millis("d.window.start").alias("window_start"),
+                         F.timestamp_millis("d.window.end").alias("window_end"), "d.city", *[f"d.{m}" for m in MEASURES], "action", "document")
+
+
 def write_index(
     docs: DataFrame,
     checkpoint: str,
@@ -72,11 +92,33 @@ def write_index(
     return writer.start()
 
 
-def write_console(df: DataFrame, name: str, checkpoint: str, mode: str = "complete",
-                  num_rows: int = 2_147_483_647) -> StreamingQuery:
-    """Print the result table on every trigger without truncating cells."""
-    return (df.writeStream.format("console").outputMode(mode).option("truncate", "false")
-            .option("numRows", str(num_rows)).option("checkpointLocation", checkpoint).queryName(name).start())
+def index_again(docs: DataFrame, path: str | None = None, index: str | None = None,
+                es_options: dict[str, str] | None = None) -> None:
+    """Index corrected documents under their ids, in place of what the index
+    holds: in Elasticsearch, or in a parquet folder of corrections that
+    `read_index` puts over the document folder. Doing so again changes
+    nothing."""
+    if index:
+        writer = docs.write.format(ES_FORMAT).mode("append").option("es.mapping.id", "doc_id")
+        writer.options(**(es_options or {})).save(index)
+    else:
+        docs.write.mode("overwrite").parquet(path)
+
+
+def read_index(spark: SparkSession, path: str, corrections: str) -> DataFrame:
+    """The documents of an index folder, corrected ones in place of others."""
+    docs, corrected = spark.read.parquet(path), spark.read.parquet(corrections)
+    return docs.join(corrected.select("doc_id"), "doc_id", "left_anti").unionByName(corrected)
+
+
+def print_rows(df: DataFrame, title: str, stream=None) -> None:
+    """Print a whole table, a row per line and cells not truncated; the driver
+    holds one partition of it at a time."""
+    out = stream or sys.stdout
+    print(title, file=out)
+    print(*df.columns, sep=" | ", file=out)
+    for row in df.select([df[f"`{c}`"].cast("string") for c in df.columns]).toLocalIterator():
+        print(*("NULL" if cell is None else cell for cell in row), sep=" | ", file=out)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,15 +127,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def folder_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Ids of the `<prefix>=<id>` folders under `path`, ascending."""
+    """Ids of the finished `<prefix>=<id>` folders under `path`, ascending. A
+    folder is finished once Spark has marked it so."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     ids = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix + "="):
+        if st.isDirectory() and name.startswith(prefix + "=") and fs.exists(_fs(spark, f"{path}/{name}/_SUCCESS")[1]):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
@@ -103,26 +151,42 @@ def batch_folders(spark: SparkSession, path: str) -> list[int]:
     return folder_ids(spark, path, "batch")
 
 
+class OwnFolders:
+    """The folders that a running sink has written, so that it can remove
+    those that newer ones replace. Folders of earlier runs are left alone."""
+
+    def __init__(self) -> None:
+        self.written: dict[str, int] = {}
+
+    def add(self, path: str, batch_id: int) -> None:
+        self.written[path] = batch_id
+
+    def remove_before(self, spark: SparkSession, batch_id: int) -> None:
+        for path in [p for p, written in self.written.items() if written < batch_id]:
+            fs, p = _fs(spark, path)
+            fs.delete(p, True)
+            del self.written[path]
+
+
 class SnapshotSink:
     """foreachBatch sink for complete mode: every trigger's full result is
-    written as a new snapshot; readers take the newest. With `echo`, the
-    snapshot is also printed in full, a row per line and cells not truncated;
-    the driver holds one partition of it at a time."""
+    written as a new snapshot; readers take the newest finished one. The one
+    before stays for readers that have begun with it, older ones of this run
+    are removed. With `echo`, the snapshot is also printed in full."""
 
     def __init__(self, path: str, echo: bool = False, stream=None):
         self.path = path.rstrip("/")
         self.echo = echo
         self.stream = stream
+        self.own = OwnFolders()
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        path = f"{self.path}/batch={batch_id}"
+        self.own.add(path, batch_id)
+        df.write.mode("overwrite").parquet(path)
         if self.echo:
-            snap = df.sparkSession.read.parquet(f"{self.path}/batch={batch_id}")
-            out = self.stream or sys.stdout
-            print(f"Batch: {batch_id}", file=out)
-            print(*snap.columns, sep=" | ", file=out)
-            for row in snap.select([snap[f"`{c}`"].cast("string") for c in snap.columns]).toLocalIterator():
-                print(*("NULL" if cell is None else cell for cell in row), sep=" | ", file=out)
+            print_rows(df.sparkSession.read.parquet(path), f"Batch: {batch_id}", self.stream)
+        self.own.remove_before(df.sparkSession, batch_id - 1)
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         ids = batch_folders(spark, self.path)
@@ -141,20 +205,27 @@ class UpsertTable:
     values are keys of their own. Every `compact_every` batches the table is
     folded into a `base=<id>` snapshot, and reads take the newest snapshot
     plus the batches after it, so a read never grows with the number of
-    triggers. Older folders are left in place (a replayed batch rewrites its
-    own folder, and its snapshot is rebuilt from it).
+    triggers. What this run wrote up to the snapshot before is then removed;
+    the rest stays, since a replayed batch rebuilds its snapshot from it.
     """
 
     def __init__(self, path: str, keys: list[str], compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = keys
         self.compact_every = compact_every
+        self.own = OwnFolders()
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        path = f"{self.path}/batch={batch_id}"
+        self.own.add(path, batch_id)
+        df.write.mode("overwrite").parquet(path)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.read(df.sparkSession, upto=batch_id).write.mode("overwrite").parquet(
-                f"{self.path}/base={batch_id}")
+            base = f"{self.path}/base={batch_id}"
+            self.own.add(base, batch_id)
+            self.read(df.sparkSession, upto=batch_id).write.mode("overwrite").parquet(base)
+            before = [i for i in folder_ids(df.sparkSession, self.path, "base") if i < batch_id]
+            if before:
+                self.own.remove_before(df.sparkSession, before[-1])
 
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         ids = [i for i in batch_folders(spark, self.path) if upto is None or i <= upto]

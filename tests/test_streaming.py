@@ -15,7 +15,7 @@ from listingflow.sources.tables import read_table
 from listingflow.sources.topic import starting_offsets
 from listingflow.streaming import jobs, listing_streams
 from listingflow.streaming.runtime import await_query
-from listingflow.streaming.sinks import SnapshotSink
+from listingflow.streaming.sinks import SnapshotSink, bulk_lines, read_bulk
 from tests import reference as ref
 from tests.conftest import data_dir
 from tests.helpers import rows_of, same_table
@@ -135,23 +135,25 @@ def test_closed_sessions_only(spark, base):
     assert rows and all(ref.as_utc(r["session_end"]) <= cutoff for r in rows)
 
 
-def test_bulk_index_files(spark, base, tmp_path):
-    import json
+def test_bulk_requests_hold_every_document(spark, base):
+    requests = jobs.index_bulk_documents(spark, base, "listing-stats")
+    columns = [*WCOLS[:2], "doc_id", *WCOLS[2:]]
+    same_table(rows_of(requests, columns), rows_of(jobs.city_minute_stats_to_index(spark, base), columns), 2)
+    for r in requests.collect():
+        assert json.loads(r["action"]) == {"index": {"_index": "listing-stats", "_id": r["doc_id"]}}
+        document = json.loads(r["document"])
+        assert document["window"]["end"] - document["window"]["start"] == 60_000
+        assert set(document) == {"window", "city", "average_price", "total_living_area", "average_zestimate", "total_bedrooms"}
 
-    from listingflow.streaming.runtime import await_query
-    from listingflow.streaming.sinks import write_index
 
-    docs = jobs.index_documents(jobs.city_window_stats(jobs.feed_stream(spark, base)))
-    out = tmp_path / "bulk"
-    await_query(write_index(docs, str(tmp_path / "cp"), "bulk_index", path=str(out), available_now=True,
-                            bulk_index="listing-stats"))
-    lines = [ln for ln in spark.read.text(str(out)).collect()]
-    pairs = [(json.loads(a["value"]), json.loads(b["value"])) for a, b in zip(lines[0::2], lines[1::2])]
-    expected = {r["doc_id"] for r in jobs.city_minute_stats_to_index(spark, base).select("doc_id").collect()}
-    assert {a["index"]["_id"] for a, _ in pairs} == expected
-    assert all(a["index"]["_index"] == "listing-stats" for a, _ in pairs)
-    assert all(set(b) == {"window_start", "window_end", "city", "average_price", "total_living_area",
-                          "average_zestimate", "total_bedrooms"} for _, b in pairs)
+def test_any_city_survives_a_bulk_request(spark, tmp_path):
+    names = [None, "", "a\nb\r\n", '"quoted" {"index"', "\u2028 é 中", "back\\slash", '\n{"index"']
+    rows = [(f"id {i} {name}", dt.datetime(2026, 3, 2, 1, i), dt.datetime(2026, 3, 2, 1, i + 1), name, None, 3, 1.5, None) for i, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id string, window_start timestamp, window_end timestamp, city string, average_price double, "
+                                       "total_living_area long, average_zestimate double, total_bedrooms long").coalesce(2)
+    bulk_lines(docs, "x").write.text(str(tmp_path / "bulk"))
+    got = read_bulk(spark, str(tmp_path / "bulk")).drop("action", "document")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
 
 
 def test_fan_out_fails_as_a_whole(spark, base, tmp_path):
@@ -195,7 +197,7 @@ def test_running_jobs_take_messages_that_arrive_later(spark, tmp_path):
     messages = read_table(spark, base, "feed_messages")
     messages.where("offset % 2 = 0").write.parquet(f"{inbox}/first")
     feed = jobs.feed_stream(spark, inbox, pattern=None)
-    tail = jobs.start_tail(feed, str(tmp_path / "tail"), rows_shown=2, available_now=False)
+    tail = jobs.start_tail(feed, str(tmp_path / "tail"), echo=False, available_now=False)
     archive = jobs.archive_streams(feed, str(tmp_path / "archive"), str(tmp_path / "rejects"), str(tmp_path / "positions"),
                                    available_now=False)
     fan_out, sink = jobs.start_fan_out(feed, str(tmp_path / "fan-out"), echo=False, available_now=False)
