@@ -207,7 +207,9 @@ def _grouped(docs: DataFrame, rule: Rule) -> DataFrame:
     sketches = shared(_sketches(docs.select("doc_id", "text"), rule))
     named = sketches.filter("doc_id is not null and n_shingles > 0")
     firsts = named.groupBy("digest").agg(F.min(F.struct("doc_id", "content")).alias("first"))
-    firsts = shared(firsts.select("digest", "first.*", F.monotonically_increasing_id().alias("id")))
+    # Numbered by doc_id, since the first of similar documents is mostly the one that the others came from.
+    firsts = shared(firsts.select("digest", "first.*").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+                    .withColumn("id", F.monotonically_increasing_id()))
     distinct = shared(named.select("digest", "doc_id", "content", "signature", "bands").join(firsts, ["digest", "doc_id", "content"])
                       .dropDuplicates(["id"]).select("id", "signature", "bands"))
 
