@@ -14,7 +14,7 @@ from listingflow.plans.statistics import DECODED_LISTINGS_SQL
 from listingflow.sources.tables import read_table
 from listingflow.streaming.jobs import feed_stream
 from listingflow.streaming.runtime import await_query, new_run_dir, state_partitions
-from listingflow.streaming.sinks import SnapshotSink, batch_folders
+from listingflow.streaming.sinks import OwnFolders, SnapshotSink, batch_folders
 
 #: An update 30 minutes after the last one starts a new session. Windows that
 #: touch are merged, so the gap is a microsecond shorter and the end is moved.
@@ -95,11 +95,18 @@ class PriceDropTable:
     and the state that the next one starts from: versions held back (`new`),
     the last judged version of each listing (`last`) and the broker time that
     each partition has reached (`reached`). A replayed trigger starts from the
-    same state and rewrites its own folders, so each alert is written once."""
+    same state and rewrites its own folders, so each alert is written once.
 
-    def __init__(self, path: str, partitions: int):
+    With `idle_minutes`, a partition that falls silent holds nothing back for
+    longer: a version is also judged once the newest message of all partitions
+    is so much younger. A message that turns up even later is compared with
+    what had arrived before it, and later versions are not judged again."""
+
+    def __init__(self, path: str, partitions: int, idle_minutes: float | None = None):
         self.path = path.rstrip("/")
         self.partitions = partitions
+        self.idle_minutes = idle_minutes
+        self.own = OwnFolders()
 
     def _state(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         ids = [i for i in batch_folders(spark, f"{self.path}/state") if before is None or i < before]
@@ -111,8 +118,11 @@ class PriceDropTable:
         arrived = decoded.select("topic", "partition", "offset", "broker_ts", "zpid", "timestamp", "price", F.lit("new").alias("role"))
         rows = shared(self._state(decoded.sparkSession, batch_id).unionByName(arrived))
         reached = rows.groupBy("topic", "partition").agg(F.max("broker_ts").alias("broker_ts"))
-        seen, passed = reached.agg(F.count("*"), F.min(F.unix_micros("broker_ts"))).first()
-        in_order = F.lit(False) if seen < self.partitions else F.unix_micros("broker_ts") < passed
+        seen, passed, newest = reached.agg(F.count("*"), F.min(F.unix_micros("broker_ts")), F.max(F.unix_micros("broker_ts"))).first()
+        bounds = [passed] if seen >= self.partitions else []
+        if self.idle_minutes is not None and seen:
+            bounds.append(newest - int(self.idle_minutes * 60_000_000))
+        in_order = F.unix_micros("broker_ts") < max(bounds) if bounds else F.lit(False)
         versions = rows.where("role != 'reached' and zpid is not null and price is not null")
         judged = versions.where((F.col("role") == "last") | in_order)
         price_drops(judged).write.mode("overwrite").parquet(f"{self.path}/alerts/batch={batch_id}")
@@ -120,7 +130,10 @@ class PriceDropTable:
         state = (versions.where((F.col("role") == "new") & ~in_order)
                  .unionByName(last.select("zpid", "v.*", F.lit("last").alias("role")))
                  .unionByName(reached.withColumn("role", F.lit("reached")), allowMissingColumns=True))
-        state.write.mode("overwrite").parquet(f"{self.path}/state/batch={batch_id}")
+        path = f"{self.path}/state/batch={batch_id}"
+        self.own.add(path, batch_id)
+        state.write.mode("overwrite").parquet(path)
+        self.own.remove_before(decoded.sparkSession, batch_id - 1)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All alerts if the input ended here: those written, and those among
@@ -132,12 +145,15 @@ class PriceDropTable:
         return spark.read.schema(ALERT_SCHEMA).parquet(*[f"{self.path}/alerts/batch={i}" for i in ids]).unionByName(held)
 
 
-def watch_price_drops(feed: DataFrame, run: str, partitions: int, available_now: bool = True) -> StreamingQuery:
+def watch_price_drops(feed: DataFrame, run: str, partitions: int, available_now: bool = True,
+                      idle_minutes: float = 10) -> StreamingQuery:
     """Start price-drop alerts on a topic stream of so many partitions. They
     go to the `PriceDropTable` in `run`/drops; a restart on the same `run`
-    goes on where the last one stopped."""
+    goes on where the last one stopped. On a stream that keeps running, a
+    partition without messages delays alerts by `idle_minutes` at most; stored
+    messages are read in any order of partitions, so there all are awaited."""
     decoded = decode_feed(feed, field_list("zpid", "timestamp", "price"))
-    writer = (decoded.writeStream.foreachBatch(PriceDropTable(f"{run}/drops", partitions))
+    writer = (decoded.writeStream.foreachBatch(PriceDropTable(f"{run}/drops", partitions, None if available_now else idle_minutes))
               .option("checkpointLocation", f"{run}/checkpoint").queryName("price_drop_alerts"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

@@ -192,6 +192,27 @@ def test_price_drops_do_not_depend_on_triggers(spark, base, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/run/drops/alerts/*").count() > 0
 
 
+def test_a_silent_partition_does_not_hold_back_alerts(spark, tmp_path):
+    schema = "topic string, partition int, offset long, broker_ts timestamp, zpid string, timestamp timestamp, price double"
+
+    def versions(*some):
+        rows = [("t", part, i, dt.datetime(2026, 3, 2, 10, minute), zpid, None, price) for i, (part, minute, zpid, price) in enumerate(some)]
+        return spark.createDataFrame(rows, schema).coalesce(1)
+
+    waiting, patient = (listing_streams.PriceDropTable(f"{tmp_path}/{idle}", 2, idle) for idle in (None, 10))
+    for table in (waiting, patient):
+        table(versions((0, 0, "a", 100.0), (1, 0, "b", 50.0)), 0)
+        table(versions((0, 5, "a", 80.0), (0, 30, "c", 1.0)), 1)
+        table(versions((1, 3, "a", 90.0), (0, 50, "a", 70.0), (0, 59, "c", 1.0)), 2)
+
+    def written(table):
+        return sorted(r["new_price"] for r in spark.read.parquet(f"{table.path}/alerts/*").collect())
+
+    assert written(waiting) == [] and written(patient) == [80.0]
+    assert sorted(r["new_price"] for r in waiting.read(spark).collect()) == [70.0, 80.0, 90.0]
+    assert sorted(r["new_price"] for r in patient.read(spark).collect()) == [70.0, 80.0]
+
+
 def test_running_jobs_take_messages_that_arrive_later(spark, tmp_path):
     base, inbox = data_dir("sf0.001"), str(tmp_path / "inbox")
     messages = read_table(spark, base, "feed_messages")
