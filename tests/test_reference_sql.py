@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from listingflow.plans import archive, current, feed, feed_health, histories, source_table, statistics
-from listingflow.streaming import jobs, listing_streams
+from listingflow.streaming import jobs, listing_streams, live
 from tests.helpers import close, norm, rows_of
 
 TABLES = ["feed_messages", "listing_source", "archive_lines", "group_offsets", "cities"]
@@ -50,6 +50,8 @@ CASES = [
     (archive.archive_file_report, archive.ARCHIVE_FILE_REPORT_SQL),
     (source_table.derive_listing_fields, source_table.DERIVE_LISTING_FIELDS_SQL),
     (source_table.listing_invariant_check, source_table.LISTING_INVARIANT_CHECK_SQL),
+    (live.stats_stream_resume, live.STATS_STREAM_RESUME_SQL),
+    (live.archive_resume, feed_health.ARCHIVE_TOPIC_BY_DATE_SQL),
 ]
 
 
