@@ -99,7 +99,9 @@ def test_repaired_index_equals_the_batch_result(spark, base, messages, tmp_path)
 
 
 def test_late_messages_make_windows_stale_or_missing(spark):
-    at = lambda text: dt.datetime.fromisoformat(f"2026-03-02T{text}+00:00")
+    def at(text):
+        return dt.datetime.fromisoformat(f"2026-03-02T{text}+00:00")
+
     rows = [(0, at("10:00:10"), None, 5.0), (0, at("10:00:50"), "A", 1.0), (0, at("10:30:00"), "A", 2.0), (1, at("10:00:20"), None, 7.0),
             (1, at("10:01:00"), "A", 3.0), (1, at("10:29:30"), "A", 4.0), (1, None, "A", 4.0)]
     decoded = spark.createDataFrame([(*r, 1, 1, 1) for r in rows],
