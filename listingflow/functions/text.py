@@ -20,5 +20,7 @@ def caseless_key(text: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def caseless_key_udf(texts: pd.Series) -> pd.Series:
-    """Arrow-batched `caseless_key`; Spark has no built-in NFC or case fold."""
-    return texts.map(caseless_key, na_action="ignore")
+    """Arrow-batched `caseless_key`, worked out once for each spelling of a
+    batch; Spark has no built-in NFC or case fold."""
+    keys = {text: caseless_key(text) for text in texts.dropna().unique()}
+    return texts.map(keys.get, na_action="ignore")

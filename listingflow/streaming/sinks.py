@@ -263,3 +263,15 @@ def write_topic(messages: DataFrame, brokers: str | None = None, topic: str | No
     else:
         messages.write.mode("append").parquet(path)
     return None
+
+
+def write_in_order(messages: DataFrame, path: str | None = None, brokers: str | None = None) -> None:
+    """Publish messages (topic, partition, offset, key, value) to the
+    partitions they name, by offset: to Kafka with `brokers`, where one task
+    writes each partition, since only one writer keeps an order; else to a new
+    topic folder at `path`, which keeps the offsets themselves."""
+    if brokers:
+        ordered = messages.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+        ordered.select("topic", "partition", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
+    else:
+        messages.write.parquet(path)
