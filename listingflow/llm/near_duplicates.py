@@ -7,9 +7,10 @@ least a given share, directly or through others.
    with the least id is compared with all others: signatures first, then the
    full shingle sets.
 3. A bucket in which some comparison failed may still hold links between its
-   other members. Such buckets that share members form a family, whose
-   documents are compared block by block on their full sets; a task reports
-   the links that join something, never all pairs.
+   other members. Such buckets that share members form a family. Its documents
+   are compared block by block on their full sets, except for those of its
+   largest component, which need no further links among themselves; a task
+   reports the links that join something, never all pairs.
 4. Links are merged to components by alternating large-star and small-star.
 
 Buckets and families have no size limit. A pair at the threshold misses every
@@ -182,12 +183,20 @@ def _checked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, rule: Rul
 
 
 def _family_links(members: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """Links between documents of one family, from `members` (family, id)."""
-    blocks = shared(members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    dealt = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = dealt.withColumn("other", others).select(
-        "family", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    """Links between documents of one family, from `members` (family, id and
+    the component that its links so far give it). Documents of the family's
+    largest component are compared with the others, not with each other."""
+    components = members.groupBy("family", "component").agg(F.count("*").alias("size"))
+    families = components.groupBy("family").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("all"))
+    blocks = shared(families.select(
+        "family", F.col("largest.component").alias("core"), F.ceil(F.col("largest.size") / BLOCK).cast("int").alias("core_blocks"),
+        F.ceil((F.col("all") - F.col("largest.size")) / BLOCK).cast("int").alias("blocks")).filter("blocks > 0"))
+    in_core, spot = F.col("component") == F.col("core"), F.xxhash64("id")
+    # The core's blocks are numbered after the others.
+    block = F.when(in_core, F.col("blocks") + F.pmod(spot, "core_blocks")).otherwise(F.pmod(spot, "blocks")).cast("int")
+    last = F.when(in_core, F.col("blocks") - 1).otherwise(F.col("blocks") + F.col("core_blocks") - 1)
+    dealt = members.join(blocks, "family").select("family", "id", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    placed = dealt.select("family", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         first = group["block"].to_numpy() == group["low"].iloc[0]
@@ -226,7 +235,10 @@ def _grouped(docs: DataFrame, rule: Rule) -> DataFrame:
     unsettled = in_buckets.filter("members > 2").join(failed, ["a", "b"], "left_semi").select("bucket").distinct()
     open_pairs = in_buckets.join(unsettled, "bucket", "left_semi").select("a", "b")
     families = connected_components(open_pairs).select(F.col("component").alias("family"), F.col("node").alias("id"))
-    components = connected_components(links.unionByName(_family_links(shared(families), sets, rule)))
+    found = shared(connected_components(links).select(F.col("node").alias("id"), "component"))
+    members = shared(families.join(found, "id", "left").select("family", "id", F.coalesce("component", "id").alias("component")))
+    stars = found.filter("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    components = connected_components(stars.unionByName(_family_links(members, sets, rule)))
 
     linked = shared(firsts.join(components, F.col("id") == F.col("node")).select("digest", "doc_id", "component"))
     least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
