@@ -230,8 +230,8 @@ def start_tail(feed: DataFrame, run: str, echo: bool = True, available_now: bool
     """Start passing every message of a topic stream, decoded without a
     schema (one line of JSON text, or null with is_valid false), to the
     operators: each trigger's messages are kept under `run`/messages and, with
-    `echo`, all printed. Without `available_now` it keeps running; restarted
-    on the same `run` it goes on where it stopped."""
+    `echo`, all printed by the tasks that read them. Without `available_now`
+    it keeps running; restarted on the same `run` it goes on where it stopped."""
     def show(batch: DataFrame, batch_id: int) -> None:
         path = f"{run}/messages/batch={batch_id}"
         batch.write.mode("overwrite").parquet(path)

@@ -8,9 +8,13 @@ same rows instead of adding them again.
 
 from __future__ import annotations
 
+import os
 import sys
+from collections.abc import Iterable
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -112,13 +116,40 @@ def read_index(spark: SparkSession, path: str, corrections: str) -> DataFrame:
 
 
 def print_rows(df: DataFrame, title: str, stream=None) -> None:
-    """Print a whole table, a row per line and cells not truncated; the driver
-    holds one partition of it at a time."""
-    out = stream or sys.stdout
-    print(title, file=out)
-    print(*df.columns, sep=" | ", file=out)
-    for row in df.select([df[f"`{c}`"].cast("string") for c in df.columns]).toLocalIterator():
-        print(*("NULL" if cell is None else cell for cell in row), sep=" | ", file=out)
+    """Print a whole table, a row per line and cells not truncated.
+
+    The tasks print their own rows, each under the title and the columns, so
+    that no row passes through the driver: on a cluster they stand in the
+    executors' logs, in a local session on its console. A task that is run
+    again prints again. With `stream`, which only the driver has, the rows go
+    there instead, one partition at a time."""
+    head = f"{title}\n{' | '.join(df.columns)}\n"
+    cells = [F.coalesce(df[f"`{c}`"].cast("string"), F.lit("NULL")) for c in df.columns]
+    lines = df.select(F.concat_ws(" | ", *cells).alias("line"))
+    if stream:
+        stream.write(head)
+        for row in lines.toLocalIterator():
+            print(row.line, file=stream)
+    else:
+        lines.foreachPartition(lambda rows: _print_lines(head, rows))
+
+
+def _print_lines(head: str, rows: Iterable[Row]) -> None:
+    """Print a task's lines, if it has any, under `head`. The executor's tasks
+    share one console, so they take turns: no line breaks into another."""
+    import fcntl
+
+    turn = os.open(SparkFiles.getRootDirectory(), os.O_RDONLY)
+    try:
+        for some in batched(rows, 100):
+            text = head + "".join(f"{row.line}\n" for row in some)
+            fcntl.flock(turn, fcntl.LOCK_EX)
+            sys.stdout.buffer.write(text.encode())
+            sys.stdout.buffer.flush()
+            fcntl.flock(turn, fcntl.LOCK_UN)
+            head = ""
+    finally:
+        os.close(turn)
 
 
 def _fs(spark: SparkSession, path: str):

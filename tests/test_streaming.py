@@ -5,6 +5,10 @@ import collections
 import datetime as dt
 import io
 import json
+import os
+import re
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -260,6 +264,28 @@ def test_valid_rows_are_written_once(spark, base, tmp_path):
     assert clean.count() + failing.count() == checked.count() == source.distinct().count()
 
 
+def test_tasks_print_every_message_whole(tmp_path):
+    """In a process of its own, whose console can be read. The driver may take
+    a small part of the messages' size only. Messages are made up for the test."""
+    script = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from listingflow.streaming import jobs
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+         .config("spark.driver.maxResultSize", "200k").config("spark.checkpoint.dir", sys.argv[1] + "/runs").getOrCreate())
+value = F.expr("encode(concat('{\\"n\\": ', id, ', \\"text\\": \\"', array_join(transform(sequence(1, 900), x -> hex(hash(id, x))), ''), '\\"}'), 'utf-8')")
+rows = spark.range(400).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                               F.lit(None).cast("binary").alias("key"), value.alias("value"), F.current_timestamp().alias("broker_ts"))
+rows.repartition(4).write.parquet(sys.argv[1] + "/feed_messages.parquet")
+assert jobs.tail_records(spark, sys.argv[1]).count() == 400
+"""
+    done = subprocess.run([sys.executable, "-c", script, str(tmp_path)], stdout=subprocess.PIPE, stderr=subprocess.STDOUT, text=True,
+                          timeout=300, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert done.returncode == 0, done.stdout[-3000:]
+    printed = re.findall(r'^t \| 0 \| (\d+) \| \{"n": (\d+), "text": "([0-9A-F]{5000,})"\} \| true$', done.stdout, re.M)
+    assert sorted(int(offset) for offset, n, _ in printed if offset == n) == list(range(400))
+
+
 def test_snapshot_is_printed_row_by_row(spark, tmp_path):
     out = io.StringIO()
     rows = spark.range(300).selectExpr("id", "if(id = 7, null, repeat('x', 50)) AS city")
